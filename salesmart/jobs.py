@@ -90,3 +90,126 @@ def top_products_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def manager_profit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.manager_profit(_current(spark, folder), read_input(spark, folder, "region_managers"))
+
+
+# --- warehouse -------------------------------------------------------------
+
+def _inputs(spark: SparkSession, folder: str):
+    from salesmart.sources.tables import read_inputs
+    return read_inputs(spark, folder)
+
+
+def _star(spark: SparkSession, folder: str):
+    from salesmart.plans.warehouse import build_star
+    return build_star(spark, _inputs(spark, folder))
+
+
+def geography_dim(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dimensions
+    repaired = staging.repair_postal_codes(_current(spark, folder), read_input(spark, folder, "postal_fixes"))
+    return dimensions.geography_dim(repaired, read_input(spark, folder, "region_managers"))
+
+
+def shipping_dim(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dimensions
+    return dimensions.shipping_dim(_current(spark, folder))
+
+
+def customer_dim(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dimensions
+    return dimensions.customer_dim(_current(spark, folder))
+
+
+def product_dim(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dimensions
+    return dimensions.product_dim(_current(spark, folder))
+
+
+def discount_dim(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dimensions
+    return dimensions.discount_dim(_current(spark, folder))
+
+
+def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return _star(spark, folder).star.sales_fact
+
+
+def wide_extract(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.facts import wide_extract as flatten
+    return flatten(_star(spark, folder).star)
+
+
+def star_schema_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.warehouse import full_refresh
+    from salesmart.session import work_dir
+    return full_refresh(spark, _inputs(spark, folder), work_dir(spark, "warehouse")).row_counts
+
+
+def bi_extract_publish(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.facts import wide_extract as flatten
+    from salesmart.plans.quality import quality_gate
+    from salesmart.plans.warehouse import publish_extract
+    from salesmart.session import work_dir
+    star = _star(spark, folder).star
+    return publish_extract(spark, flatten(star), quality_gate(star), work_dir(spark, "bi_extract"))
+
+
+def warehouse_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.quality import quality_gate
+    return quality_gate(_star(spark, folder).star)
+
+
+# --- audits ----------------------------------------------------------------
+
+def null_geography_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import quality
+    return quality.null_geography_audit(_current(spark, folder))
+
+
+def not_null_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import quality
+    return quality.not_null_audit(_current(spark, folder))
+
+
+def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import quality
+    return quality.primary_key_audit(read_input(spark, folder, "order_lines"))
+
+
+def type_bounds_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import quality
+    return quality.type_bounds_audit(_current(spark, folder))
+
+
+def conflicting_product_ids(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import quality
+    return quality.conflicting_product_ids(_current(spark, folder))
+
+
+def conflicting_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import quality
+    return quality.conflicting_customer_ids(_current(spark, folder))
+
+
+def region_manager_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import quality
+    return quality.region_manager_coverage(_current(spark, folder), read_input(spark, folder, "region_managers"))
+
+
+def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import quality
+    build = _star(spark, folder)
+    return quality.row_reconciliation(build.current, build.star.sales_fact)
+
+
+def yearly_totals_iso(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import quality
+    star = _star(spark, folder).star
+    return quality.yearly_totals_iso(star.sales_fact, star.calendar_dim)
+
+
+def layer_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import quality
+    from salesmart.plans.facts import wide_extract as flatten
+    build = _star(spark, folder)
+    return quality.layer_totals(build.current, build.star.sales_fact, flatten(build.star))
