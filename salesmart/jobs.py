@@ -213,3 +213,82 @@ def layer_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     from salesmart.plans.facts import wide_extract as flatten
     build = _star(spark, folder)
     return quality.layer_totals(build.current, build.star.sales_fact, flatten(build.star))
+
+
+# --- dashboard tables ------------------------------------------------------
+
+def _extract(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.facts import wide_extract as flatten
+    return flatten(_star(spark, folder).star)
+
+
+def month_vs_last_year(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dashboard
+    return dashboard.month_vs_last_year(_extract(spark, folder), "2019-11",
+                                        {"region": ["West"], "category": ["Furnishings", "Devices"]})
+
+
+def change_abs_base(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dashboard
+    return dashboard.change_abs_base(_extract(spark, folder))
+
+
+def gap_filled_profit_series(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dashboard
+    return dashboard.gap_filled_profit_series(spark, _extract(spark, folder),
+                                              {"state": ["Vermont"], "category": ["Furnishings"]},
+                                              "2015-01", "2020-12")
+
+
+def yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dashboard
+    return dashboard.yearly_trend(_extract(spark, folder), {"segment": ["Consumer"]})
+
+
+def category_breakdown_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dashboard
+    return dashboard.category_breakdown(_extract(spark, folder), {"region": ["East", "South"]},
+                                        "2019-01-01", "2019-12-31")
+
+
+def filtered_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dashboard
+    return dashboard.filtered_scorecard(
+        _extract(spark, folder), "2018-07-01", "2019-06-30",
+        {"region": ["Central"], "ship_mode": ["Standard", "Priority"], "segment": ["Corporate"]})
+
+
+def highlight_range_series(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dashboard
+    return dashboard.highlight_range_series(_extract(spark, folder), "2019-01", "2019-06")
+
+
+def metric_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dashboard
+    return dashboard.metric_by_state(_extract(spark, folder))
+
+
+def date_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dashboard
+    return dashboard.date_drilldown(_extract(spark, folder))
+
+
+def top_bottom_products(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dashboard
+    return dashboard.top_bottom(_extract(spark, folder), "product_name", 2020, 5)
+
+
+def period_over_period(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dashboard
+    return dashboard.period_over_period(_extract(spark, folder), ("2020-03-01", "2020-05-31"),
+                                        ("2019-03-01", "2019-05-31"))
+
+
+def monthly_kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dashboard
+    return dashboard.monthly_kpi_scorecard(_current(spark, folder))
+
+
+def state_month_profit(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import dashboard
+    return dashboard.state_month_profit(_current(spark, folder))
