@@ -292,3 +292,19 @@ def monthly_kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def state_month_profit(spark: SparkSession, folder: str) -> DataFrame:
     from salesmart.plans import dashboard
     return dashboard.state_month_profit(_current(spark, folder))
+
+
+# --- CSV delivery ----------------------------------------------------------
+
+def csv_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.delivery import ingest_delivery
+    from salesmart.session import work_dir
+    return ingest_delivery(spark, read_input(spark, folder, "landing_csv"), work_dir(spark, "delivery")).valid
+
+
+def delivery_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.delivery import merge_and_write
+    from salesmart.session import work_dir
+    from salesmart.sources.csv_delivery import parse_delivery
+    parsed = parse_delivery(read_input(spark, folder, "landing_csv"))
+    return merge_and_write(spark, _current(spark, folder), parsed, work_dir(spark, "merged_staging"))
