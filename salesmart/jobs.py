@@ -308,3 +308,48 @@ def delivery_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     from salesmart.sources.csv_delivery import parse_delivery
     parsed = parse_delivery(read_input(spark, folder, "landing_csv"))
     return merge_and_write(spark, _current(spark, folder), parsed, work_dir(spark, "merged_staging"))
+
+
+# --- further analyses --------------------------------------------------------
+
+def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import insights
+    return insights.return_rate_by_category(_current(spark, folder), read_input(spark, folder, "returned_orders"))
+
+
+def shipping_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import insights
+    return insights.shipping_delay_by_mode(_current(spark, folder))
+
+
+def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import insights
+    return insights.customer_lifetime_summary(_current(spark, folder))
+
+
+def discount_band_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import insights
+    return insights.discount_band_profitability(_current(spark, folder))
+
+
+def regional_manager_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import insights
+    return insights.regional_manager_scorecard(_current(spark, folder), read_input(spark, folder, "region_managers"),
+                                               read_input(spark, folder, "returned_orders"))
+
+
+# --- approximate aggregates ------------------------------------------------
+
+def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import approx
+    return approx.approx_distinct_customers_monthly(_current(spark, folder))
+
+
+def approx_orders_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import approx
+    return approx.approx_orders_by_state_year(_current(spark, folder))
+
+
+def approx_profit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import approx
+    return approx.approx_profit_quantiles(_current(spark, folder))
