@@ -353,3 +353,44 @@ def approx_orders_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
 def approx_profit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     from salesmart.plans import approx
     return approx.approx_profit_quantiles(_current(spark, folder))
+
+
+# --- streaming -------------------------------------------------------------
+
+def streaming_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.session import work_dir
+    from salesmart.streaming.common import stream_table
+    from salesmart.streaming.delivery import DeliveryStreamPaths, delivery_staging, ingest_delivery_stream
+    from salesmart.sources.csv_delivery import parse_delivery
+    paths = DeliveryStreamPaths.under(work_dir(spark, "delivery_stream"))
+    ingest_delivery_stream(stream_table(spark, folder, "landing_csv"), paths)
+    schema = parse_delivery(read_input(spark, folder, "landing_csv")).valid.schema
+    return delivery_staging(spark, paths, schema)
+
+
+def streaming_monthly_profit(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.session import work_dir
+    from salesmart.streaming.common import stream_table
+    from salesmart.streaming.monthly_profit import monthly_profit_view, run_monthly_profit
+    root = work_dir(spark, "monthly_profit_stream")
+    run_monthly_profit(stream_table(spark, folder, "order_lines"), f"{root}/log", f"{root}/_checkpoint")
+    return monthly_profit_view(spark, f"{root}/log")
+
+
+def streaming_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.session import work_dir
+    from salesmart.streaming.common import stream_table
+    from salesmart.streaming.monitor import load_monitor_totals, load_monitor_view, run_totals
+    root = work_dir(spark, "load_monitor_stream")
+    run_totals(load_monitor_totals(stream_table(spark, folder, "order_lines")), f"{root}/log", f"{root}/_checkpoint")
+    return load_monitor_view(spark, f"{root}/log")
+
+
+def streaming_return_status(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.session import work_dir
+    from salesmart.streaming.common import stream_table
+    from salesmart.streaming.monitor import return_status_totals, return_status_view, run_totals
+    root = work_dir(spark, "return_status_stream")
+    run_totals(return_status_totals(stream_table(spark, folder, "returned_orders")), f"{root}/log",
+               f"{root}/_checkpoint")
+    return return_status_view(spark, f"{root}/log")
