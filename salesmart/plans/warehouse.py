@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.materialise import materialise as materialise_df
 from salesmart.plans import dimensions as dims
 from salesmart.plans.facts import Star, sales_fact, wide_extract
 from salesmart.plans.quality import (GATE_CHECKS, blocking_failures, null_geography_audit, quality_gate,
@@ -52,7 +53,7 @@ def build_star(spark: SparkSession, inputs: InputTables, calendar_start: str = d
     fixes = postal_fixes if postal_fixes is not None else inputs.postal_fixes
     repaired = repair_postal_codes(current, fixes)
     if materialise:
-        repaired = repaired.checkpoint(eager=True)
+        repaired = materialise_df(repaired, "repaired-staging")
     geography = dims.geography_dim(repaired, inputs.region_managers)
     shipping = dims.shipping_dim(repaired)
     customers = dims.customer_dim(repaired)
