@@ -394,3 +394,16 @@ def streaming_return_status(spark: SparkSession, folder: str) -> DataFrame:
     run_totals(return_status_totals(stream_table(spark, folder, "returned_orders")), f"{root}/log",
                f"{root}/_checkpoint")
     return return_status_view(spark, f"{root}/log")
+
+
+# --- quarantines -------------------------------------------------------------
+
+def staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the order lines whose latest versions disagree."""
+    return staging.staging_versions(read_input(spark, folder, "order_lines")).quarantine
+
+
+def delivery_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable delivery lines with file, line number, text and reason."""
+    from salesmart.sources.csv_delivery import parse_delivery
+    return parse_delivery(read_input(spark, folder, "landing_csv")).quarantine

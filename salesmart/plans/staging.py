@@ -98,3 +98,11 @@ FROM current_lines c
 LEFT JOIN (SELECT region, min(person) AS manager_name FROM region_managers GROUP BY region) m
   ON c.region = m.region
 """
+
+
+STAGING_QUARANTINE_SQL = """
+WITH uniq AS (SELECT DISTINCT * FROM order_lines),
+ranked AS (SELECT *, max(loaded_at) OVER (PARTITION BY row_id) AS latest FROM uniq),
+conflicted AS (SELECT row_id FROM ranked WHERE loaded_at = latest GROUP BY row_id HAVING count(*) > 1)
+SELECT o.* FROM order_lines o SEMI JOIN conflicted USING (row_id)
+"""
