@@ -407,3 +407,20 @@ def delivery_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Unreadable delivery lines with file, line number, text and reason."""
     from salesmart.sources.csv_delivery import parse_delivery
     return parse_delivery(read_input(spark, folder, "landing_csv")).quarantine
+
+
+# --- models ------------------------------------------------------------------
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import models
+    return models.customer_kmeans_segments(_current(spark, folder))
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import models
+    return models.monthly_sales_forecast(_current(spark, folder))
+
+
+def return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import models
+    return models.return_risk_model(_current(spark, folder), read_input(spark, folder, "returned_orders"))
