@@ -5,13 +5,13 @@ time, and occasionally two different rows with the same load time.  The
 current version is the row with the greatest load time; when two *different*
 rows share it, the key is quarantined instead of guessing.
 
-Plan: one hash exchange on the key and one sort, then window functions over
-each key's rows (a key holds only its few versions, so no window partition
-grows with the data).  Among the rows at the latest load time the least and
-greatest full row are compared: they agree exactly when all those rows are
-identical, and then any one of them is the current version.  Map-side
-partial aggregation is deliberately not used: exact repeats are a small
-share, so it would add a second sort without shrinking the shuffle much.
+Plan: a single aggregation keyed by the row key.  For each key it keeps the
+greatest ``(load time, row)`` and the least ``(-load time, row)``; both pick
+from the rows at the latest load time, and they agree exactly when all those
+rows are identical.  Partial aggregation folds every key to one row per map
+task before the shuffle, so a key delivered millions of times (or a large
+group of exact copies) never lands whole in one task; the plan has one
+exchange on the key and never collects a group.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_T = "__t"
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -42,22 +44,16 @@ def latest_versions(rows: DataFrame, key: str = "row_id", order_col: str = "load
     (NULLs included); ``quarantine`` holds every input row of a key whose
     latest rows differ.
     """
-    cols = rows.columns
-    payload = [c for c in cols if c != key]
-    per_key = Window.partitionBy(key)
-    whole_row = F.struct(*payload)
-    latest = (rows.withColumn("__latest", F.max(order_col).over(per_key))
-              .where(F.col(order_col) == F.col("__latest")))
-    compared = latest.select(
-        *cols,
-        F.min(whole_row).over(per_key).alias("__lo"),
-        F.max(whole_row).over(per_key).alias("__hi"),
-        F.row_number().over(per_key.orderBy(key)).alias("__pick"))
-    agree = _all_equal(F.col("__lo"), F.col("__hi"), payload)
-    current = compared.where(agree & (F.col("__pick") == 1)).select(*cols)
-    conflicted = compared.where(~agree & (F.col("__pick") == 1)).select(key)
+    payload = [c for c in rows.columns if c != key]
+    ts = F.unix_micros(F.col(order_col))
+    hi = F.max(F.struct(ts.alias(_T), *[F.col(c) for c in payload])).alias("hi")
+    lo = F.min(F.struct((-ts).alias(_T), *[F.col(c) for c in payload])).alias("lo")
+    folded = rows.groupBy(key).agg(hi, lo)
+    agree = _all_equal(F.col("hi"), F.col("lo"), payload)
+    current = folded.where(agree).select(key, *[F.col("hi")[c].alias(c) for c in payload])
+    conflicted = folded.where(~agree).select(key)
     quarantine = rows.join(conflicted, key, "left_semi")
-    return Versions(current, quarantine)
+    return Versions(current.select(*rows.columns), quarantine)
 
 
 def current_lines(order_lines: DataFrame) -> DataFrame:

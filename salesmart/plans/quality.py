@@ -36,11 +36,12 @@ def not_null_audit(current: DataFrame, columns: list[str] | None = None) -> Data
 def primary_key_audit(order_lines: DataFrame, key: str = "row_id") -> DataFrame:
     """Keys occurring in more than one row: all copies, and distinct versions among them.
 
-    The rows are hash-partitioned by the key once; both the per-version and
-    the per-key aggregation reuse that partitioning, so there is one shuffle.
+    Copies are first folded per distinct row (partial aggregation collapses
+    them before the shuffle, so a huge group of copies costs one row per map
+    task); only the distinct versions are then counted per key.
     """
     cols = ORDER_LINE_COLUMNS
-    per_version = order_lines.select(*cols).repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    per_version = order_lines.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     per_key = per_version.groupBy(key).agg(F.sum("__n").alias("copies"), F.count(F.lit(1)).alias("versions"))
     return per_key.where(F.col("copies") > 1).select(
         key, F.col("copies").cast("bigint"), F.col("versions").cast("bigint"))
@@ -65,10 +66,10 @@ def type_bounds_audit(current: DataFrame) -> DataFrame:
 def variants_per_key(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """Keys carrying two or more distinct non-NULL descriptions, with how many.
 
-    Partitioning by the key alone serves both the distinct step and the
-    per-key count, so there is a single shuffle.
+    Descriptions are de-duplicated first (partial aggregation folds a hot
+    key's many lines into a few rows per map task), then counted per key.
     """
-    described = distinct_non_null(df.repartition(key), cols)
+    described = distinct_non_null(df, cols)
     per_key = described.groupBy(key).agg(F.count(F.lit(1)).alias("variants"))
     return per_key.where(F.col("variants") >= 2).select(key, F.col("variants").cast("bigint"))
 

@@ -99,32 +99,43 @@ def _plain(v, cast):
 _DELTA_COLUMNS = [f.name for f in DELTA_SCHEMA.fields]
 
 
-def track_current_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State update for one line: fold a micro-batch of versions, emit contribution deltas.
+def _fold_chunk(pdf: pd.DataFrame, top: list) -> None:
+    """Fold one chunk of versions into ``top`` = [ts, up to two digests, first row at ts].
 
-    Plain lists rather than pandas operations: a line usually brings one or
-    two rows, so per-call overhead, not data volume, is what costs.
+    Memory stays constant however many versions a line brings: only the
+    latest load time, at most two distinct digests (enough to know whether
+    the latest rows disagree) and one representative row are kept.
     """
-    ts, digest, month, profit, sales = [], [], [], [], []
+    ts = pdf["ts"].to_numpy()
+    m = int(ts.max())
+    at = pdf[ts == m]
+    if top[0] is None or m > top[0]:
+        top[0], top[1], top[2] = m, [], None
+    elif m < top[0]:
+        return
+    for d in at["digest"].unique()[:2]:
+        if d not in top[1] and len(top[1]) < 2:
+            top[1].append(d)
+    if top[2] is None:
+        r = at.iloc[0]
+        top[2] = (r["digest"], _plain(r["month"], str), _plain(r["profit_u"], int), _plain(r["sales_u"], int))
+
+
+def track_current_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State update for one line: fold a micro-batch of versions, emit contribution deltas."""
+    top = [None, [], None]
     for pdf in batches:
-        ts.extend(pdf["ts"].tolist())
-        digest.extend(pdf["digest"].tolist())
-        month.extend(pdf["month"].tolist())
-        profit.extend(pdf["profit_u"].tolist())
-        sales.extend(pdf["sales_u"].tolist())
-    top_ts = int(max(ts))
-    top = [i for i, t in enumerate(ts) if t == top_ts]
+        _fold_chunk(pdf, top)
+    top_ts, digests, first = top
     old = tuple(state.get) if state.exists else None
     if old is not None and top_ts < old[0]:
         return
-    digests = {digest[i] for i in top}
     if old is None or top_ts > old[0]:
-        i = top[0]
         if len(digests) > 1:
             chosen = (top_ts, True, None, None, None, None)
         else:
-            chosen = (top_ts, False, digest[i], _plain(month[i], str), _plain(profit[i], int), _plain(sales[i], int))
-    elif old[1] or len(digests | {old[2]}) > 1:
+            chosen = (top_ts, False, *first)
+    elif old[1] or len(set(digests) | {old[2]}) > 1:
         chosen = (top_ts, True, None, None, None, None)
     else:
         chosen = old
