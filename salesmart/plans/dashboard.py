@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import date_range_filter, month_start, period_start
 from salesmart.functions.metrics import EXTRACT, METRIC_WORK, STAGING, metric_aggregates, select_metrics
 from salesmart.functions.numbers import percent_change, round_dec, to_dec
+from salesmart.operators.materialise import materialise
 from salesmart.plans.facts import EXTRACT_CTE
 from salesmart.plans.staging import CURRENT_LINES_CTE
 
@@ -163,7 +164,9 @@ def top_bottom(extract: DataFrame, dim: str = "product_name", year: int = 2020,
     """Best and worst ``n`` members of a dimension by profit in one year (ties by name)."""
     d = F.col("order_date")
     in_year = (d >= F.lit(f"{year}-01-01").cast("date")) & (d < F.lit(f"{year + 1}-01-01").cast("date"))
-    g = extract.where(in_year).groupBy(dim).agg(F.sum("profit").alias("profit"))
+    # One row per member; materialised so both sides read it instead of
+    # recomputing the extract (union branches do not share work otherwise).
+    g = materialise(extract.where(in_year).groupBy(dim).agg(F.sum("profit").alias("profit")), "top-bottom")
     sides = []
     for side, order in (("top", F.desc("profit")), ("bottom", F.asc("profit"))):
         top = g.orderBy(order, F.asc_nulls_last(dim)).limit(n)
