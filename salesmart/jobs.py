@@ -424,3 +424,9 @@ def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     from salesmart.plans import models
     return models.return_risk_model(_current(spark, folder), read_input(spark, folder, "returned_orders"))
+
+
+def value_anomaly_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of implausible values in the current lines."""
+    from salesmart.plans import quality
+    return quality.value_anomaly_audit(_current(spark, folder))

@@ -232,3 +232,57 @@ SELECT 'staging' AS layer, count(*) AS lines, sum(sales) AS sales, sum(profit) A
 UNION ALL SELECT 'fact', count(*), sum(sales), sum(profit) FROM loadable
 UNION ALL SELECT 'extract', count(*), sum(sales_amount), sum(profit) FROM extract
 """
+
+
+def table_preview(df: DataFrame, order_by: list[str] | None = None, with_count: bool = True) -> DataFrame:
+    """A loaded table, optionally sorted, with the table's row count on every row.
+
+    The count is a one-row aggregate broadcast to every task; an unpartitioned
+    ``count(*) OVER ()`` would pull all rows into one partition instead.
+    """
+    out = df
+    if with_count:
+        total = df.agg(F.count(F.lit(1)).alias("total_rows"))
+        out = out.crossJoin(F.broadcast(total))
+    if order_by:
+        out = out.orderBy(*[F.asc_nulls_last(c) for c in order_by])
+    return out
+
+
+def anomaly_checks() -> dict:
+    """Plausibility checks on the current lines: name -> condition.  NULLs never count."""
+    return {
+        "ship_before_order": F.col("ship_date") < F.col("order_date"),
+        "negative_quantity": F.col("quantity") < 0,
+        "order_before_calendar": F.col("order_date") < F.lit("2000-01-01").cast("date"),
+        "discount_outside_0_to_0.8": (F.col("discount") < 0) | (F.col("discount") > F.lit(0.8)),
+        "sales_at_or_over_100000": F.abs(F.col("sales")) >= NARROW_AMOUNT_LIMIT,
+        "ship_mode_padded_or_cased": F.col("ship_mode") != F.initcap(F.trim(F.col("ship_mode"))),
+        "customer_name_padded": F.col("customer_name") != F.trim(F.col("customer_name")),
+        "missing_postal_code": F.col("postal_code").isNull() & F.col("city").isNotNull(),
+    }
+
+
+def value_anomaly_audit(current: DataFrame) -> DataFrame:
+    """How many current lines carry each kind of implausible value, in one pass."""
+    checks = anomaly_checks()
+    wide = current.agg(*[F.count_if(cond).alias(name) for name, cond in checks.items()])
+    names = [f"`{n}`" for n in checks]
+    return wide.unpivot([], names, "check_name", "violations").select(
+        "check_name", F.col("violations").cast("bigint").alias("violations"))
+
+
+VALUE_ANOMALY_AUDIT_SQL = "WITH " + CURRENT_LINES_CTE + """,
+w AS (SELECT
+    count(*) FILTER (WHERE ship_date < order_date) AS ship_before_order,
+    count(*) FILTER (WHERE quantity < 0) AS negative_quantity,
+    count(*) FILTER (WHERE order_date < DATE '2000-01-01') AS order_before_calendar,
+    count(*) FILTER (WHERE discount < 0 OR discount > 0.8) AS "discount_outside_0_to_0.8",
+    count(*) FILTER (WHERE abs(sales) >= 100000) AS sales_at_or_over_100000,
+    count(*) FILTER (WHERE ship_mode <> (SELECT string_agg(upper(w[1]) || lower(w[2:]), ' ')
+                                        FROM (SELECT unnest(string_split(trim(ship_mode), ' ')) AS w))) AS ship_mode_padded_or_cased,
+    count(*) FILTER (WHERE customer_name <> trim(customer_name)) AS customer_name_padded,
+    count(*) FILTER (WHERE postal_code IS NULL AND city IS NOT NULL) AS missing_postal_code
+  FROM current_lines)
+UNPIVOT w ON COLUMNS(*) INTO NAME check_name VALUE violations
+"""

@@ -134,3 +134,12 @@ def read_extract(spark: SparkSession, path: str, schema) -> DataFrame:
 
 __all__ = ["GATE_CHECKS", "DEFAULT_BLOCKING", "PublishRefused", "StarBuild", "build_star",
            "full_refresh", "publish_extract", "wide_extract", "read_extract", "sales_fact"]
+
+
+def register_star_views(star: Star, prefix: str = "dw_") -> list[str]:
+    """Expose the warehouse tables to Spark SQL as temporary views (``dw_sales_fact`` ...)."""
+    names = []
+    for name, df in star.tables().items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names

@@ -59,3 +59,17 @@ def test_gate_blocks_strict_publish(spark, inputs, tmp_path):
     assert published.exceptAll(extract).count() == 0 and extract.exceptAll(published).count() == 0
     republished = publish_extract(spark, extract, gate, root)
     assert republished.count() == extract.count()
+
+
+def test_preview_and_sql_views(spark, inputs):
+    from salesmart.plans.quality import table_preview
+    from salesmart.plans.warehouse import register_star_views
+    star = build_star(spark, inputs).star
+    preview = table_preview(star.shipping_dim, ["ship_mode"]).collect()
+    assert all(r.total_rows == len(preview) for r in preview)
+    assert [r.ship_mode for r in preview] == sorted(r.ship_mode for r in preview)
+    names = register_star_views(star)
+    assert "dw_sales_fact" in names
+    n = spark.sql("SELECT count(*) AS n FROM dw_sales_fact f JOIN dw_calendar_dim c "
+                  "ON f.order_date_id = c.date_id").first().n
+    assert n == wide_extract(star).count()
