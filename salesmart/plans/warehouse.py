@@ -25,7 +25,8 @@ from salesmart.sinks.snapshots import new_run_id, publish, run_path, write_new
 from salesmart.sources.tables import InputTables
 
 # Checks that stop publication by default.  Text-length and narrow-range
-# findings describe the reference column types; the stored types are wider
+# findings describe the declared warehouse types (varchar lengths, numeric(9,4));
+# the stored types are wider
 # (unbounded text, decimal(18,4)), so they are reported, not blocking.
 # Pass ``blocking=GATE_CHECKS`` to make every check blocking.
 DEFAULT_BLOCKING = ("primary_key",)
