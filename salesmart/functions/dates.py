@@ -64,3 +64,8 @@ def period_start(d: Column, grain: str) -> Column:
 def date_range_filter(d: Column, start: str, end_inclusive: str) -> Column:
     """``start <= d <= end`` written as a range the Parquet scan can use."""
     return (d >= F.lit(start).cast("date")) & (d <= F.lit(end_inclusive).cast("date"))
+
+
+def utc_day(ts: Column) -> Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))

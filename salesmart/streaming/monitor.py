@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.functions.dates import utc_day
 from salesmart.plans.staging import is_yes
 from salesmart.streaming.common import append_batches, latest_per_key, run_available
 
@@ -34,7 +35,7 @@ RETURN_STATUS_SCHEMA = T.StructType([
 
 def load_monitor_totals(order_lines: DataFrame) -> DataFrame:
     """Running arrivals per UTC load day: rows, late rows, rows without an order date."""
-    load_date = F.to_date("loaded_at")
+    load_date = utc_day(F.col("loaded_at"))
     late = F.datediff(load_date, F.col("order_date")) > LATE_AFTER_DAYS
     return order_lines.groupBy(load_date.alias("load_date")).agg(
         F.count(F.lit(1)).alias("loaded_rows"),

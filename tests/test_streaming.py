@@ -91,3 +91,14 @@ def test_monitors_survive_restart(spark, data_dir, tmp_path):
     assert view == batch
     status = {r.order_id: r.returned for r in return_status_view(spark, str(tmp_path / "notices_log")).collect()}
     assert status == {r.order_id: r.returned for r in return_status_totals(notices).collect()}
+
+
+def test_load_day_is_utc_in_any_session_zone(spark):
+    import datetime as dt2
+    from salesmart.functions.dates import utc_day
+    df = spark.createDataFrame([(dt2.datetime(2021, 1, 1, 23, 30, tzinfo=dt2.timezone.utc),)], "ts timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert df.select(utc_day(F.col("ts")).alias("d")).first().d == dt2.date(2021, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
