@@ -11,8 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import reports, staging
-from salesmart.sources.tables import read_input
+from salesmart.plans import approx, dashboard, dimensions, insights, models, quality, reports, staging
+from salesmart.plans.delivery import ingest_delivery, merge_and_write
+from salesmart.plans.facts import wide_extract as flatten
+from salesmart.plans.quality import quality_gate
+from salesmart.plans.warehouse import build_star, full_refresh, publish_extract
+from salesmart.session import work_dir
+from salesmart.sources.csv_delivery import parse_delivery
+from salesmart.sources.tables import read_input, read_inputs
+from salesmart.streaming.common import stream_table
+from salesmart.streaming.delivery import DeliveryStreamPaths, delivery_staging, ingest_delivery_stream
+from salesmart.streaming.monitor import (load_monitor_totals, load_monitor_view, return_status_totals,
+                                         return_status_view, run_totals)
+from salesmart.streaming.monthly_profit import monthly_profit_view, run_monthly_profit
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,38 +106,31 @@ def manager_profit(spark: SparkSession, folder: str) -> DataFrame:
 # --- warehouse -------------------------------------------------------------
 
 def _inputs(spark: SparkSession, folder: str):
-    from salesmart.sources.tables import read_inputs
     return read_inputs(spark, folder)
 
 
 def _star(spark: SparkSession, folder: str):
-    from salesmart.plans.warehouse import build_star
     return build_star(spark, _inputs(spark, folder))
 
 
 def geography_dim(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dimensions
     repaired = staging.repair_postal_codes(_current(spark, folder), read_input(spark, folder, "postal_fixes"))
     return dimensions.geography_dim(repaired, read_input(spark, folder, "region_managers"))
 
 
 def shipping_dim(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dimensions
     return dimensions.shipping_dim(_current(spark, folder))
 
 
 def customer_dim(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dimensions
     return dimensions.customer_dim(_current(spark, folder))
 
 
 def product_dim(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dimensions
     return dimensions.product_dim(_current(spark, folder))
 
 
 def discount_dim(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dimensions
     return dimensions.discount_dim(_current(spark, folder))
 
 
@@ -135,82 +139,63 @@ def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wide_extract(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans.facts import wide_extract as flatten
     return flatten(_star(spark, folder).star)
 
 
 def star_schema_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans.warehouse import full_refresh
-    from salesmart.session import work_dir
     return full_refresh(spark, _inputs(spark, folder), work_dir(spark, "warehouse")).row_counts
 
 
 def bi_extract_publish(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans.facts import wide_extract as flatten
-    from salesmart.plans.quality import quality_gate
-    from salesmart.plans.warehouse import publish_extract
-    from salesmart.session import work_dir
     star = _star(spark, folder).star
     return publish_extract(spark, flatten(star), quality_gate(star), work_dir(spark, "bi_extract"))
 
 
 def warehouse_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans.quality import quality_gate
     return quality_gate(_star(spark, folder).star)
 
 
 # --- audits ----------------------------------------------------------------
 
 def null_geography_audit(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import quality
     return quality.null_geography_audit(_current(spark, folder))
 
 
 def not_null_audit(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import quality
     return quality.not_null_audit(_current(spark, folder))
 
 
 def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import quality
     return quality.primary_key_audit(read_input(spark, folder, "order_lines"))
 
 
 def type_bounds_audit(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import quality
     return quality.type_bounds_audit(_current(spark, folder))
 
 
 def conflicting_product_ids(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import quality
     return quality.conflicting_product_ids(_current(spark, folder))
 
 
 def conflicting_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import quality
     return quality.conflicting_customer_ids(_current(spark, folder))
 
 
 def region_manager_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import quality
     return quality.region_manager_coverage(_current(spark, folder), read_input(spark, folder, "region_managers"))
 
 
 def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import quality
     build = _star(spark, folder)
     return quality.row_reconciliation(build.current, build.star.sales_fact)
 
 
 def yearly_totals_iso(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import quality
     star = _star(spark, folder).star
     return quality.yearly_totals_iso(star.sales_fact, star.calendar_dim)
 
 
 def layer_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import quality
-    from salesmart.plans.facts import wide_extract as flatten
     build = _star(spark, folder)
     return quality.layer_totals(build.current, build.star.sales_fact, flatten(build.star))
 
@@ -218,94 +203,75 @@ def layer_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # --- dashboard tables ------------------------------------------------------
 
 def _extract(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans.facts import wide_extract as flatten
     return flatten(_star(spark, folder).star)
 
 
 def month_vs_last_year(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dashboard
     return dashboard.month_vs_last_year(_extract(spark, folder), "2019-11",
                                         {"region": ["West"], "category": ["Furnishings", "Devices"]})
 
 
 def change_abs_base(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dashboard
     return dashboard.change_abs_base(_extract(spark, folder))
 
 
 def gap_filled_profit_series(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dashboard
     return dashboard.gap_filled_profit_series(spark, _extract(spark, folder),
                                               {"state": ["Vermont"], "category": ["Furnishings"]},
                                               "2015-01", "2020-12")
 
 
 def yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dashboard
     return dashboard.yearly_trend(_extract(spark, folder), {"segment": ["Consumer"]})
 
 
 def category_breakdown_filtered(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dashboard
     return dashboard.category_breakdown(_extract(spark, folder), {"region": ["East", "South"]},
                                         "2019-01-01", "2019-12-31")
 
 
 def filtered_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dashboard
     return dashboard.filtered_scorecard(
         _extract(spark, folder), "2018-07-01", "2019-06-30",
         {"region": ["Central"], "ship_mode": ["Standard", "Priority"], "segment": ["Corporate"]})
 
 
 def highlight_range_series(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dashboard
     return dashboard.highlight_range_series(_extract(spark, folder), "2019-01", "2019-06")
 
 
 def metric_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dashboard
     return dashboard.metric_by_state(_extract(spark, folder))
 
 
 def date_drilldown(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dashboard
     return dashboard.date_drilldown(_extract(spark, folder))
 
 
 def top_bottom_products(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dashboard
     return dashboard.top_bottom(_extract(spark, folder), "product_name", 2020, 5)
 
 
 def period_over_period(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dashboard
     return dashboard.period_over_period(_extract(spark, folder), ("2020-03-01", "2020-05-31"),
                                         ("2019-03-01", "2019-05-31"))
 
 
 def monthly_kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dashboard
     return dashboard.monthly_kpi_scorecard(_current(spark, folder))
 
 
 def state_month_profit(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import dashboard
     return dashboard.state_month_profit(_current(spark, folder))
 
 
 # --- CSV delivery ----------------------------------------------------------
 
 def csv_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans.delivery import ingest_delivery
-    from salesmart.session import work_dir
     return ingest_delivery(spark, read_input(spark, folder, "landing_csv"), work_dir(spark, "delivery")).valid
 
 
 def delivery_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans.delivery import merge_and_write
-    from salesmart.session import work_dir
-    from salesmart.sources.csv_delivery import parse_delivery
     parsed = parse_delivery(read_input(spark, folder, "landing_csv"))
     return merge_and_write(spark, _current(spark, folder), parsed, work_dir(spark, "merged_staging"))
 
@@ -313,27 +279,22 @@ def delivery_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
 # --- further analyses --------------------------------------------------------
 
 def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import insights
     return insights.return_rate_by_category(_current(spark, folder), read_input(spark, folder, "returned_orders"))
 
 
 def shipping_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import insights
     return insights.shipping_delay_by_mode(_current(spark, folder))
 
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import insights
     return insights.customer_lifetime_summary(_current(spark, folder))
 
 
 def discount_band_profitability(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import insights
     return insights.discount_band_profitability(_current(spark, folder))
 
 
 def regional_manager_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import insights
     return insights.regional_manager_scorecard(_current(spark, folder), read_input(spark, folder, "region_managers"),
                                                read_input(spark, folder, "returned_orders"))
 
@@ -341,27 +302,20 @@ def regional_manager_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 # --- approximate aggregates ------------------------------------------------
 
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import approx
     return approx.approx_distinct_customers_monthly(_current(spark, folder))
 
 
 def approx_orders_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import approx
     return approx.approx_orders_by_state_year(_current(spark, folder))
 
 
 def approx_profit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import approx
     return approx.approx_profit_quantiles(_current(spark, folder))
 
 
 # --- streaming -------------------------------------------------------------
 
 def streaming_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.session import work_dir
-    from salesmart.streaming.common import stream_table
-    from salesmart.streaming.delivery import DeliveryStreamPaths, delivery_staging, ingest_delivery_stream
-    from salesmart.sources.csv_delivery import parse_delivery
     paths = DeliveryStreamPaths.under(work_dir(spark, "delivery_stream"))
     ingest_delivery_stream(stream_table(spark, folder, "landing_csv"), paths)
     schema = parse_delivery(read_input(spark, folder, "landing_csv")).valid.schema
@@ -369,27 +323,18 @@ def streaming_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_monthly_profit(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.session import work_dir
-    from salesmart.streaming.common import stream_table
-    from salesmart.streaming.monthly_profit import monthly_profit_view, run_monthly_profit
     root = work_dir(spark, "monthly_profit_stream")
     run_monthly_profit(stream_table(spark, folder, "order_lines"), f"{root}/log", f"{root}/_checkpoint")
     return monthly_profit_view(spark, f"{root}/log")
 
 
 def streaming_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.session import work_dir
-    from salesmart.streaming.common import stream_table
-    from salesmart.streaming.monitor import load_monitor_totals, load_monitor_view, run_totals
     root = work_dir(spark, "load_monitor_stream")
     run_totals(load_monitor_totals(stream_table(spark, folder, "order_lines")), f"{root}/log", f"{root}/_checkpoint")
     return load_monitor_view(spark, f"{root}/log")
 
 
 def streaming_return_status(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.session import work_dir
-    from salesmart.streaming.common import stream_table
-    from salesmart.streaming.monitor import return_status_totals, return_status_view, run_totals
     root = work_dir(spark, "return_status_stream")
     run_totals(return_status_totals(stream_table(spark, folder, "returned_orders")), f"{root}/log",
                f"{root}/_checkpoint")
@@ -405,28 +350,23 @@ def staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Unreadable delivery lines with file, line number, text and reason."""
-    from salesmart.sources.csv_delivery import parse_delivery
     return parse_delivery(read_input(spark, folder, "landing_csv")).quarantine
 
 
 # --- models ------------------------------------------------------------------
 
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import models
     return models.customer_kmeans_segments(_current(spark, folder))
 
 
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import models
     return models.monthly_sales_forecast(_current(spark, folder))
 
 
 def return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans import models
     return models.return_risk_model(_current(spark, folder), read_input(spark, folder, "returned_orders"))
 
 
 def value_anomaly_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of implausible values in the current lines."""
-    from salesmart.plans import quality
     return quality.value_anomaly_audit(_current(spark, folder))
