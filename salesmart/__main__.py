@@ -2,7 +2,7 @@
 
     python -m salesmart list
     python -m salesmart profit_yoy_monthly /data/sales --show 20
-    spark-submit --py-files salesmart.zip -m salesmart wide_extract /data/sales --output /exports/extract
+    spark-submit --py-files salesmart.zip salesmart/__main__.py wide_extract /data/sales --output /exports/extract
 
 ``--output`` writes the result as Parquet into a folder that must not exist
 yet; without it the result is shown.
