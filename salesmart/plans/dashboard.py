@@ -137,11 +137,11 @@ def highlight_range_series(extract: DataFrame, first: str = "2019-01", last: str
                     to_dec(F.when(in_range, F.col("total")), 4).alias("selected"))
 
 
-def metric_by_state(extract: DataFrame) -> DataFrame:
-    """Profit and sales per state in long form."""
-    g = extract.groupBy("state").agg(to_dec(F.sum("profit"), 4).alias("profit"),
-                                     to_dec(F.sum("sales_amount"), 4).alias("sales"))
-    return g.unpivot(["state"], ["profit", "sales"], "metric", "value")
+def metric_by_state(extract: DataFrame, metrics=("profit", "sales")) -> DataFrame:
+    """Chosen metrics (from the shared list) per state in long form, for a metric switch."""
+    aggs = metric_aggregates(EXTRACT)
+    g = extract.groupBy("state").agg(*[to_dec(aggs[m], 4).alias(m) for m in metrics])
+    return g.unpivot(["state"], list(metrics), "metric", "value")
 
 
 DRILL_GRAINS = ("day", "month", "quarter", "year")

@@ -37,3 +37,20 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_top_k_is_planned_as_take_ordered(spark, data_dir):
     plan = _plan(jobs.top_product_days(spark, os.path.join(data_dir, "sf0.001")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_dashboard_filters_reach_the_published_scan(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from salesmart.plans import dashboard
+    from salesmart.plans.facts import wide_extract
+    from salesmart.plans.quality import quality_gate
+    from salesmart.plans.warehouse import build_star, publish_extract
+    from salesmart.sources.tables import read_inputs
+    star = build_star(spark, read_inputs(spark, os.path.join(data_dir, "sf0.001"))).star
+    published = publish_extract(spark, wide_extract(star), quality_gate(star), str(tmp_path / "bi"))
+    sliced = dashboard.apply_filters(published, {"region": ["West"]}).where(
+        (F.col("year_month") >= "2019-01") & (F.col("order_date") >= F.lit("2019-01-01").cast("date")))
+    plan = _plan(dashboard.category_breakdown(sliced))
+    assert "PartitionFilters: [isnotnull(year_month" in plan
+    assert "PushedFilters: [" in plan and "EqualTo(region,West)" in plan
