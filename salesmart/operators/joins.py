@@ -7,6 +7,8 @@ to a broadcast once it sees the real shuffle sizes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def broadcast_small_tables(tables: dict[str, DataFrame],
+                           max_rows: int = BROADCAST_ROW_LIMIT) -> dict[str, DataFrame]:
+    """Size-check several join sides in one job; mark each small one for broadcast.
+
+    Each table contributes at most ``max_rows + 1`` rows to the check, so it
+    stays cheap even for a large side, which is then joined by shuffle.
+    """
+    names = list(tables)
+    checks = [tables[n].limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(i).alias("i"), "rows") for i, n in enumerate(names)]
+    sizes = {names[r["i"]]: r["rows"] for r in reduce(DataFrame.unionByName, checks).collect()}
+    return {n: F.broadcast(df) if sizes[n] <= max_rows else df for n, df in tables.items()}
+
+
 def lookup_first(left: DataFrame, table: DataFrame, key: str, value: str, alias: str,
                  broadcast: bool = True) -> DataFrame:
     """Spreadsheet-style lookup: add ``alias`` = least ``value`` per ``key``.

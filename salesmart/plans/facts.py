@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_key, key_to_date
-from salesmart.operators.joins import broadcast_if_small
+from salesmart.operators.joins import broadcast_small_tables
 from salesmart.plans.dimensions import CUSTOMER_COLUMNS, GEOGRAPHY_COLUMNS, PRODUCT_COLUMNS
 from salesmart.plans.staging import CURRENT_LINES_CTE, returned_order_ids
 from salesmart.schemas import WIDE_EXTRACT_COLUMNS
@@ -59,13 +59,19 @@ def sales_fact(repaired: DataFrame, returned_orders: DataFrame, geography: DataF
         cond = cond & F.col(c).isNotNull()
     lines = repaired.where(cond)
     returned = returned_order_ids(returned_orders).withColumn("__returned", F.lit(True))
+    d = broadcast_small_tables({
+        "ship": shipping,
+        "discount": discounts.select("discount_id", F.col("discount_percent").alias("discount")),
+        "place": place_keys(geography),
+        "customer": customers,
+        "product": products,
+    })
     joined = (lines
-              .join(broadcast_if_small(shipping), "ship_mode")
-              .join(broadcast_if_small(discounts.select("discount_id", F.col("discount_percent").alias("discount"))),
-                    "discount")
-              .join(broadcast_if_small(place_keys(geography)), GEOGRAPHY_COLUMNS)
-              .join(broadcast_if_small(customers), CUSTOMER_COLUMNS)
-              .join(broadcast_if_small(products), PRODUCT_COLUMNS)
+              .join(d["ship"], "ship_mode")
+              .join(d["discount"], "discount")
+              .join(d["place"], GEOGRAPHY_COLUMNS)
+              .join(d["customer"], CUSTOMER_COLUMNS)
+              .join(d["product"], PRODUCT_COLUMNS)
               .join(returned, "order_id", "left"))
     return joined.select(
         "row_id", "order_id",
@@ -85,15 +91,22 @@ def wide_extract(star: Star) -> DataFrame:
     order date key); both date keys are decoded arithmetically.
     """
     f = star.sales_fact
-    calendar = broadcast_if_small(star.calendar_dim.select(F.col("date_id").alias("order_date_id"), "year_month"))
     status = F.broadcast(star.order_status_dim)
-    joined = (f.join(calendar, "order_date_id")
+    d = broadcast_small_tables({
+        "calendar": star.calendar_dim.select(F.col("date_id").alias("order_date_id"), "year_month"),
+        "ship": star.shipping_dim,
+        "geo": star.geography_dim,
+        "product": star.product_dim,
+        "customer": star.customer_dim,
+        "discount": star.discount_dim.select("discount_id", "discount_percent"),
+    })
+    joined = (f.join(d["calendar"], "order_date_id")
               .join(status, "status_id")
-              .join(broadcast_if_small(star.shipping_dim), "ship_id")
-              .join(broadcast_if_small(star.geography_dim), "geo_id")
-              .join(broadcast_if_small(star.product_dim), "prod_id")
-              .join(broadcast_if_small(star.customer_dim), "cust_id")
-              .join(broadcast_if_small(star.discount_dim.select("discount_id", "discount_percent")), "discount_id"))
+              .join(d["ship"], "ship_id")
+              .join(d["geo"], "geo_id")
+              .join(d["product"], "prod_id")
+              .join(d["customer"], "cust_id")
+              .join(d["discount"], "discount_id"))
     return joined.select(
         "row_id", "order_id",
         key_to_date(F.col("order_date_id")).alias("order_date"),
