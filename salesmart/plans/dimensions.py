@@ -1,7 +1,8 @@
 """Star-schema dimensions built from the repaired current lines.
 
 Each dimension is the distinct non-NULL combination of its natural columns,
-text compared exactly (case and spaces matter), numbered with a surrogate key.
+text compared exactly (case and spaces matter), numbered with a surrogate key
+in natural-key order, so a rebuild on the same input reproduces every key.
 Distinct values are found with partial aggregation, so only one row per value
 and partition crosses the shuffle.
 """
@@ -60,24 +61,24 @@ def geography_dim(repaired: DataFrame, region_managers: DataFrame) -> DataFrame:
     places = distinct_non_null(repaired, GEOGRAPHY_COLUMNS)
     managers = region_managers.select(F.col("person").alias("manager_name"), "region").distinct()
     paired = places.join(managers, "region").select(*GEOGRAPHY_COLUMNS, "manager_name")
-    return with_surrogate_key(paired, "geo_id")
+    return with_surrogate_key(paired, "geo_id", order_by=GEOGRAPHY_COLUMNS + ["manager_name"])
 
 
 def shipping_dim(current: DataFrame) -> DataFrame:
-    return with_surrogate_key(distinct_non_null(current, ["ship_mode"]), "ship_id")
+    return with_surrogate_key(distinct_non_null(current, ["ship_mode"]), "ship_id", order_by=["ship_mode"])
 
 
 def customer_dim(current: DataFrame) -> DataFrame:
-    return with_surrogate_key(distinct_non_null(current, CUSTOMER_COLUMNS), "cust_id")
+    return with_surrogate_key(distinct_non_null(current, CUSTOMER_COLUMNS), "cust_id", order_by=CUSTOMER_COLUMNS)
 
 
 def product_dim(current: DataFrame) -> DataFrame:
-    return with_surrogate_key(distinct_non_null(current, PRODUCT_COLUMNS), "prod_id")
+    return with_surrogate_key(distinct_non_null(current, PRODUCT_COLUMNS), "prod_id", order_by=PRODUCT_COLUMNS)
 
 
 def discount_dim(current: DataFrame) -> DataFrame:
     values = distinct_non_null(current, ["discount"]).select(F.col("discount").alias("discount_percent"))
-    keyed = with_surrogate_key(values, "discount_id")
+    keyed = with_surrogate_key(values, "discount_id", order_by=["discount_percent"])
     return keyed.select("discount_id", "discount_percent", F.lit(None).cast("string").alias("discount_descr"))
 
 

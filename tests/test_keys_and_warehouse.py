@@ -73,3 +73,13 @@ def test_preview_and_sql_views(spark, inputs):
     n = spark.sql("SELECT count(*) AS n FROM dw_sales_fact f JOIN dw_calendar_dim c "
                   "ON f.order_date_id = c.date_id").first().n
     assert n == wide_extract(star).count()
+
+
+def test_keys_follow_natural_order_and_repeat(spark, data_dir):
+    from salesmart import jobs
+    folder = os.path.join(data_dir, "sf0.001")
+    first = [(r.cust_id, r.customer_id, r.customer_name, r.segment) for r in jobs.customer_dim(spark, folder).collect()]
+    again = [(r.cust_id, r.customer_id, r.customer_name, r.segment) for r in jobs.customer_dim(spark, folder).collect()]
+    assert sorted(first) == sorted(again)
+    by_key = [t[1:] for t in sorted(first)]
+    assert by_key == sorted(by_key)
