@@ -34,7 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     registry = available_jobs()
     if args.job == "list":
-        print("\n".join(sorted(registry)))
+        for name in sorted(registry):
+            first = (registry[name].__doc__ or "").strip().splitlines()
+            print(f"{name:36s} {first[0] if first else ''}")
         return 0
     if args.job not in registry or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; try 'list'")

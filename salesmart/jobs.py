@@ -33,73 +33,90 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
 # --- staging ---------------------------------------------------------------
 
 def staging_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Current version of every order line (latest load wins; disagreeing latest versions are left out)."""
     return _current(spark, folder)
 
 
 def staging_postal_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Current lines with missing postal codes filled from the (city, state) repair rules."""
     repaired = staging.repair_postal_codes(_current(spark, folder), read_input(spark, folder, "postal_fixes"))
     return repaired.select("row_id", "city", "state", "postal_code")
 
 
 def order_return_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned flag of every order in the current lines, from de-duplicated return notices."""
     return staging.order_return_status(_current(spark, folder), read_input(spark, folder, "returned_orders"))
 
 
 def manager_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current line with its region's first manager, never adding or losing lines."""
     return staging.manager_lookup(_current(spark, folder), read_input(spark, folder, "region_managers"))
 
 
 # --- KPI reports -----------------------------------------------------------
 
 def profit_yoy_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly profit against the month twelve rows earlier, with percent change."""
     return reports.profit_yoy_monthly(_current(spark, folder))
 
 
 def orders_yoy_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly distinct orders against the month twelve rows earlier, with percent change."""
     return reports.orders_yoy_monthly(_current(spark, folder))
 
 
 def discount_yoy_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean discount (percent) against the month twelve rows earlier."""
     return reports.discount_yoy_monthly(_current(spark, folder))
 
 
 def customers_yoy_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly distinct customers against the month twelve rows earlier, with percent change."""
     return reports.customers_yoy_monthly(_current(spark, folder))
 
 
 def sales_per_customer_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales per distinct customer against twelve rows earlier, with percent change."""
     return reports.sales_per_customer_yoy(_current(spark, folder))
 
 
 def yearly_kpi_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly profit, sales, orders and margin with their change on the previous year present."""
     return reports.yearly_kpi_change(_current(spark, folder))
 
 
 def returns_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and line counts of orders with return notices, per state and notice flag."""
     return reports.returns_by_state(_current(spark, folder), read_input(spark, folder, "returned_orders"))
 
 
 def profit_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit per calendar month of order date, to two places."""
     return reports.profit_by_month(_current(spark, folder))
 
 
 def profit_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit per calendar year of order date, to two places."""
     return reports.profit_by_year(_current(spark, folder))
 
 
 def category_month_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and profit per category and subcategory in March 2019, by profit."""
     return reports.category_month_breakdown(_current(spark, folder))
 
 
 def top_product_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten (product name, order day) groups of 2018 by profit."""
     return reports.top_product_days(_current(spark, folder))
 
 
 def top_products_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten product names of 2018 by total profit."""
     return reports.top_products_by_name(_current(spark, folder))
 
 
 def manager_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit per regional manager over the regions they manage."""
     return reports.manager_profit(_current(spark, folder), read_input(spark, folder, "region_managers"))
 
 
@@ -114,88 +131,108 @@ def _star(spark: SparkSession, folder: str):
 
 
 def geography_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Place dimension: repaired complete places paired with their region's managers, keyed."""
     repaired = staging.repair_postal_codes(_current(spark, folder), read_input(spark, folder, "postal_fixes"))
     return dimensions.geography_dim(repaired, read_input(spark, folder, "region_managers"))
 
 
 def shipping_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipping-mode dimension, keyed."""
     return dimensions.shipping_dim(_current(spark, folder))
 
 
 def customer_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension (id, name, segment combinations), keyed."""
     return dimensions.customer_dim(_current(spark, folder))
 
 
 def product_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension (every distinct description of a product id), keyed."""
     return dimensions.product_dim(_current(spark, folder))
 
 
 def discount_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Discount dimension (distinct discount fractions), keyed."""
     return dimensions.discount_dim(_current(spark, folder))
 
 
 def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales fact: loadable current lines with dimension keys, date keys, measures and status."""
     return _star(spark, folder).star.sales_fact
 
 
 def wide_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The star flattened into the 24-column dataset dashboards read."""
     return flatten(_star(spark, folder).star)
 
 
 def star_schema_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Full warehouse refresh into a new run; returns each written table's row count."""
     return full_refresh(spark, _inputs(spark, folder), work_dir(spark, "warehouse")).row_counts
 
 
 def bi_extract_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the wide extract as Parquet partitioned by year_month and read it back."""
     star = _star(spark, folder).star
     return publish_extract(spark, flatten(star), quality_gate(star), work_dir(spark, "bi_extract"))
 
 
 def warehouse_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Key, length and range checks of the built star, one row per check."""
     return quality_gate(_star(spark, folder).star)
 
 
 # --- audits ----------------------------------------------------------------
 
 def null_geography_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Places in the current lines lacking country, city or postal code (before repair)."""
     return quality.null_geography_audit(_current(spark, folder))
 
 
 def not_null_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL count of every staging column of the current lines."""
     return quality.not_null_audit(_current(spark, folder))
 
 
 def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Line ids occurring more than once, with copies and distinct versions."""
     return quality.primary_key_audit(read_input(spark, folder, "order_lines"))
 
 
 def type_bounds_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Values too long or too large for the warehouse column types, per column."""
     return quality.type_bounds_audit(_current(spark, folder))
 
 
 def conflicting_product_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ids carrying more than one description."""
     return quality.conflicting_product_ids(_current(spark, folder))
 
 
 def conflicting_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids recorded with more than one name or segment."""
     return quality.conflicting_customer_ids(_current(spark, folder))
 
 
 def region_manager_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Managers and current lines per region, exposing regions with none or several."""
     return quality.region_manager_coverage(_current(spark, folder), read_input(spark, folder, "region_managers"))
 
 
 def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Current staging lines against sales-fact rows, as one row."""
     build = _star(spark, folder)
     return quality.row_reconciliation(build.current, build.star.sales_fact)
 
 
 def yearly_totals_iso(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact profit and sales per ISO week-numbering year of the calendar."""
     star = _star(spark, folder).star
     return quality.yearly_totals_iso(star.sales_fact, star.calendar_dim)
 
 
 def layer_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, sales and profit of staging, fact and extract side by side."""
     build = _star(spark, folder)
     return quality.layer_totals(build.current, build.star.sales_fact, flatten(build.star))
 
@@ -207,71 +244,86 @@ def _extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_vs_last_year(spark: SparkSession, folder: str) -> DataFrame:
+    """November 2019 against November 2018 for West furnishings and devices, per metric."""
     return dashboard.month_vs_last_year(_extract(spark, folder), "2019-11",
                                         {"region": ["West"], "category": ["Furnishings", "Devices"]})
 
 
 def change_abs_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly profit against the same month a year earlier, change over the absolute base."""
     return dashboard.change_abs_base(_extract(spark, folder))
 
 
 def gap_filled_profit_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly profit of Vermont furnishings, 2015-2020, zero for empty months."""
     return dashboard.gap_filled_profit_series(spark, _extract(spark, folder),
                                               {"state": ["Vermont"], "category": ["Furnishings"]},
                                               "2015-01", "2020-12")
 
 
 def yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sales, profit, orders, customers and margin of the Consumer segment."""
     return dashboard.yearly_trend(_extract(spark, folder), {"segment": ["Consumer"]})
 
 
 def category_breakdown_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and profit by category and subcategory, East and South, 2019."""
     return dashboard.category_breakdown(_extract(spark, folder), {"region": ["East", "South"]},
                                         "2019-01-01", "2019-12-31")
 
 
 def filtered_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline totals for Central, Standard or Priority, Corporate, mid-2018 to mid-2019."""
     return dashboard.filtered_scorecard(
         _extract(spark, folder), "2018-07-01", "2019-06-30",
         {"region": ["Central"], "ship_mode": ["Standard", "Priority"], "segment": ["Corporate"]})
 
 
 def highlight_range_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly profit beside a copy kept only for January to June 2019."""
     return dashboard.highlight_range_series(_extract(spark, folder), "2019-01", "2019-06")
 
 
 def metric_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit and sales per state in long form."""
     return dashboard.metric_by_state(_extract(spark, folder))
 
 
 def date_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and profit at day, month, quarter and year grain."""
     return dashboard.date_drilldown(_extract(spark, folder))
 
 
 def top_bottom_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Best and worst five product names by 2020 profit."""
     return dashboard.top_bottom(_extract(spark, folder), "product_name", 2020, 5)
 
 
 def period_over_period(spark: SparkSession, folder: str) -> DataFrame:
+    """March-May 2020 against March-May 2019 with change and direction per metric."""
     return dashboard.period_over_period(_extract(spark, folder), ("2020-03-01", "2020-05-31"),
                                         ("2019-03-01", "2019-05-31"))
 
 
 def monthly_kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every headline metric per month against the same month a year earlier, long form."""
     return dashboard.monthly_kpi_scorecard(_current(spark, folder))
 
 
 def state_month_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, profit and lines per state and month."""
     return dashboard.state_month_profit(_current(spark, folder))
 
 
 # --- CSV delivery ----------------------------------------------------------
 
 def csv_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the CSV delivery into typed rows (written with its quarantine as a new run)."""
     return ingest_delivery(spark, read_input(spark, folder, "landing_csv"), work_dir(spark, "delivery")).valid
 
 
 def delivery_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Current lines with the CSV delivery merged in by row_id (written as a new run)."""
     parsed = parse_delivery(read_input(spark, folder, "landing_csv"))
     return merge_and_write(spark, _current(spark, folder), parsed, work_dir(spark, "merged_staging"))
 
@@ -279,22 +331,27 @@ def delivery_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
 # --- further analyses --------------------------------------------------------
 
 def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of lines and sales lost to returns per category and year."""
     return insights.return_rate_by_category(_current(spark, folder), read_input(spark, folder, "returned_orders"))
 
 
 def shipping_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from order to shipment per ship mode, early shipments included."""
     return insights.shipping_delay_by_mode(_current(spark, folder))
 
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last order, orders, lines, sales and profit per customer."""
     return insights.customer_lifetime_summary(_current(spark, folder))
 
 
 def discount_band_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, sales, profit and margin per discount level."""
     return insights.discount_band_profitability(_current(spark, folder))
 
 
 def regional_manager_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per manager: regions, lines, orders, sales, profit, returned sales and margin."""
     return insights.regional_manager_scorecard(_current(spark, folder), read_input(spark, folder, "region_managers"),
                                                read_input(spark, folder, "returned_orders"))
 
@@ -302,20 +359,24 @@ def regional_manager_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 # --- approximate aggregates ------------------------------------------------
 
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per month (HyperLogLog++, 1% standard error)."""
     return approx.approx_distinct_customers_monthly(_current(spark, folder))
 
 
 def approx_orders_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct orders per state and year (HyperLogLog++)."""
     return approx.approx_orders_by_state_year(_current(spark, folder))
 
 
 def approx_profit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th profit percentiles per category."""
     return approx.approx_profit_quantiles(_current(spark, folder))
 
 
 # --- streaming -------------------------------------------------------------
 
 def streaming_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the CSV delivery into typed staging, exactly once across restarts."""
     paths = DeliveryStreamPaths.under(work_dir(spark, "delivery_stream"))
     ingest_delivery_stream(stream_table(spark, folder, "landing_csv"), paths)
     schema = parse_delivery(read_input(spark, folder, "landing_csv")).valid.schema
@@ -323,18 +384,21 @@ def streaming_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_monthly_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream line versions into monthly totals that follow corrections."""
     root = work_dir(spark, "monthly_profit_stream")
     run_monthly_profit(stream_table(spark, folder, "order_lines"), f"{root}/log", f"{root}/_checkpoint")
     return monthly_profit_view(spark, f"{root}/log")
 
 
 def streaming_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream arrivals per UTC load day: rows, late rows, undated rows."""
     root = work_dir(spark, "load_monitor_stream")
     run_totals(load_monitor_totals(stream_table(spark, folder, "order_lines")), f"{root}/log", f"{root}/_checkpoint")
     return load_monitor_view(spark, f"{root}/log")
 
 
 def streaming_return_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream return notices into each order's returned flag."""
     root = work_dir(spark, "return_status_stream")
     run_totals(return_status_totals(stream_table(spark, folder, "returned_orders")), f"{root}/log",
                f"{root}/_checkpoint")
@@ -356,14 +420,17 @@ def delivery_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 # --- models ------------------------------------------------------------------
 
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer segments from k-means on recency, frequency and spend."""
     return models.customer_kmeans_segments(_current(spark, folder))
 
 
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve-month sales forecast per category (trend plus month-of-year)."""
     return models.monthly_sales_forecast(_current(spark, folder))
 
 
 def return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Return probability of every order from a logistic regression on order features."""
     return models.return_risk_model(_current(spark, folder), read_input(spark, folder, "returned_orders"))
 
 
