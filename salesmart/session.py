@@ -8,6 +8,7 @@ caller without a configured folder must pass one to :func:`work_dir`.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,13 +48,21 @@ def build_session(master: str | None = None, app_name: str = "salesmart",
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the session's checkpoint folder, setting ``fallback`` only when none is configured."""
+    """Return the session's checkpoint folder, setting one only when none is configured.
+
+    Order: the folder already set on the context, then ``spark.checkpoint.dir``,
+    then ``fallback``.  In local mode the one machine is the whole cluster, so a
+    fresh local folder is used as a last resort; on a cluster a missing setting
+    is an error, because a machine-local folder would not survive a lost node.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     target = configured or fallback
+    if not target and sc.master.startswith("local"):
+        target = tempfile.mkdtemp(prefix="salesmart-checkpoints-")
     if not target:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
