@@ -9,8 +9,6 @@ date arithmetic, never by row offsets, so a missing month cannot shift them.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -232,10 +230,6 @@ def state_month_profit(current: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements of the dashboard tables, with the filters the registered
 # jobs use.  Ratios are doubles in DuckDB; checks allow one unit in the last
