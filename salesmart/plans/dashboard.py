@@ -63,6 +63,7 @@ def change_abs_base(extract: DataFrame) -> DataFrame:
     """Monthly profit against the same calendar month a year earlier, over the absolute base."""
     m = _monthly_profit(extract)
     prev = m.select(F.add_months("order_month", 12).alias("order_month"), F.col("profit").alias("prev"))
+    # One row per month: bounded by the calendar span, not by the data volume.
     joined = m.join(F.broadcast(prev), "order_month", "left")
     return joined.select(
         "order_month",
@@ -212,6 +213,7 @@ def monthly_kpi_scorecard(current: DataFrame, metrics=KPI_SCORECARD_METRICS) ->
                .agg(*select_metrics(metrics, STAGING)))
     prev = monthly.select(F.add_months("order_month", 12).alias("order_month"),
                           *[F.col(m).alias(f"p_{m}") for m in metrics])
+    # One row per month: bounded by the calendar span, not by the data volume.
     joined = monthly.join(F.broadcast(prev), "order_month", "left")
     rows = [F.struct(F.lit(m).alias("metric"),
                      round_dec(F.col(m), 4).alias("value"),

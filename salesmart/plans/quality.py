@@ -104,6 +104,7 @@ def row_reconciliation(current: DataFrame, fact: DataFrame) -> DataFrame:
 
 def yearly_totals_iso(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Fact profit and sales per ISO week-numbering year of the order date."""
+    # The calendar's size is fixed by its date bounds (about 11,000 days), not by the data.
     cal = F.broadcast(calendar.select(F.col("date_id").alias("order_date_id"), "year"))
     return (fact.join(cal, "order_date_id").groupBy("year")
             .agg(round_dec(F.sum("profit"), 1).alias("profit"),
