@@ -1,7 +1,8 @@
 """Readers for the raw input tables.
 
 Each table is one Parquet file or folder named ``<name>.parquet`` in an input
-folder.  Columns are selected and cast to the declared schema, so a reader
+folder, or a table ``<database>.<name>`` in the session catalog when the
+location given is a catalog database rather than a path.  Columns are selected and cast to the declared schema, so a reader
 never depends on what a writer happened to infer, and Catalyst prunes unused
 columns right at the scan.
 """
@@ -20,10 +21,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def is_catalog_database(spark: SparkSession, location: str) -> bool:
+    """True when ``location`` names a catalog database rather than a path."""
+    return "/" not in location and ":" not in location and spark.catalog.databaseExists(location)
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table and cast it to its declared schema."""
+    """Read one input table (from a folder or a catalog database) with its declared schema."""
     schema = INPUT_SCHEMAS[name]
-    raw = spark.read.parquet(table_path(folder, name))
+    if is_catalog_database(spark, folder):
+        raw = spark.table(f"{folder}.{name}")
+    else:
+        raw = spark.read.parquet(table_path(folder, name))
     present = set(raw.columns)
     cols = []
     for field in schema.fields:

@@ -15,7 +15,9 @@ from salesmart.session import build_session, ensure_checkpoint_dir
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="salesmart-tests", shuffle_partitions=4)
+    warehouse = tempfile.mkdtemp(prefix="salesmart-test-warehouse-")
+    session = build_session("local[4]", app_name="salesmart-tests", shuffle_partitions=4,
+                            extra={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="salesmart-test-ckpt-"))
     yield session

@@ -36,3 +36,14 @@ def test_keys_do_not_depend_on_partitioning(spark, data_dir):
     a = with_surrogate_key(rows.repartition(3), "k", order_by=CUSTOMER_COLUMNS)
     b = with_surrogate_key(rows.repartition(17), "k", order_by=CUSTOMER_COLUMNS)
     assert _same(a, b)
+
+
+def test_jobs_read_catalog_tables(spark, data_dir):
+    from salesmart import jobs
+    folder = os.path.join(data_dir, "sf0.001")
+    spark.sql("CREATE DATABASE IF NOT EXISTS sales_inputs")
+    for name in ("order_lines", "returned_orders", "region_managers", "postal_fixes", "landing_csv"):
+        spark.sql(f"CREATE OR REPLACE VIEW sales_inputs.{name} AS SELECT * FROM parquet.`{folder}/{name}.parquet`")
+    from_catalog = jobs.profit_by_year(spark, "sales_inputs")
+    from_folder = jobs.profit_by_year(spark, folder)
+    assert _same(from_catalog, from_folder)
