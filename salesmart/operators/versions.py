@@ -22,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.materialise import materialise
+
 _T = "__t"
 
 
@@ -37,12 +39,16 @@ def _all_equal(a: Column, b: Column, fields: list[str]) -> Column:
     return reduce(lambda x, y: x & y, [a[f].eqNullSafe(b[f]) for f in fields])
 
 
-def latest_versions(rows: DataFrame, key: str = "row_id", order_col: str = "loaded_at") -> Versions:
+def latest_versions(rows: DataFrame, key: str = "row_id", order_col: str = "loaded_at",
+                    materialise_as: str | None = None) -> Versions:
     """Per ``key``, the row with the greatest ``order_col``; conflicting keys quarantined.
 
     Exact repeats count once.  ``current`` keeps all input columns unchanged
     (NULLs included); ``quarantine`` holds every input row of a key whose
-    latest rows differ.
+    latest rows differ.  With ``materialise_as`` the decided rows (current
+    rows and conflicting keys, tagged) are written once to the shared work
+    folder, so the current lines, the quarantine and any audit read them
+    instead of repeating the aggregation.
     """
     payload = [c for c in rows.columns if c != key]
     ts = F.unix_micros(F.col(order_col))
@@ -50,10 +56,13 @@ def latest_versions(rows: DataFrame, key: str = "row_id", order_col: str = "load
     lo = F.min(F.struct((-ts).alias(_T), *[F.col(c) for c in payload])).alias("lo")
     folded = rows.groupBy(key).agg(hi, lo)
     agree = _all_equal(F.col("hi"), F.col("lo"), payload)
-    current = folded.where(agree).select(key, *[F.col("hi")[c].alias(c) for c in payload])
-    conflicted = folded.where(~agree).select(key)
+    decided = folded.select(key, agree.alias("__current"), *[F.col("hi")[c].alias(c) for c in payload])
+    if materialise_as:
+        decided = materialise(decided, materialise_as)
+    current = decided.where(F.col("__current")).select(*rows.columns)
+    conflicted = decided.where(~F.col("__current")).select(key)
     quarantine = rows.join(conflicted, key, "left_semi")
-    return Versions(current.select(*rows.columns), quarantine)
+    return Versions(current, quarantine)
 
 
 def current_lines(order_lines: DataFrame) -> DataFrame:

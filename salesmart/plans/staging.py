@@ -29,9 +29,14 @@ current_lines AS (
 STAGING_LATEST_VERSIONS_SQL = "WITH " + CURRENT_LINES_CTE + "\nSELECT * FROM current_lines"
 
 
-def staging_versions(order_lines: DataFrame) -> Versions:
-    """Current lines plus the quarantine of conflicting row ids."""
-    return latest_versions(order_lines.select(*ORDER_LINE_COLUMNS), key="row_id", order_col="loaded_at")
+def staging_versions(order_lines: DataFrame, materialise: bool = False) -> Versions:
+    """Current lines plus the quarantine of conflicting row ids.
+
+    ``materialise`` writes the decision once to the shared work folder, for
+    jobs that read the current lines several times.
+    """
+    return latest_versions(order_lines.select(*ORDER_LINE_COLUMNS), key="row_id", order_col="loaded_at",
+                           materialise_as="current-lines" if materialise else None)
 
 
 def is_yes(flag) -> F.Column:

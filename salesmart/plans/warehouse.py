@@ -1,7 +1,8 @@
 """Full refresh of the star schema and publication of the BI extract.
 
-Order of work: current lines -> NULL audit -> postal repair (materialised
-once, since six builds read it) -> calendar, six dimensions -> fact ->
+Order of work: current lines (decided once and materialised, since the
+audit, repair, quarantine and reconciliation read them) -> NULL audit ->
+postal repair (materialised once, since six builds read it) -> calendar, six dimensions -> fact ->
 written as a new run -> quality gate and row reconciliation on the written
 tables -> published only when the blocking checks pass.
 """
@@ -49,7 +50,7 @@ def build_star(spark: SparkSession, inputs: InputTables, calendar_start: str = d
                calendar_end: str = dims.CALENDAR_END, postal_fixes: DataFrame | None = None,
                materialise: bool = True) -> StarBuild:
     """Build (lazily, apart from checkpoints) all eight warehouse tables."""
-    versions = staging_versions(inputs.order_lines)
+    versions = staging_versions(inputs.order_lines, materialise=materialise)
     current = versions.current
     fixes = postal_fixes if postal_fixes is not None else inputs.postal_fixes
     repaired = repair_postal_codes(current, fixes)
