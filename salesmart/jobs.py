@@ -17,6 +17,7 @@ from salesmart.plans.facts import wide_extract as flatten
 from salesmart.plans.quality import quality_gate
 from salesmart.plans.warehouse import build_star, full_refresh, publish_extract
 from salesmart.session import work_dir
+from salesmart.sinks.snapshots import new_run_id, publish, run_path, write_new
 from salesmart.sources.csv_delivery import parse_delivery
 from salesmart.sources.tables import read_input, read_inputs
 from salesmart.streaming.common import stream_table
@@ -30,17 +31,38 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return staging.staging_versions(read_input(spark, folder, "order_lines")).current
 
 
+def _write_run(spark: SparkSession, label: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write a job's tables as one new run under the work folder, publish it, read them back."""
+    root = work_dir(spark, label)
+    run_id = new_run_id()
+    written = {}
+    for name, df in tables.items():
+        path = write_new(df, run_path(root, run_id, name))
+        written[name] = spark.read.schema(df.schema).parquet(path)
+    publish(spark, root, run_id)
+    return written
+
+
 # --- staging ---------------------------------------------------------------
 
 def staging_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Current version of every order line (latest load wins; disagreeing latest versions are left out)."""
-    return _current(spark, folder)
+    """Current version of every order line (latest load wins; disagreeing latest versions are left out).
+
+    Writes the current lines and the quarantine (all versions of conflicting row ids) as a new run.
+    """
+    versions = staging.staging_versions(read_input(spark, folder, "order_lines"), materialise=True)
+    written = _write_run(spark, "staging", {"current_lines": versions.current, "quarantine": versions.quarantine})
+    return written["current_lines"]
 
 
 def staging_postal_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Current lines with missing postal codes filled from the (city, state) repair rules."""
+    """Current lines with missing postal codes filled from the (city, state) repair rules.
+
+    The repaired staging is written to a new location, never over its input.
+    """
     repaired = staging.repair_postal_codes(_current(spark, folder), read_input(spark, folder, "postal_fixes"))
-    return repaired.select("row_id", "city", "state", "postal_code")
+    written = _write_run(spark, "repaired_staging", {"repaired_staging": repaired})
+    return written["repaired_staging"].select("row_id", "city", "state", "postal_code")
 
 
 def order_return_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,34 +153,52 @@ def _star(spark: SparkSession, folder: str):
 
 
 def geography_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """Place dimension: repaired complete places paired with their region's managers, keyed."""
-    repaired = staging.repair_postal_codes(_current(spark, folder), read_input(spark, folder, "postal_fixes"))
-    return dimensions.geography_dim(repaired, read_input(spark, folder, "region_managers"))
+    """Place dimension: repaired complete places paired with their region's managers, keyed.
+
+    Runs the NULL audit (before repair) and the postal repair first; writes audit, repaired
+    staging and the dimension as one new run.
+    """
+    current = staging.staging_versions(read_input(spark, folder, "order_lines"), materialise=True).current
+    audit = quality.null_geography_audit(current)
+    repaired = staging.repair_postal_codes(current, read_input(spark, folder, "postal_fixes"))
+    geography = dimensions.geography_dim(repaired, read_input(spark, folder, "region_managers"))
+    written = _write_run(spark, "geography", {"null_geography_audit": audit, "repaired_staging": repaired,
+                                              "geography_dim": geography})
+    return written["geography_dim"]
 
 
 def shipping_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """Shipping-mode dimension, keyed."""
-    return dimensions.shipping_dim(_current(spark, folder))
+    """Shipping-mode dimension, keyed; written as a new run."""
+    return _write_run(spark, "shipping", {"shipping_dim": dimensions.shipping_dim(_current(spark, folder))})[
+        "shipping_dim"]
 
 
 def customer_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer dimension (id, name, segment combinations), keyed."""
-    return dimensions.customer_dim(_current(spark, folder))
+    """Customer dimension (id, name, segment combinations), keyed; written as a new run."""
+    return _write_run(spark, "customer", {"customer_dim": dimensions.customer_dim(_current(spark, folder))})[
+        "customer_dim"]
 
 
 def product_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """Product dimension (every distinct description of a product id), keyed."""
-    return dimensions.product_dim(_current(spark, folder))
+    """Product dimension (every distinct description of a product id), keyed; written as a new run."""
+    return _write_run(spark, "product", {"product_dim": dimensions.product_dim(_current(spark, folder))})[
+        "product_dim"]
 
 
 def discount_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """Discount dimension (distinct discount fractions), keyed."""
-    return dimensions.discount_dim(_current(spark, folder))
+    """Discount dimension (distinct discount fractions), keyed; written as a new run."""
+    return _write_run(spark, "discount", {"discount_dim": dimensions.discount_dim(_current(spark, folder))})[
+        "discount_dim"]
 
 
 def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales fact: loadable current lines with dimension keys, date keys, measures and status."""
-    return _star(spark, folder).star.sales_fact
+    """Sales fact: loadable current lines with dimension keys, date keys, measures and status.
+
+    Written as a new run together with the dimensions its keys point to.
+    """
+    star = _star(spark, folder).star
+    tables = {name: df for name, df in star.tables().items() if name != "calendar_dim"}
+    return _write_run(spark, "sales_fact", tables)["sales_fact"]
 
 
 def wide_extract(spark: SparkSession, folder: str) -> DataFrame:
