@@ -10,6 +10,7 @@ shared checkpoint folder (``spark.checkpoint.dir``) in a fresh subfolder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.plans import approx, dashboard, dimensions, insights, models, quality, reports, staging
 from salesmart.plans.delivery import ingest_delivery, merge_and_write
@@ -48,11 +49,21 @@ def _write_run(spark: SparkSession, label: str, tables: dict[str, DataFrame]) ->
 def staging_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Current version of every order line (latest load wins; disagreeing latest versions are left out).
 
-    Writes the current lines and the quarantine (all versions of conflicting row ids) as a new run.
+    Writes the current lines and then the quarantine as one new run.  Every row id
+    missing from the written current lines is a conflicting one, so the quarantine
+    (all versions of those ids) is an anti-join against what was written rather
+    than a second pass of the version reduction.
     """
-    versions = staging.staging_versions(read_input(spark, folder, "order_lines"), materialise=True)
-    written = _write_run(spark, "staging", {"current_lines": versions.current, "quarantine": versions.quarantine})
-    return written["current_lines"]
+    raw = read_input(spark, folder, "order_lines")
+    root, run_id = work_dir(spark, "staging"), new_run_id()
+    current = staging.staging_versions(raw).current
+    path = write_new(current, run_path(root, run_id, "current_lines"))
+    written = spark.read.schema(current.schema).parquet(path)
+    ids = written.select(F.col("row_id").alias("__id"))
+    quarantine = raw.join(ids, raw["row_id"].eqNullSafe(ids["__id"]), "left_anti")
+    write_new(quarantine, run_path(root, run_id, "quarantine"))
+    publish(spark, root, run_id)
+    return written
 
 
 def staging_postal_repair(spark: SparkSession, folder: str) -> DataFrame:
