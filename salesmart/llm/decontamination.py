@@ -69,10 +69,11 @@ def _tiles(length: int) -> Column:
 
 
 def _windows_around(size: int) -> Column:
-    """Windows of ``size`` words that hold the whole tile at the position ``at``."""
+    """Windows of ``size`` words that hold the whole tile at ``at``; NULL for tiles of other sizes."""
     first = F.greatest(F.col("at") + F.col("tile") - size, F.lit(0))
     last = F.least(F.col("at"), F.size("words") - size)
-    return F.transform(F.when(first <= last, F.sequence(first, last)), lambda at: F.struct(
+    return F.transform(F.when(
+        (F.col("tile") == (size + 1) // 2) & (first <= last), F.sequence(first, last)), lambda at: F.struct(
         at.alias("start"), F.lit(size).alias("size"),
         F.translate(_joined(F.col("words"), at, size), UPPER, LOWER).alias("window")))
 
@@ -89,9 +90,8 @@ def _hits_of_block(docs: DataFrame, windows: DataFrame) -> DataFrame:
     found = (docs.select("doc_id", "words", F.explode(F.concat(*map(_tiles, tile_sizes))).alias("t"))
              .select("doc_id", "words", "t.tile", "t.at", "t.hash")
              .join(F.broadcast(tiles.distinct()), "hash", "left_semi"))
-    candidates = reduce(DataFrame.unionByName, [
-        found.where(F.col("tile") == (size + 1) // 2)
-        .select("doc_id", F.explode(_windows_around(size)).alias("w")).select("doc_id", "w.*") for size in sizes])
+    around = F.flatten(F.array_compact(F.array(*map(_windows_around, sizes))))
+    candidates = found.select("doc_id", F.explode(around).alias("w")).select("doc_id", "w.*")
     by_window = windows.groupBy("size", "window").agg(F.collect_set("item_id").alias("items"))
     return candidates.join(F.broadcast(by_window), ["size", "window"]).select("doc_id", "start", "size", "items")
 
