@@ -213,7 +213,11 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
     return source.mapInArrow(run, schema + (", token_ids array<int>" if with_ids else ""))
 
 
-def document_byte_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Encoding digests of every document; ``tokenizers`` defaults to the folder named by TOKENIZER_DIR."""
-    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return encode_texts(read_table(spark, folder, "documents"), path)
+def default_vocabulary(tokenizers: str | None = None) -> str:
+    """Path of the rank file; the folder defaults to the one named by TOKENIZER_DIR."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
+def document_byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and encoding digests of every document of ``documents``."""
+    return encode_texts(read_table(spark, folder, "documents"), default_vocabulary())
