@@ -24,49 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.bloom import TWICE_BITS, BloomFilter, repeated_hashes, segment_of
 from salesmart.llm.tables import read_table
 from salesmart.llm.text_arrays import (BYTE_VALUES, LOWER, RangeHash, count_between, is_character_start,
                                        line_bounds, text_groups, word_bounds)
 from salesmart.operators.materialise import materialise
 
 MIN_CHARACTERS = 10
-# Sizes of the filters: seen once (per task) and seen twice (whole, at most 32 MB).
-ONCE_BITS = 1 << 27
-TWICE_BITS = 1 << 28
-SEGMENTS = 8192
-PROBES = 4
 # A line is handled as hot when it makes up more than one suspected line in so many.
 HOT_SHARE = 2000
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 
-class BloomFilter:
-    """A set of 64-bit hashes in a bit array: no false negatives, few false positives."""
-
-    def __init__(self, bits: int, content: np.ndarray | None = None):
-        self.bits = bits
-        self.content = np.zeros(bits // 8, np.uint8) if content is None else content
-
-    def _positions(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Byte and bit of each probe; all probes of a hash stay in one segment."""
-        segment_bits = np.uint64(self.bits // SEGMENTS)
-        base = (hashes >> np.uint64(64 - SEGMENTS.bit_length() + 1)) * segment_bits
-        step = (hashes >> np.uint64(24)) | np.uint64(1)
-        for i in range(PROBES):
-            at = base + (hashes + np.uint64(i) * step) % segment_bits
-            yield (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
-
-    def add(self, hashes: np.ndarray) -> None:
-        for byte, bit in self._positions(hashes):
-            np.bitwise_or.at(self.content, byte, bit)
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        found = np.ones(len(hashes), bool)
-        for byte, bit in self._positions(hashes):
-            found &= (self.content[byte] & bit) != 0
-        return found
-
-
 def _keys(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per group of texts: row, hash, start and end of every key long enough, and the lower-cased bytes."""
     for first, _, data, offsets in text_groups(column):
@@ -100,42 +69,13 @@ def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         first = np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)]
         several = np.diff(np.r_[np.flatnonzero(first), len(hashes)]) > 1
         hashes = hashes[first]
-        segment = (hashes >> np.uint64(64 - SEGMENTS.bit_length() + 1)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(segment), pa.array(hashes.view(np.int64)), pa.array(several)], ["segment", "hash", "several"])
-
-
-def _twice_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass hashes through the once-seen filter; return the touched segments of the twice-seen filter."""
-    once, twice = BloomFilter(ONCE_BITS), BloomFilter(TWICE_BITS)
-    touched = np.zeros(SEGMENTS, bool)
-    for batch in batches:
-        segment, hashes = (np.asarray(batch.column(i)) for i in (0, 1))
-        order = np.argsort(hashes.view(np.uint64), kind="stable")
-        hashes, segment = hashes.view(np.uint64)[order], segment[order]
-        again = np.asarray(batch.column(2).to_numpy(zero_copy_only=False), bool)[order]
-        again[1:] |= hashes[1:] == hashes[:-1]
-        again |= once.holds(hashes)
-        once.add(hashes)
-        twice.add(hashes[again])
-        touched[segment[again]] = True
-    size = TWICE_BITS // 8 // SEGMENTS
-    for at in np.array_split(np.flatnonzero(touched), max(1, touched.sum() // 1024)):
         yield pa.RecordBatch.from_arrays(
-            [pa.array(at.astype(np.int32)),
-             pa.array([twice.content[i * size:(i + 1) * size].tobytes() for i in at], pa.binary())],
-            ["segment", "content"])
+            [pa.array(segment_of(hashes)), pa.array(hashes.view(np.int64)), pa.array(several)], ["segment", "hash", "several"])
 
 
 def repeated_line_filter(texts: DataFrame) -> BloomFilter:
     """Filter that holds the hash of every line found in at least two rows of the one text column."""
-    hashes = texts.mapInArrow(_hash_batches, "segment int, hash long, several boolean")
-    found = hashes.repartition("segment").mapInArrow(_twice_segments, "segment int, content binary")
-    size = TWICE_BITS // 8 // SEGMENTS
-    whole = BloomFilter(TWICE_BITS)
-    for segment, content in found.toLocalIterator():
-        whole.content[segment * size:(segment + 1) * size] |= np.frombuffer(content, np.uint8)
-    return whole
+    return repeated_hashes(texts.mapInArrow(_hash_batches, "segment int, hash long, several boolean"))
 
 
 def line_key(line: str) -> str:

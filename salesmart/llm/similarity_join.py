@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.bloom import rows_with_key
 from salesmart.llm.components import connected_components
 from salesmart.llm.tables import read_table
 from salesmart.llm.text_arrays import BYTE_VALUES, LOWER, RangeHash, mix, text_groups, word_bounds
@@ -41,6 +42,9 @@ AGREEING = 14
 # How many texts before it in each block a text meets. The second round sees only pairs that the
 # links of the first left in different components.
 DEPTHS = (1, 64)
+# Similar texts agree in many blocks, texts that only quote the same passage seldom in more than one.
+# The second round asks this of pairs without any link so far.
+MIN_AGREEING = 2
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -142,31 +146,33 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(depth: int):
-    """From rows (key, class, component) sorted by key: pairs of classes of different components.
+    """From rows (key, class, component, linked) sorted by key: pairs of classes of different components.
 
     Each class meets the first of its key and the ``depth`` classes before it.
+    ``agreeing`` counts their blocks, doubly where one of them has links already.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, heads = np.zeros((3, 0), np.int64), np.zeros((2, 0), np.int64)
+        rows, heads = np.zeros((4, 0), np.int64), np.zeros((3, 0), np.int64)
         for batch in batches:
             held = rows.shape[1]
-            rows = np.hstack([rows, [np.asarray(batch.column(i)) for i in range(3)]])
-            key, number, component = rows
+            rows = np.hstack([rows, [np.asarray(batch.column(i)) for i in range(4)]])
+            key, number, component, linked = rows
             new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
-            sizes = np.diff(np.r_[new, len(key)])
             first = rows[1:, new]
             if held:
                 first[:, 0] = heads[:, 0]
-            heads = np.repeat(first, sizes, axis=1)
-            apart = heads[1, held:] != component[held:]
-            found = [np.stack([heads[0, held:][apart], number[held:][apart]], 1)]
+            heads = np.repeat(first, np.diff(np.r_[new, len(key)]), axis=1)
+            at = np.arange(held, len(key))
+            at = at[heads[1, at] != component[at]]
+            found = [(heads[0, at], number[at], 1 + (heads[2, at] | linked[at]))]
             for back in range(1, depth + 1):
                 at = np.arange(max(held, back), len(key))
                 at = at[(key[at] == key[at - back]) & (component[at] != component[at - back])]
-                found.append(np.stack([number[at - back], number[at]], 1))
-            pairs = np.unique(np.vstack(found), axis=0)
+                at = at[number[at - back] != heads[0, at]]
+                found.append((number[at - back], number[at], 1 + (linked[at - back] | linked[at])))
             rows, heads = rows[:, -depth:], heads[:, -depth:]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(part)) for part in zip(*found)], ["a", "b", "agreeing"])
     return run
 
 
@@ -192,7 +198,8 @@ def _links(source: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame
         pairs.join(sides[0], "a").join(sides[1], "b")
         .where(_distance(F.col("bits_a"), F.col("bits_b")) <= unshared)
         .select("a", "b", "id_a", "id_b"), "similar-candidates")
-    texts = source.join(candidates.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")).distinct(), "doc_id")
+    wanted = materialise(candidates.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")).distinct(), "candidate-ids")
+    texts = rows_with_key(source, "doc_id", wanted).join(wanted, "doc_id")
     texts = materialise(texts.dropDuplicates(["doc_id"]), "candidate-texts")
     return materialise(
         candidates.join(texts.select(F.col("doc_id").alias("id_a"), F.col("text").alias("text_a")), "id_a")
@@ -223,9 +230,11 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links, found = None, classes.select(F.col("class").alias("node"), F.col("class").alias("component")).limit(0)
     for depth in DEPTHS:
         placed = shared.join(found.withColumnRenamed("node", "class"), "class", "left").select(
-            "key", "class", F.coalesce("component", "class").alias("component"))
+            "key", "class", F.coalesce("component", "class").alias("component"),
+            (F.col("component").isNotNull() | F.lit(depth == DEPTHS[0])).cast("long").alias("linked"))
         pairs = placed.repartition("key").sortWithinPartitions("key", "class").mapInArrow(
-            _neighbours(depth), "a long, b long").distinct()
+            _neighbours(depth), "a long, b long, agreeing long").groupBy("a", "b").agg(
+            F.sum("agreeing").alias("agreeing")).where(F.col("agreeing") >= MIN_AGREEING).select("a", "b")
         new = _links(source, classes, pairs)
         links = new if links is None else links.unionByName(new)
         found = connected_components(links)
