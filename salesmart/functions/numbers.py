@@ -47,11 +47,12 @@ def percent_change(cur: Column, prev: Column, work: T.DecimalType = SUM_WORK,
                    abs_base: bool = False) -> Column:
     """100 * (cur - prev) / prev, or over |prev| when ``abs_base``.
 
-    Computed exactly in decimals; NULL when prev is NULL or 0.  With a signed
+    Computed exactly in decimals; NULL when prev is NULL or 0; a
+    total too large for ``work`` is an error.  With a signed
     base, a loss turning into a profit reads as a negative change; the
     absolute base makes it read as growth.
     """
-    c = cur.try_cast(work)
-    p = prev.try_cast(work)
+    c = cur.cast(work)
+    p = prev.cast(work)
     base = F.abs(p) if abs_base else p
     return F.when(p != 0, F.try_divide(c - p, base) * 100)

@@ -94,8 +94,9 @@ def _months_between(a: pd.Timestamp, b: pd.Timestamp) -> int:
 def fit_and_forecast(history: pd.DataFrame, horizon: int, start: str) -> pd.DataFrame:
     """Least-squares trend plus month-of-year effects on one category's monthly sales.
 
-    Months missing from the history count as zero sales.  With fewer than
-    24 months the forecast falls back to the mean of the history.
+    Months missing from the history count as zero sales.  A slight penalty on
+    trend and month effects settles what a short history leaves open, so every
+    length of history is forecast in the same way.
     """
     category = history["category"].iloc[0]
     first_forecast = pd.Timestamp(start)
@@ -112,37 +113,33 @@ def fit_and_forecast(history: pd.DataFrame, horizon: int, start: str) -> pd.Data
         moy = ((first_forecast.month - 1 + t) % 12).astype(int)
         X = np.zeros((len(t), 13))
         X[:, 0] = 1.0
-        X[:, 1] = t
+        X[:, 1] = t / 12
         for i, m in enumerate(moy):
             if m > 0:
                 X[i, 1 + m] = 1.0
         return X
 
-    if len(full_t) >= 24:
-        coef, *_ = np.linalg.lstsq(design(full_t), y, rcond=None)
-        pred = design(future_t) @ coef
-        method = "trend+seasonal"
-    else:
-        pred = np.full(horizon, y.mean() if len(y) else 0.0)
-        method = "mean"
+    penalty = np.diag([0.0] + [1e-6] * 12)
+    X = design(full_t)
+    pred = design(future_t) @ np.linalg.solve(X.T @ X + penalty, X.T @ y)
     out_months = [(first_forecast + pd.DateOffset(months=int(t))).date() for t in future_t]
     return pd.DataFrame({"category": category, "order_month": out_months,
-                         "sales_forecast": pred, "method": method})
+                         "sales_forecast": pred, "method": "trend+seasonal"})
 
 
-def monthly_sales_forecast(current: DataFrame, horizon: int = 12, history_months: int = 36) -> DataFrame:
-    """Next ``horizon`` months of sales per category from the recent monthly history.
+def monthly_sales_forecast(current: DataFrame, horizon: int = 12,
+                           calendar_start: str = "2000-01-01") -> DataFrame:
+    """Next ``horizon`` months of sales per category from its whole monthly history.
 
-    The history is the ``history_months`` months ending with the latest month
-    that has lines (stray early-century dates fall outside it).
+    The history runs from the category's first month in the warehouse calendar
+    (dates before ``calendar_start`` are typing errors) to the latest month
+    that has lines, so a category without recent sales is forecast too.
     """
-    dated = current.where(F.col("order_date").isNotNull() & F.col("category").isNotNull())
+    dated = current.where((F.col("order_date") >= F.lit(calendar_start).cast("date")) & F.col("category").isNotNull())
     monthly = dated.groupBy("category", month_start(F.col("order_date")).alias("order_month")).agg(
         F.sum("sales").cast("double").alias("sales"))
     last = monthly.agg(F.max("order_month").alias("__last"))
-    window = (monthly.crossJoin(F.broadcast(last))
-              .where(F.col("order_month") > F.add_months("__last", -history_months))
-              .withColumn("__start", F.add_months("__last", 1)))
+    window = monthly.crossJoin(F.broadcast(last)).withColumn("__start", F.add_months("__last", 1))
     start_col = F.date_format("__start", "yyyy-MM-dd")
 
     def per_category(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -33,14 +33,10 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raw = spark.table(f"{folder}.{name}")
     else:
         raw = spark.read.parquet(table_path(folder, name))
-    present = set(raw.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    missing = [field.name for field in schema.fields if field.name not in raw.columns]
+    if missing:
+        raise ValueError(f"table {name} in {folder} lacks the columns {missing}")
+    return raw.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema.fields])
 
 
 @dataclass(frozen=True)

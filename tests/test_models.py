@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import models
@@ -39,6 +40,21 @@ def test_forecast_recovers_trend_and_season():
     assert np.allclose(out["sales_forecast"], expected) and out["method"].iloc[0] == "trend+seasonal"
 
 
+def test_short_history_and_idle_category_are_forecast(spark):
+    # Made-up sales: ten months of lamps, and desks that stopped selling four years earlier.
+    rows = [line(m, order_date=dt.date(2019, m, 5), category="Lamps", sales=100) for m in range(1, 11)]
+    rows.append(line(99, order_date=dt.date(2015, 3, 1), category="Desks", sales=100))
+    out = models.monthly_sales_forecast(spark.createDataFrame(rows, ORDER_LINE_SCHEMA)).toPandas()
+    assert out.groupby("category").size().to_dict() == {"Lamps": 12, "Desks": 12}
+    assert np.isfinite(out["sales_forecast"]).all()
+
+
+def test_missing_input_column_is_an_error(spark, scratch):
+    spark.createDataFrame([("Ann",)], "person string").write.parquet(f"{scratch}/region_managers.parquet")
+    with pytest.raises(ValueError, match="region"):
+        read_input(spark, scratch, "region_managers")
+
+
 def test_forecast_job_shape(spark, data_dir):
     cur = staging_versions(read_input(spark, os.path.join(data_dir, "sf0.01"), "order_lines")).current
     f = models.monthly_sales_forecast(cur).toPandas()
