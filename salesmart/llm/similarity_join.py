@@ -6,26 +6,29 @@ two texts differ only through shingles that just one of them has:
 * a short bit sketch: the Hamming distance of two never exceeds the number of
   shingles they do not share, which rules out pairs without reading them;
 * the same hashes dealt to blocks: a block differs only if an unshared shingle
-  fell into it.  Two similar texts have few unshared shingles, so by the
-  pigeonhole principle some of their blocks agree.
-
-Texts are banded by size; the number of blocks per band is chosen so that at
-least ``AGREEING`` blocks of a just similar pair are expected to agree.  Texts
-meet on equal blocks, each with the first and the previous of its block, so a
-block shared by many texts never forms all pairs.  Candidates that pass the
-bit sketches are compared exactly, and links form components.  A second round
-looks further back in each block for links between the components found.
+  fell into it.  Texts are banded by size, and each band has so many blocks
+  that, by the pigeonhole principle, similar texts always have equal ones.
+
+At most ``d`` blocks of a text can be missing from a similar one.  With the
+blocks of all texts in one order, rarest first, the first block that two
+similar texts share is therefore among the first ``d + 1`` of each.  Texts
+meet on those alone, so passages that many texts quote bring no candidates,
+and no similar pair is lost.
+
+Texts meet in two rounds.  In the first, each text meets only the first and
+the previous of its block, which links most copies of a group.  In the second,
+texts of a block meet whenever the links so far leave them in different
+components.  Candidates that pass the bit sketches are compared exactly.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.bloom import rows_with_key
@@ -38,13 +41,10 @@ SHINGLE_WORDS = 5
 # Two texts are linked when SHARED / OF of all their shingles are common.
 SHARED, OF = 75, 100
 SKETCH_WORDS = 16
-AGREEING = 14
-# How many texts before it in each block a text meets. The second round sees only pairs that the
-# links of the first left in different components.
-DEPTHS = (1, 64)
-# Similar texts agree in many blocks, texts that only quote the same passage seldom in more than one.
-# The second round asks this of pairs without any link so far.
-MIN_AGREEING = 2
+# Blocks per shingle of the band's largest text. More make similar texts agree in more blocks, and more keys to shuffle.
+BLOCKS_PER_SHINGLE = 0.6
+# The low bits of a block's key hold its band.
+BAND_BITS = 5
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -73,26 +73,31 @@ def _band(size: float) -> int:
     return max(6, math.ceil(math.log2(size)))
 
 
-@cache
 def _blocks(band: int) -> int:
-    """Blocks for texts of up to 2**band shingles."""
-    unshared = 2 ** band * 2 * (OF - SHARED) / (OF + SHARED)
-    blocks = max(AGREEING, unshared / 8)
-    while blocks * math.exp(-unshared / blocks) < AGREEING:
-        blocks *= 1.02
-    return math.ceil(max(blocks, 256 if band == 6 else 0))
+    """Blocks for texts of up to 2**band shingles; in the lowest band hardly ever two shingles of a text share one."""
+    return 4096 if band == 6 else math.ceil(BLOCKS_PER_SHINGLE * 2 ** band)
 
 
-def block_keys(shingles: np.ndarray) -> np.ndarray:
-    """Keys of the filled blocks in the text's own band and, where larger partners fall into it, the next."""
+def most_unshared(size: int, partner: int) -> int:
+    """How many shingles of two similar texts of these sizes can belong to just one of them."""
+    return (size + partner) * (OF - SHARED) // (OF + SHARED)
+
+
+def block_keys(shingles: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """Keys of the filled blocks in the text's own band and, where larger partners fall into it, the next.
+
+    With each goes the number of keys, counted from the most frequent, on which the text need not meet others.
+    """
     size = len(shingles)
-    keys = []
-    for band in sorted({_band(size), _band(size * OF / SHARED)}):
+    largest = size * OF // SHARED
+    found = []
+    for band in sorted({_band(size), _band(largest)}):
         block = ((shingles >> np.uint64(32)) * np.uint64(_blocks(band))) >> np.uint64(32)
         starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
         parity = np.bitwise_xor.reduceat(mix(shingles), starts)
-        keys.append(mix(parity + block[starts] * np.uint64(64) + np.uint64(band)))
-    return np.concatenate(keys)
+        keys = mix(parity + mix(block[starts] + np.uint64(1))) >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS)
+        found.append((keys | np.uint64(band), len(keys) - 1 - most_unshared(size, min(largest, 2 ** band))))
+    return found
 
 
 def bit_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -109,24 +114,41 @@ def _class_of(shingles: np.ndarray) -> int:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size and class of each text; blocks and bits only for the first text of a class in the task."""
+    """Set size and class of each text; band, spare keys and bits only for the first text of a class in the task."""
     met = set()
     for batch in batches:
         for first in range(0, batch.num_rows, 1000):
             part = batch.slice(first, 1000)
-            sizes, classes, keys, bits = [], [], [], []
+            sizes, classes, bands, spare, bits = [], [], [], [], []
             for shingles in shingle_sets(part.column(1)):
                 number = _class_of(shingles) if len(shingles) else None
                 new = number is not None and number not in met
                 met.add(number)
                 sizes.append(len(shingles))
                 classes.append(number)
-                keys.append(block_keys(shingles).view(np.int64) if new else None)
+                bands.append(_band(len(shingles)) if new else None)
+                spare.append([unused for _, unused in block_keys(shingles)] if new else None)
                 bits.append(bit_sketch(shingles) if new else None)
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 pa.array(keys, longs), pa.array(bits, longs)], ["doc_id", "n_shingles", "class", "keys", "bits"])
+                [part.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(bands, pa.int64()),
+                 pa.array(spare, longs), pa.array(bits, longs)], ["doc_id", "n_shingles", "class", "band", "spare", "bits"])
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Block keys of the first text of each class in the task."""
+    met = set()
+    for batch in batches:
+        for first in range(0, batch.num_rows, 1000):
+            keys, classes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for shingles in shingle_sets(batch.slice(first, 1000).column(0)):
+                if len(shingles) and (number := _class_of(shingles)) not in met:
+                    met.add(number)
+                    found = block_keys(shingles)
+                    keys += [k for k, _ in found]
+                    classes.append(np.full(sum(len(k) for k, _ in found), number))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(classes))], ["key", "class"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,37 +167,6 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(number)], ["key", "class"])
 
 
-def _neighbours(depth: int):
-    """From rows (key, class, component, linked) sorted by key: pairs of classes of different components.
-
-    Each class meets the first of its key and the ``depth`` classes before it.
-    ``agreeing`` counts their blocks, doubly where one of them has links already.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, heads = np.zeros((4, 0), np.int64), np.zeros((3, 0), np.int64)
-        for batch in batches:
-            held = rows.shape[1]
-            rows = np.hstack([rows, [np.asarray(batch.column(i)) for i in range(4)]])
-            key, number, component, linked = rows
-            new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
-            first = rows[1:, new]
-            if held:
-                first[:, 0] = heads[:, 0]
-            heads = np.repeat(first, np.diff(np.r_[new, len(key)]), axis=1)
-            at = np.arange(held, len(key))
-            at = at[heads[1, at] != component[at]]
-            found = [(heads[0, at], number[at], 1 + (heads[2, at] | linked[at]))]
-            for back in range(1, depth + 1):
-                at = np.arange(max(held, back), len(key))
-                at = at[(key[at] == key[at - back]) & (component[at] != component[at - back])]
-                at = at[number[at - back] != heads[0, at]]
-                found.append((number[at - back], number[at], 1 + (linked[at - back] | linked[at])))
-            rows, heads = rows[:, -depth:], heads[:, -depth:]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(part)) for part in zip(*found)], ["a", "b", "agreeing"])
-    return run
-
-
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, batch.num_rows, 500):
@@ -184,19 +175,62 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _distance(x: Column, y: Column) -> Column:
-    return F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, d: s + d)
+def _may_link(a: str, b: str) -> Column:
+    """Whether size and bit sketch of two classes allow a link."""
+    distance = sum((F.bit_count(F.col(f"bits_{a}")[i].bitwiseXOR(F.col(f"bits_{b}")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    size_a, size_b = F.col(f"size_{a}"), F.col(f"size_{b}")
+    return ((F.least(size_a, size_b) * OF >= F.greatest(size_a, size_b) * SHARED)
+            & (distance * (OF + SHARED) <= (size_a + size_b) * (OF - SHARED)))
+
+
+def _meeting_keys(source: DataFrame, classes: DataFrame) -> DataFrame:
+    """(key, class): the blocks on which each class has to meet others, without those that no other class has."""
+    shared = materialise(source.select("text").mapInArrow(_keys, "key long, class long").repartition("key")
+                         .sortWithinPartitions("key", "class").mapInArrow(_shared, "key long, class long"), "shared-blocks")
+    holders = shared.groupBy("key").agg(F.count(F.lit(1)).alias("holders"))
+    band = F.col("key").bitwiseAND(2 ** BAND_BITS - 1)
+    by_frequency = Window.partitionBy("class", band).orderBy(F.desc("holders"), F.desc("key"))
+    return materialise(
+        shared.join(holders, "key").withColumn("place", F.row_number().over(by_frequency))
+        .join(classes.select("class", "band", "spare"), "class")
+        .where(F.col("place") > F.element_at("spare", (band - F.col("band") + 1).cast("int")))
+        .select("key", "class"), "meeting-blocks")
+
+
+def _first_pairs(meeting: DataFrame) -> DataFrame:
+    """Each class with the first and the previous class of its blocks."""
+    in_block = Window.partitionBy("key").orderBy("class")
+    return meeting.select(
+        "class", F.first("class").over(in_block).alias("head"), F.lag("class").over(in_block).alias("before")).select(
+        F.explode(F.array("head", "before")).alias("a"), F.col("class").alias("b")).where("a < b").distinct()
+
+
+def _remaining_pairs(meeting: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
+    """All pairs of classes that share a block, lie in different components and may be linked.
+
+    Within a block, the classes outside its main component meet all others; those of the main one never meet.
+    """
+    placed = meeting.join(components.withColumnRenamed("node", "class"), "class", "left").select(
+        "key", "class", F.coalesce("component", "class").alias("component"))
+    mixed = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("members")).groupBy("key").agg(
+        F.max_by("component", F.struct("members", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    placed = materialise(placed.join(mixed.select("key", "main"), "key").join(
+        classes.select("class", "size", "bits"), "class"), "mixed-blocks")
+    sides = [placed.select("key", "main", *(F.col(c).alias(f"{c}_{side}") for c in ("class", "component", "size", "bits")))
+             for side in "ab"]
+    apart = (F.col("component_b") == F.col("main")) | (F.col("component_a") < F.col("component_b"))
+    return sides[0].where("component_a <> main").join(sides[1].drop("main").withColumnRenamed("key", "key_b"), (
+        F.col("key") == F.col("key_b")) & apart & _may_link("a", "b")).select(
+        F.least("class_a", "class_b").alias("a"), F.greatest("class_a", "class_b").alias("b")).distinct()
 
 
 def _links(source: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes whose bit sketches allow a link and whose texts confirm it."""
     sides = [classes.select(F.col("class").alias(s), F.col("first_id").alias(f"id_{s}"), F.col("size").alias(f"size_{s}"),
                             F.col("bits").alias(f"bits_{s}")) for s in "ab"]
-    # At most this many shingles of a similar pair belong to one text only.
-    unshared = (F.col("size_a") + F.col("size_b")) * (OF - SHARED) / (OF + SHARED)
     candidates = materialise(
         pairs.join(sides[0], "a").join(sides[1], "b")
-        .where(_distance(F.col("bits_a"), F.col("bits_b")) <= unshared)
+        .where(_may_link("a", "b"))
         .select("a", "b", "id_a", "id_b"), "similar-candidates")
     wanted = materialise(candidates.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")).distinct(), "candidate-ids")
     texts = rows_with_key(source, "doc_id", wanted).join(wanted, "doc_id")
@@ -218,26 +252,17 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     source = docs.select(docs[id_column].alias("doc_id"), docs[text_column].cast("string").alias("text"))
     key_type = source.schema["doc_id"].dataType.simpleString()
     sketched = materialise(source.mapInArrow(
-        _sketches, f"doc_id {key_type}, n_shingles long, class long, keys array<long>, bits array<long>"), "sketches")
+        _sketches, f"doc_id {key_type}, n_shingles long, class long, band long, spare array<long>, bits array<long>"), "sketches")
     classes = materialise(
         sketched.where("class is not null").groupBy("class").agg(
-            F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"), F.first("bits", True).alias("bits")),
+            F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"), F.max("band").alias("band"),
+            F.first("spare", True).alias("spare"), F.first("bits", True).alias("bits")),
         "classes")
 
-    keys = sketched.where("keys is not null").select(F.explode("keys").alias("key"), "class")
-    shared = materialise(keys.repartition("key").sortWithinPartitions("key", "class").mapInArrow(
-        _shared, "key long, class long"), "shared-blocks")
-    links, found = None, classes.select(F.col("class").alias("node"), F.col("class").alias("component")).limit(0)
-    for depth in DEPTHS:
-        placed = shared.join(found.withColumnRenamed("node", "class"), "class", "left").select(
-            "key", "class", F.coalesce("component", "class").alias("component"),
-            (F.col("component").isNotNull() | F.lit(depth == DEPTHS[0])).cast("long").alias("linked"))
-        pairs = placed.repartition("key").sortWithinPartitions("key", "class").mapInArrow(
-            _neighbours(depth), "a long, b long, agreeing long").groupBy("a", "b").agg(
-            F.sum("agreeing").alias("agreeing")).where(F.col("agreeing") >= MIN_AGREEING).select("a", "b")
-        new = _links(source, classes, pairs)
-        links = new if links is None else links.unionByName(new)
-        found = connected_components(links)
+    meeting = _meeting_keys(source, classes)
+    links = _links(source, classes, _first_pairs(meeting))
+    links = links.unionByName(_links(source, classes, _remaining_pairs(meeting, classes, connected_components(links))))
+    found = connected_components(links)
     found = found.withColumnRenamed("node", "class")
     grouped = classes.join(found, "class", "left").select(
         "class", "first_id", F.coalesce("component", "class").alias("component"))
