@@ -3,21 +3,26 @@
 Each function takes a session and the folder holding the input tables
 (``order_lines.parquet``, ``landing_csv.parquet``, ``returned_orders.parquet``,
 ``region_managers.parquet``, ``postal_fixes.parquet``) and returns the job's
-result as a DataFrame.  Jobs that write tables put them under the session's
-shared checkpoint folder (``spark.checkpoint.dir``) in a fresh subfolder.
+result as a DataFrame.  Jobs that write tables add a run to the job's own
+folder under ``spark.checkpoint.dir``; the newest published run replaces the
+ones before it.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from salesmart.operators.materialise import materialise
+from salesmart.operators.versions import decide_versions, split_versions
 from salesmart.plans import approx, dashboard, dimensions, insights, models, quality, reports, staging
 from salesmart.plans.delivery import ingest_delivery, merge_and_write
+from salesmart.plans.facts import extract_rows
 from salesmart.plans.facts import wide_extract as flatten
 from salesmart.plans.quality import quality_gate
-from salesmart.plans.warehouse import build_star, full_refresh, publish_extract
-from salesmart.session import work_dir
+from salesmart.plans.warehouse import KEY_CHECKS, build_star, full_refresh, publish_extract
+from salesmart.session import job_root, work_dir
 from salesmart.sinks.snapshots import new_run_id, publish, run_path, write_new
 from salesmart.sources.csv_delivery import parse_delivery
 from salesmart.sources.tables import read_input, read_inputs
@@ -28,19 +33,31 @@ from salesmart.streaming.monitor import (load_monitor_totals, load_monitor_view,
 from salesmart.streaming.monthly_profit import monthly_profit_view, run_monthly_profit
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.staging_versions(read_input(spark, folder, "order_lines")).current
+def _current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Current order lines: ``row_id`` with the named columns, or with all."""
+    return staging.staging_versions(read_input(spark, folder, "order_lines"), columns=list(columns) or None).current
+
+
+class _Run:
+    """A new run of a job under the job's own root; readers see it once it is published."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.root, self.run_id = spark, job_root(spark, job), new_run_id()
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write one table and read it back."""
+        path = write_new(df, run_path(self.root, self.run_id, name), partition_by)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def publish(self) -> None:
+        publish(self.spark, self.root, self.run_id)
 
 
-def _write_run(spark: SparkSession, label: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write a job's tables as one new run under the work folder, publish it, read them back."""
-    root = work_dir(spark, label)
-    run_id = new_run_id()
-    written = {}
-    for name, df in tables.items():
-        path = write_new(df, run_path(root, run_id, name))
-        written[name] = spark.read.schema(df.schema).parquet(path)
-    publish(spark, root, run_id)
+def _write_run(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write a job's tables as one new run, publish it, read them back."""
+    run = _Run(spark, job)
+    written = {name: run.write(name, df) for name, df in tables.items()}
+    run.publish()
     return written
 
 
@@ -49,21 +66,16 @@ def _write_run(spark: SparkSession, label: str, tables: dict[str, DataFrame]) ->
 def staging_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Current version of every order line (latest load wins; disagreeing latest versions are left out).
 
-    Writes the current lines and then the quarantine as one new run.  Every row id
-    missing from the written current lines is a conflicting one, so the quarantine
-    (all versions of those ids) is an anti-join against what was written rather
-    than a second pass of the version reduction.
+    Writes one row per line id, marked as current or conflicting, and the
+    quarantine, which is looked up by the few conflicting ids.
     """
     raw = read_input(spark, folder, "order_lines")
-    root, run_id = work_dir(spark, "staging"), new_run_id()
-    current = staging.staging_versions(raw).current
-    path = write_new(current, run_path(root, run_id, "current_lines"))
-    written = spark.read.schema(current.schema).parquet(path)
-    ids = written.select(F.col("row_id").alias("__id"))
-    quarantine = raw.join(ids, raw["row_id"].eqNullSafe(ids["__id"]), "left_anti")
-    write_new(quarantine, run_path(root, run_id, "quarantine"))
-    publish(spark, root, run_id)
-    return written
+    run = _Run(spark, "staging")
+    decided = run.write("line_versions", decide_versions(raw), partition_by=["is_current"])
+    versions = split_versions(raw, decided)
+    run.write("quarantine", versions.quarantine)
+    run.publish()
+    return versions.current
 
 
 def staging_postal_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,79 +90,83 @@ def staging_postal_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_return_status(spark: SparkSession, folder: str) -> DataFrame:
     """Returned flag of every order in the current lines, from de-duplicated return notices."""
-    return staging.order_return_status(_current(spark, folder), read_input(spark, folder, "returned_orders"))
+    lines = _current(spark, folder, "order_id")
+    return staging.order_return_status(lines, read_input(spark, folder, "returned_orders"))
 
 
 def manager_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each current line with its region's first manager, never adding or losing lines."""
-    return staging.manager_lookup(_current(spark, folder), read_input(spark, folder, "region_managers"))
+    return staging.manager_lookup(_current(spark, folder, "region"), read_input(spark, folder, "region_managers"))
 
 
 # --- KPI reports -----------------------------------------------------------
 
 def profit_yoy_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly profit against the month twelve rows earlier, with percent change."""
-    return reports.profit_yoy_monthly(_current(spark, folder))
+    return reports.profit_yoy_monthly(_current(spark, folder, "order_date", "profit"))
 
 
 def orders_yoy_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly distinct orders against the month twelve rows earlier, with percent change."""
-    return reports.orders_yoy_monthly(_current(spark, folder))
+    return reports.orders_yoy_monthly(_current(spark, folder, "order_date", "order_id"))
 
 
 def discount_yoy_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mean discount (percent) against the month twelve rows earlier."""
-    return reports.discount_yoy_monthly(_current(spark, folder))
+    return reports.discount_yoy_monthly(_current(spark, folder, "order_date", "discount"))
 
 
 def customers_yoy_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly distinct customers against the month twelve rows earlier, with percent change."""
-    return reports.customers_yoy_monthly(_current(spark, folder))
+    return reports.customers_yoy_monthly(_current(spark, folder, "order_date", "customer_id"))
 
 
 def sales_per_customer_yoy(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales per distinct customer against twelve rows earlier, with percent change."""
-    return reports.sales_per_customer_yoy(_current(spark, folder))
+    return reports.sales_per_customer_yoy(_current(spark, folder, "order_date", "customer_id", "sales"))
 
 
 def yearly_kpi_change(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly profit, sales, orders and margin with their change on the previous year present."""
-    return reports.yearly_kpi_change(_current(spark, folder))
+    return reports.yearly_kpi_change(_current(spark, folder, "order_date", "order_id", "sales", "profit"))
 
 
 def returns_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and line counts of orders with return notices, per state and notice flag."""
-    return reports.returns_by_state(_current(spark, folder), read_input(spark, folder, "returned_orders"))
+    lines = _current(spark, folder, "order_id", "state", "sales")
+    return reports.returns_by_state(lines, read_input(spark, folder, "returned_orders"))
 
 
 def profit_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Profit per calendar month of order date, to two places."""
-    return reports.profit_by_month(_current(spark, folder))
+    return reports.profit_by_month(_current(spark, folder, "order_date", "profit"))
 
 
 def profit_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Profit per calendar year of order date, to two places."""
-    return reports.profit_by_year(_current(spark, folder))
+    return reports.profit_by_year(_current(spark, folder, "order_date", "profit"))
 
 
 def category_month_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and profit per category and subcategory in March 2019, by profit."""
-    return reports.category_month_breakdown(_current(spark, folder))
+    lines = _current(spark, folder, "order_date", "category", "subcategory", "sales", "profit")
+    return reports.category_month_breakdown(lines)
 
 
 def top_product_days(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten (product name, order day) groups of 2018 by profit."""
-    return reports.top_product_days(_current(spark, folder))
+    return reports.top_product_days(_current(spark, folder, "order_date", "product_name", "profit"))
 
 
 def top_products_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten product names of 2018 by total profit."""
-    return reports.top_products_by_name(_current(spark, folder))
+    return reports.top_products_by_name(_current(spark, folder, "order_date", "product_name", "profit"))
 
 
 def manager_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Profit per regional manager over the regions they manage."""
-    return reports.manager_profit(_current(spark, folder), read_input(spark, folder, "region_managers"))
+    lines = _current(spark, folder, "region", "profit")
+    return reports.manager_profit(lines, read_input(spark, folder, "region_managers"))
 
 
 # --- warehouse -------------------------------------------------------------
@@ -170,36 +186,38 @@ def geography_dim(spark: SparkSession, folder: str) -> DataFrame:
     staging and the dimension as one new run.
     """
     current = staging.staging_versions(read_input(spark, folder, "order_lines"), materialise=True).current
-    audit = quality.null_geography_audit(current)
+    run = _Run(spark, "geography")
+    run.write("null_geography_audit", quality.null_geography_audit(current))
     repaired = staging.repair_postal_codes(current, read_input(spark, folder, "postal_fixes"))
-    geography = dimensions.geography_dim(repaired, read_input(spark, folder, "region_managers"))
-    written = _write_run(spark, "geography", {"null_geography_audit": audit, "repaired_staging": repaired,
-                                              "geography_dim": geography})
-    return written["geography_dim"]
+    repaired = run.write("repaired_staging", repaired)
+    geography = run.write("geography_dim", dimensions.geography_dim(
+        repaired, read_input(spark, folder, "region_managers")))
+    run.publish()
+    return geography
 
 
 def shipping_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Shipping-mode dimension, keyed; written as a new run."""
-    return _write_run(spark, "shipping", {"shipping_dim": dimensions.shipping_dim(_current(spark, folder))})[
-        "shipping_dim"]
+    lines = _current(spark, folder, "ship_mode")
+    return _write_run(spark, "shipping", {"shipping_dim": dimensions.shipping_dim(lines)})["shipping_dim"]
 
 
 def customer_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension (id, name, segment combinations), keyed; written as a new run."""
-    return _write_run(spark, "customer", {"customer_dim": dimensions.customer_dim(_current(spark, folder))})[
-        "customer_dim"]
+    lines = _current(spark, folder, *dimensions.CUSTOMER_COLUMNS)
+    return _write_run(spark, "customer", {"customer_dim": dimensions.customer_dim(lines)})["customer_dim"]
 
 
 def product_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Product dimension (every distinct description of a product id), keyed; written as a new run."""
-    return _write_run(spark, "product", {"product_dim": dimensions.product_dim(_current(spark, folder))})[
-        "product_dim"]
+    lines = _current(spark, folder, *dimensions.PRODUCT_COLUMNS)
+    return _write_run(spark, "product", {"product_dim": dimensions.product_dim(lines)})["product_dim"]
 
 
 def discount_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Discount dimension (distinct discount fractions), keyed; written as a new run."""
-    return _write_run(spark, "discount", {"discount_dim": dimensions.discount_dim(_current(spark, folder))})[
-        "discount_dim"]
+    lines = _current(spark, folder, "discount")
+    return _write_run(spark, "discount", {"discount_dim": dimensions.discount_dim(lines)})["discount_dim"]
 
 
 def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,14 +236,21 @@ def wide_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_schema_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Full warehouse refresh into a new run; returns each written table's row count."""
-    return full_refresh(spark, _inputs(spark, folder), work_dir(spark, "warehouse")).row_counts
+    """Full warehouse refresh into a new run; returns each written table's row count.
+
+    The run is published only when every quality check passes; until then readers keep the one before.
+    """
+    return full_refresh(spark, _inputs(spark, folder), job_root(spark, "warehouse")).row_counts
 
 
 def bi_extract_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the wide extract as Parquet partitioned by year_month and read it back."""
+    """Publish the wide extract as Parquet partitioned by year_month and read it back.
+
+    Broken keys stop the publication; long texts and large amounts, which dashboards can show, do not.
+    """
     star = _star(spark, folder).star
-    return publish_extract(spark, flatten(star), quality_gate(star), work_dir(spark, "bi_extract"))
+    star = replace(star, sales_fact=materialise(star.sales_fact, "sales-fact"))  # read by the gate and the extract
+    return publish_extract(spark, flatten(star), quality_gate(star), job_root(spark, "bi_extract"), blocking=KEY_CHECKS)
 
 
 def warehouse_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,7 +262,7 @@ def warehouse_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_geography_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Places in the current lines lacking country, city or postal code (before repair)."""
-    return quality.null_geography_audit(_current(spark, folder))
+    return quality.null_geography_audit(_current(spark, folder, *dimensions.GEOGRAPHY_COLUMNS))
 
 
 def not_null_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,17 +282,18 @@ def type_bounds_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflicting_product_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Product ids carrying more than one description."""
-    return quality.conflicting_product_ids(_current(spark, folder))
+    return quality.conflicting_product_ids(_current(spark, folder, *dimensions.PRODUCT_COLUMNS))
 
 
 def conflicting_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Customer ids recorded with more than one name or segment."""
-    return quality.conflicting_customer_ids(_current(spark, folder))
+    return quality.conflicting_customer_ids(_current(spark, folder, *dimensions.CUSTOMER_COLUMNS))
 
 
 def region_manager_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Managers and current lines per region, exposing regions with none or several."""
-    return quality.region_manager_coverage(_current(spark, folder), read_input(spark, folder, "region_managers"))
+    lines = _current(spark, folder, "region")
+    return quality.region_manager_coverage(lines, read_input(spark, folder, "region_managers"))
 
 
 def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,167 +316,179 @@ def layer_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- dashboard tables ------------------------------------------------------
 
-def _extract(spark: SparkSession, folder: str) -> DataFrame:
-    return flatten(_star(spark, folder).star)
+def _extract(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return extract_rows(_inputs(spark, folder), list(columns))
 
 
 def month_vs_last_year(spark: SparkSession, folder: str) -> DataFrame:
     """November 2019 against November 2018 for West furnishings and devices, per metric."""
-    return dashboard.month_vs_last_year(_extract(spark, folder), "2019-11",
-                                        {"region": ["West"], "category": ["Furnishings", "Devices"]})
+    extract = _extract(spark, folder, "order_date", "order_id", "customer_id", "sales_amount", "profit", "region",
+                       "category")
+    return dashboard.month_vs_last_year(
+        extract, "2019-11", {"region": ["West"], "category": ["Furnishings", "Devices"]})
 
 
 def change_abs_base(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly profit against the same month a year earlier, change over the absolute base."""
-    return dashboard.change_abs_base(_extract(spark, folder))
+    return dashboard.change_abs_base(_extract(spark, folder, "order_date", "profit"))
 
 
 def gap_filled_profit_series(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly profit of Vermont furnishings, 2015-2020, zero for empty months."""
-    return dashboard.gap_filled_profit_series(spark, _extract(spark, folder),
-                                              {"state": ["Vermont"], "category": ["Furnishings"]},
-                                              "2015-01", "2020-12")
+    extract = _extract(spark, folder, "order_date", "profit", "state", "category")
+    return dashboard.gap_filled_profit_series(
+        spark, extract, {"state": ["Vermont"], "category": ["Furnishings"]}, "2015-01", "2020-12")
 
 
 def yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly sales, profit, orders, customers and margin of the Consumer segment."""
-    return dashboard.yearly_trend(_extract(spark, folder), {"segment": ["Consumer"]})
+    extract = _extract(spark, folder, "order_date", "order_id", "customer_id", "sales_amount", "profit", "segment")
+    return dashboard.yearly_trend(extract, {"segment": ["Consumer"]})
 
 
 def category_breakdown_filtered(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and profit by category and subcategory, East and South, 2019."""
-    return dashboard.category_breakdown(_extract(spark, folder), {"region": ["East", "South"]},
-                                        "2019-01-01", "2019-12-31")
+    extract = _extract(spark, folder, "order_date", "region", "category", "subcategory", "sales_amount", "profit")
+    return dashboard.category_breakdown(extract, {"region": ["East", "South"]}, "2019-01-01", "2019-12-31")
 
 
 def filtered_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Headline totals for Central, Standard or Priority, Corporate, mid-2018 to mid-2019."""
+    extract = _extract(spark, folder, "order_date", "order_id", "customer_id", "sales_amount", "profit",
+                       "quantity", "discount_percent", "region", "ship_mode", "segment")
     return dashboard.filtered_scorecard(
-        _extract(spark, folder), "2018-07-01", "2019-06-30",
+        extract, "2018-07-01", "2019-06-30",
         {"region": ["Central"], "ship_mode": ["Standard", "Priority"], "segment": ["Corporate"]})
 
 
 def highlight_range_series(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly profit beside a copy kept only for January to June 2019."""
-    return dashboard.highlight_range_series(_extract(spark, folder), "2019-01", "2019-06")
+    return dashboard.highlight_range_series(_extract(spark, folder, "year_month", "profit"), "2019-01", "2019-06")
 
 
 def metric_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Profit and sales per state in long form."""
-    return dashboard.metric_by_state(_extract(spark, folder))
+    return dashboard.metric_by_state(_extract(spark, folder, "state", "sales_amount", "profit"))
 
 
 def date_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and profit at day, month, quarter and year grain."""
-    return dashboard.date_drilldown(_extract(spark, folder))
+    return dashboard.date_drilldown(_extract(spark, folder, "order_date", "sales_amount", "profit"))
 
 
 def top_bottom_products(spark: SparkSession, folder: str) -> DataFrame:
     """Best and worst five product names by 2020 profit."""
-    return dashboard.top_bottom(_extract(spark, folder), "product_name", 2020, 5)
+    extract = _extract(spark, folder, "order_date", "product_name", "profit")
+    return dashboard.top_bottom(extract, "product_name", 2020, 5)
 
 
 def period_over_period(spark: SparkSession, folder: str) -> DataFrame:
     """March-May 2020 against March-May 2019 with change and direction per metric."""
-    return dashboard.period_over_period(_extract(spark, folder), ("2020-03-01", "2020-05-31"),
-                                        ("2019-03-01", "2019-05-31"))
+    extract = _extract(spark, folder, "order_date", "order_id", "customer_id", "sales_amount", "profit")
+    return dashboard.period_over_period(extract, ("2020-03-01", "2020-05-31"), ("2019-03-01", "2019-05-31"))
 
 
 def monthly_kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Every headline metric per month against the same month a year earlier, long form."""
-    return dashboard.monthly_kpi_scorecard(_current(spark, folder))
+    lines = _current(spark, folder, "order_date", "order_id", "customer_id", "sales", "profit", "discount")
+    return dashboard.monthly_kpi_scorecard(lines)
 
 
 def state_month_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, profit and lines per state and month."""
-    return dashboard.state_month_profit(_current(spark, folder))
+    return dashboard.state_month_profit(_current(spark, folder, "order_date", "state", "sales", "profit"))
 
 
 # --- CSV delivery ----------------------------------------------------------
 
 def csv_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the CSV delivery into typed rows (written with its quarantine as a new run)."""
-    return ingest_delivery(spark, read_input(spark, folder, "landing_csv"), work_dir(spark, "delivery")).valid
+    return ingest_delivery(spark, read_input(spark, folder, "landing_csv"), job_root(spark, "delivery")).valid
 
 
 def delivery_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Current lines with the CSV delivery merged in by row_id (written as a new run)."""
     parsed = parse_delivery(read_input(spark, folder, "landing_csv"))
-    return merge_and_write(spark, _current(spark, folder), parsed, work_dir(spark, "merged_staging"))
+    return merge_and_write(spark, _current(spark, folder), parsed, job_root(spark, "merged_staging"))
 
 
 # --- further analyses --------------------------------------------------------
 
 def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Share of lines and sales lost to returns per category and year."""
-    return insights.return_rate_by_category(_current(spark, folder), read_input(spark, folder, "returned_orders"))
+    lines = _current(spark, folder, "order_id", "order_date", "category", "sales")
+    return insights.return_rate_by_category(lines, read_input(spark, folder, "returned_orders"))
 
 
 def shipping_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Days from order to shipment per ship mode, early shipments included."""
-    return insights.shipping_delay_by_mode(_current(spark, folder))
+    return insights.shipping_delay_by_mode(_current(spark, folder, "ship_mode", "order_date", "ship_date"))
 
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
     """First and last order, orders, lines, sales and profit per customer."""
-    return insights.customer_lifetime_summary(_current(spark, folder))
+    lines = _current(spark, folder, "customer_id", "order_date", "order_id", "sales", "profit")
+    return insights.customer_lifetime_summary(lines)
 
 
 def discount_band_profitability(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, sales, profit and margin per discount level."""
-    return insights.discount_band_profitability(_current(spark, folder))
+    return insights.discount_band_profitability(_current(spark, folder, "discount", "sales", "profit"))
 
 
 def regional_manager_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per manager: regions, lines, orders, sales, profit, returned sales and margin."""
-    return insights.regional_manager_scorecard(_current(spark, folder), read_input(spark, folder, "region_managers"),
-                                               read_input(spark, folder, "returned_orders"))
+    lines = _current(spark, folder, "region", "order_id", "sales", "profit")
+    return insights.regional_manager_scorecard(
+        lines, read_input(spark, folder, "region_managers"), read_input(spark, folder, "returned_orders"))
 
 
 # --- approximate aggregates ------------------------------------------------
 
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per month (HyperLogLog++, 1% standard error)."""
-    return approx.approx_distinct_customers_monthly(_current(spark, folder))
+    return approx.approx_distinct_customers_monthly(_current(spark, folder, "order_date", "customer_id"))
 
 
 def approx_orders_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct orders per state and year (HyperLogLog++)."""
-    return approx.approx_orders_by_state_year(_current(spark, folder))
+    return approx.approx_orders_by_state_year(_current(spark, folder, "order_date", "state", "order_id"))
 
 
 def approx_profit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 10th, 50th and 90th profit percentiles per category."""
-    return approx.approx_profit_quantiles(_current(spark, folder))
+    return approx.approx_profit_quantiles(_current(spark, folder, "category", "profit"))
 
 
 # --- streaming -------------------------------------------------------------
+# A stream keeps its output and checkpoint under ``root``: called again with the same one, it resumes and reads
+# only files it has not seen.  Without a root it starts anew.
 
-def streaming_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_delivery_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the CSV delivery into typed staging, exactly once across restarts."""
-    paths = DeliveryStreamPaths.under(work_dir(spark, "delivery_stream"))
+    paths = DeliveryStreamPaths.under(root or work_dir(spark, "delivery_stream"))
     ingest_delivery_stream(stream_table(spark, folder, "landing_csv"), paths)
     schema = parse_delivery(read_input(spark, folder, "landing_csv")).valid.schema
     return delivery_staging(spark, paths, schema)
 
 
-def streaming_monthly_profit(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_monthly_profit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream line versions into monthly totals that follow corrections."""
-    root = work_dir(spark, "monthly_profit_stream")
+    root = root or work_dir(spark, "monthly_profit_stream")
     run_monthly_profit(stream_table(spark, folder, "order_lines"), f"{root}/log", f"{root}/_checkpoint")
     return monthly_profit_view(spark, f"{root}/log")
 
 
-def streaming_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_load_monitor(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream arrivals per UTC load day: rows, late rows, undated rows."""
-    root = work_dir(spark, "load_monitor_stream")
+    root = root or work_dir(spark, "load_monitor_stream")
     run_totals(load_monitor_totals(stream_table(spark, folder, "order_lines")), f"{root}/log", f"{root}/_checkpoint")
     return load_monitor_view(spark, f"{root}/log")
 
 
-def streaming_return_status(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_return_status(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream return notices into each order's returned flag."""
-    root = work_dir(spark, "return_status_stream")
+    root = root or work_dir(spark, "return_status_stream")
     run_totals(return_status_totals(stream_table(spark, folder, "returned_orders")), f"{root}/log",
                f"{root}/_checkpoint")
     return return_status_view(spark, f"{root}/log")
@@ -472,12 +510,12 @@ def delivery_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Customer segments from k-means on recency, frequency and spend."""
-    return models.customer_kmeans_segments(_current(spark, folder))
+    return models.customer_kmeans_segments(_current(spark, folder, "customer_id", "order_date", "order_id", "sales"))
 
 
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve-month sales forecast per category (trend plus month-of-year)."""
-    return models.monthly_sales_forecast(_current(spark, folder))
+    return models.monthly_sales_forecast(_current(spark, folder, "order_date", "category", "sales"))
 
 
 def return_risk_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,54 +1,22 @@
-"""Join helpers with explicit, checked broadcast decisions.
+"""Lookup joins.
 
-A side is broadcast only when its size is proven small at run time; other
-joins are left to the planner, where AQE can still switch a sort-merge join
-to a broadcast once it sees the real shuffle sizes.
+Whether a side is broadcast is left to Spark: small tables are read from
+Parquet, so the planner knows their size, and adaptive execution can still
+switch a join once it sees the real shuffle sizes.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a lookup table is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out large; a large table is joined by shuffle instead.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
-def broadcast_small_tables(tables: dict[str, DataFrame],
-                           max_rows: int = BROADCAST_ROW_LIMIT) -> dict[str, DataFrame]:
-    """Size-check several join sides in one job; mark each small one for broadcast.
-
-    Each table contributes at most ``max_rows + 1`` rows to the check, so it
-    stays cheap even for a large side, which is then joined by shuffle.
-    """
-    names = list(tables)
-    checks = [tables[n].limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(i).alias("i"), "rows") for i, n in enumerate(names)]
-    sizes = {names[r["i"]]: r["rows"] for r in reduce(DataFrame.unionByName, checks).collect()}
-    return {n: F.broadcast(df) if sizes[n] <= max_rows else df for n, df in tables.items()}
-
 
-def lookup_first(left: DataFrame, table: DataFrame, key: str, value: str, alias: str,
-                 broadcast: bool = True) -> DataFrame:
+def lookup_first(left: DataFrame, table: DataFrame, key: str, value: str, alias: str, how: str = "left") -> DataFrame:
     """Spreadsheet-style lookup: add ``alias`` = least ``value`` per ``key``.
 
-    The table is first reduced to one row per key, so the join never adds or
-    loses rows of ``left``; keys without a match (or NULL keys) get NULL.
+    The table is first reduced to one row per key, so the join never adds
+    rows to ``left``; keys without a match (or NULL keys) get NULL, or are
+    dropped with ``how="inner"``.
     """
-    one_per_key = (table.where(F.col(key).isNotNull())
-                   .groupBy(key).agg(F.min(value).alias(alias)))
-    if broadcast:
-        one_per_key = broadcast_if_small(one_per_key)
-    return left.join(one_per_key, key, "left")
+    one_per_key = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(alias))
+    return left.join(one_per_key, key, how)

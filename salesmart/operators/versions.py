@@ -5,26 +5,26 @@ time, and occasionally two different rows with the same load time.  The
 current version is the row with the greatest load time; when two *different*
 rows share it, the key is quarantined instead of guessing.
 
-Plan: a single aggregation keyed by the row key.  For each key it keeps the
-greatest ``(load time, row)`` and the least ``(-load time, row)``; both pick
-from the rows at the latest load time, and they agree exactly when all those
-rows are identical.  Partial aggregation folds every key to one row per map
-task before the shuffle, so a key delivered millions of times (or a large
-group of exact copies) never lands whole in one task; the plan has one
-exchange on the key and never collects a group.
+Plan: a single aggregation keyed by the row key.  A digest stands for the
+whole row, so only the columns a caller needs cross the shuffle.  For each key
+the greatest ``(load time, digest)`` and the least ``(-load time, digest)`` both
+come from the rows at the latest load time, and their digests agree exactly
+when all those rows are identical.  Partial aggregation folds every key to one
+row per map task before the shuffle, so a key delivered millions of times (or
+a large group of exact copies) never lands whole in one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.materialise import materialise
 
-_T = "__t"
+# Load times are compared in microseconds; a missing one is older than any other.
+_OLDEST = -(2 ** 62)
 
 
 @dataclass(frozen=True)
@@ -35,36 +35,48 @@ class Versions:
     quarantine: DataFrame
 
 
-def _all_equal(a: Column, b: Column, fields: list[str]) -> Column:
-    return reduce(lambda x, y: x & y, [a[f].eqNullSafe(b[f]) for f in fields])
+def row_digest(columns: list[str]) -> Column:
+    """64-bit digest of a row; the NULL flags tell which column lacks a value, which the hash alone skips."""
+    return F.xxhash64(*columns, *[F.isnull(c) for c in columns])
+
+
+def decide_versions(rows: DataFrame, key: str = "row_id", order_col: str = "loaded_at",
+                    columns: list[str] | None = None) -> DataFrame:
+    """One row per ``key``: its latest version and ``is_current``, false where the latest versions differ.
+
+    ``columns`` are the ones to keep beside the key, by default all; whole
+    rows are compared in any case.
+    """
+    payload = [c for c in rows.columns if c != key]
+    kept = [c for c in payload if columns is None or c in columns]
+    loaded = F.coalesce(F.unix_micros(F.col(order_col)), F.lit(_OLDEST))
+    digest = row_digest(payload).alias("digest")
+    newest = F.max(F.struct(loaded.alias("loaded"), digest, *[F.col(c).alias(f"v_{c}") for c in kept]))
+    other = F.min(F.struct((-loaded).alias("loaded"), digest))
+    folded = rows.groupBy(key).agg(newest.alias("newest"), other.alias("other"))
+    return folded.select(key, *[F.col("newest")[f"v_{c}"].alias(c) for c in kept],
+                         (F.col("newest")["digest"] == F.col("other")["digest"]).alias("is_current"))
+
+
+def split_versions(rows: DataFrame, decided: DataFrame, key: str = "row_id") -> Versions:
+    """The current rows among ``decided``, and every row of ``rows`` whose key has conflicting latest versions."""
+    kept = [c for c in rows.columns if c in decided.columns]
+    conflicted = decided.where(~F.col("is_current")).select(F.col(key).alias("conflicting"))
+    return Versions(decided.where("is_current").select(*kept),
+                    rows.join(conflicted, rows[key].eqNullSafe(F.col("conflicting")), "left_semi"))
 
 
 def latest_versions(rows: DataFrame, key: str = "row_id", order_col: str = "loaded_at",
-                    materialise_as: str | None = None) -> Versions:
+                    columns: list[str] | None = None, materialise_as: str | None = None) -> Versions:
     """Per ``key``, the row with the greatest ``order_col``; conflicting keys quarantined.
 
-    Exact repeats count once.  ``current`` keeps all input columns unchanged
-    (NULLs included); ``quarantine`` holds every input row of a key whose
-    latest rows differ.  With ``materialise_as`` the decided rows (current
-    rows and conflicting keys, tagged) are written once to the shared work
-    folder, so the current lines, the quarantine and any audit read them
-    instead of repeating the aggregation.
+    Exact repeats count once.  ``current`` keeps the key and ``columns`` (by
+    default all) unchanged, NULLs included; ``quarantine`` holds every input
+    row of a key whose latest rows differ.  With ``materialise_as`` the
+    decision is written once to the shared work folder, so the current lines,
+    the quarantine and any audit read it instead of repeating the aggregation.
     """
-    payload = [c for c in rows.columns if c != key]
-    ts = F.unix_micros(F.col(order_col))
-    hi = F.max(F.struct(ts.alias(_T), *[F.col(c) for c in payload])).alias("hi")
-    lo = F.min(F.struct((-ts).alias(_T), *[F.col(c) for c in payload])).alias("lo")
-    folded = rows.groupBy(key).agg(hi, lo)
-    agree = _all_equal(F.col("hi"), F.col("lo"), payload)
-    decided = folded.select(key, agree.alias("__current"), *[F.col("hi")[c].alias(c) for c in payload])
+    decided = decide_versions(rows, key, order_col, columns)
     if materialise_as:
         decided = materialise(decided, materialise_as)
-    current = decided.where(F.col("__current")).select(*rows.columns)
-    conflicted = decided.where(~F.col("__current")).select(key)
-    quarantine = rows.join(conflicted, key, "left_semi")
-    return Versions(current, quarantine)
-
-
-def current_lines(order_lines: DataFrame) -> DataFrame:
-    """The current version of every order line (see :func:`latest_versions`)."""
-    return latest_versions(order_lines).current
+    return split_versions(rows, decided, key)

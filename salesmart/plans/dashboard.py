@@ -3,8 +3,8 @@
 Each function takes the extract (or the current lines, where noted) and
 returns a small result table; every filter is an exact text or date-range
 predicate, so Catalyst can push it as far down as the plan allows.
-Calendar-aligned comparisons ("same month a year earlier") join periods by
-date arithmetic, never by row offsets, so a missing month cannot shift them.
+Calendar-aligned comparisons ("same month a year earlier") go by month
+numbers, never by row offsets, so a missing month cannot shift them.
 """
 
 from __future__ import annotations
@@ -59,13 +59,16 @@ def _monthly_profit(extract: DataFrame) -> DataFrame:
         F.sum("profit").alias("profit"))
 
 
+def year_earlier(value: str) -> Column:
+    """``value`` of the same month a year earlier, NULL without that month; for results of one row per month."""
+    month_number = F.year("order_month") * 12 + F.month("order_month")
+    return F.max(value).over(Window.orderBy(month_number).rangeBetween(-12, -12))
+
+
 def change_abs_base(extract: DataFrame) -> DataFrame:
     """Monthly profit against the same calendar month a year earlier, over the absolute base."""
-    m = _monthly_profit(extract)
-    prev = m.select(F.add_months("order_month", 12).alias("order_month"), F.col("profit").alias("prev"))
-    # One row per month: bounded by the calendar span, not by the data volume.
-    joined = m.join(F.broadcast(prev), "order_month", "left")
-    return joined.select(
+    monthly = _monthly_profit(extract)
+    return monthly.withColumn("prev", year_earlier("profit")).select(
         "order_month",
         to_dec(F.col("profit"), 4).alias("current_value"),
         to_dec(F.col("prev"), 4).alias("previous_value"),
@@ -147,14 +150,12 @@ DRILL_GRAINS = ("day", "month", "quarter", "year")
 
 
 def date_drilldown(extract: DataFrame, grains=DRILL_GRAINS) -> DataFrame:
-    """Sales and profit per period at several grains in one pass over the extract.
-
-    Each row is tagged with its period at every grain and aggregated once;
-    partial aggregation keeps the shuffle at one row per period and partition.
-    """
+    """Sales and profit per period at several grains: lines are summed per day, then days per period."""
+    daily = extract.groupBy("order_date").agg(
+        F.sum("sales_amount").alias("sales_amount"), F.sum("profit").alias("profit"))
     tags = F.array(*[F.struct(F.lit(g).alias("grain"), period_start(F.col("order_date"), g).alias("period"))
                      for g in grains])
-    tagged = extract.select(F.explode(tags).alias("t"), "sales_amount", "profit")
+    tagged = daily.select(F.explode(tags).alias("t"), "sales_amount", "profit")
     return (tagged.groupBy(F.col("t.grain").alias("grain"), F.col("t.period").alias("period"))
             .agg(to_dec(F.sum("sales_amount"), 4).alias("sales"), to_dec(F.sum("profit"), 4).alias("profit")))
 
@@ -211,10 +212,7 @@ def monthly_kpi_scorecard(current: DataFrame, metrics=KPI_SCORECARD_METRICS) ->
     monthly = (current.where(F.col("order_date").isNotNull())
                .groupBy(month_start(F.col("order_date")).alias("order_month"))
                .agg(*select_metrics(metrics, STAGING)))
-    prev = monthly.select(F.add_months("order_month", 12).alias("order_month"),
-                          *[F.col(m).alias(f"p_{m}") for m in metrics])
-    # One row per month: bounded by the calendar span, not by the data volume.
-    joined = monthly.join(F.broadcast(prev), "order_month", "left")
+    joined = monthly.select("*", *[year_earlier(m).alias(f"p_{m}") for m in metrics])
     rows = [F.struct(F.lit(m).alias("metric"),
                      round_dec(F.col(m), 4).alias("value"),
                      round_dec(F.col(f"p_{m}"), 4).alias("prev_year_value"),

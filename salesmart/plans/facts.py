@@ -3,9 +3,11 @@
 The fact replaces each loadable current line's descriptive columns with the
 keys of the dimension rows it matches on *all* their natural columns.  Lines
 with a missing measure, date or natural column find no match and are left
-out; the row reconciliation reports how many.  Dimensions are broadcast only
-after a row-count check; a dimension that outgrows the bound is joined by
-shuffle (and AQE may still pick a broadcast from runtime sizes).
+out; the row reconciliation reports how many.  Dimensions are read from
+Parquet, so Spark broadcasts the small ones and shuffles for the others.
+
+Dashboards need the extract's rows but none of the surrogate keys;
+:func:`extract_rows` gives them straight from the delivered lines.
 """
 
 from __future__ import annotations
@@ -15,11 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import date_key, key_to_date
-from salesmart.operators.joins import broadcast_small_tables
-from salesmart.plans.dimensions import CUSTOMER_COLUMNS, GEOGRAPHY_COLUMNS, PRODUCT_COLUMNS
-from salesmart.plans.staging import CURRENT_LINES_CTE, returned_order_ids
-from salesmart.schemas import WIDE_EXTRACT_COLUMNS
+from salesmart.functions.dates import date_key, date_range_filter, key_to_date, year_month
+from salesmart.operators.joins import lookup_first
+from salesmart.operators.versions import latest_versions
+from salesmart.plans.dimensions import (CALENDAR_END, CALENDAR_START, CUSTOMER_COLUMNS, GEOGRAPHY_COLUMNS,
+                                        PRODUCT_COLUMNS)
+from salesmart.plans.staging import CURRENT_LINES_CTE, repair_postal_codes, returned_order_ids
+from salesmart.schemas import ORDER_LINE_COLUMNS, WIDE_EXTRACT_COLUMNS
+from salesmart.sources.tables import InputTables
 
 REQUIRED_FACT_COLUMNS = ["order_id", "order_date", "ship_date", "sales", "quantity", "profit"]
 
@@ -59,19 +64,12 @@ def sales_fact(repaired: DataFrame, returned_orders: DataFrame, geography: DataF
         cond = cond & F.col(c).isNotNull()
     lines = repaired.where(cond)
     returned = returned_order_ids(returned_orders).withColumn("__returned", F.lit(True))
-    d = broadcast_small_tables({
-        "ship": shipping,
-        "discount": discounts.select("discount_id", F.col("discount_percent").alias("discount")),
-        "place": place_keys(geography),
-        "customer": customers,
-        "product": products,
-    })
     joined = (lines
-              .join(d["ship"], "ship_mode")
-              .join(d["discount"], "discount")
-              .join(d["place"], GEOGRAPHY_COLUMNS)
-              .join(d["customer"], CUSTOMER_COLUMNS)
-              .join(d["product"], PRODUCT_COLUMNS)
+              .join(shipping, "ship_mode")
+              .join(discounts.select("discount_id", F.col("discount_percent").alias("discount")), "discount")
+              .join(place_keys(geography), GEOGRAPHY_COLUMNS)
+              .join(customers, CUSTOMER_COLUMNS)
+              .join(products, PRODUCT_COLUMNS)
               .join(returned, "order_id", "left"))
     return joined.select(
         "row_id", "order_id",
@@ -90,23 +88,15 @@ def wide_extract(star: Star) -> DataFrame:
     Only orders whose date is in the calendar are kept (inner join on the
     order date key); both date keys are decoded arithmetically.
     """
-    f = star.sales_fact
-    status = F.broadcast(star.order_status_dim)
-    d = broadcast_small_tables({
-        "calendar": star.calendar_dim.select(F.col("date_id").alias("order_date_id"), "year_month"),
-        "ship": star.shipping_dim,
-        "geo": star.geography_dim,
-        "product": star.product_dim,
-        "customer": star.customer_dim,
-        "discount": star.discount_dim.select("discount_id", "discount_percent"),
-    })
-    joined = (f.join(d["calendar"], "order_date_id")
-              .join(status, "status_id")
-              .join(d["ship"], "ship_id")
-              .join(d["geo"], "geo_id")
-              .join(d["product"], "prod_id")
-              .join(d["customer"], "cust_id")
-              .join(d["discount"], "discount_id"))
+    # Calendar and status have a fixed number of rows, whatever the data.
+    calendar = F.broadcast(star.calendar_dim.select(F.col("date_id").alias("order_date_id"), "year_month"))
+    joined = (star.sales_fact.join(calendar, "order_date_id")
+              .join(F.broadcast(star.order_status_dim), "status_id")
+              .join(star.shipping_dim, "ship_id")
+              .join(star.geography_dim, "geo_id")
+              .join(star.product_dim, "prod_id")
+              .join(star.customer_dim, "cust_id")
+              .join(star.discount_dim.select("discount_id", "discount_percent"), "discount_id"))
     return joined.select(
         "row_id", "order_id",
         key_to_date(F.col("order_date_id")).alias("order_date"),
@@ -116,6 +106,40 @@ def wide_extract(star: Star) -> DataFrame:
     )
 
 
+# Where the extract's columns come from in the order lines, if named differently there.
+EXTRACT_SOURCES = {"shipping_date": "ship_date", "sales_amount": "sales", "discount_percent": "discount"}
+
+
+def extract_rows(inputs: InputTables, columns: list[str] | None = None) -> DataFrame:
+    """The rows of :func:`wide_extract` with the chosen ``columns``, without building the warehouse.
+
+    A line is in the extract when all its columns are filled (the postal code
+    after repair), its region has a manager and its order date is in the
+    calendar.  Whether the other columns are filled is settled per delivered
+    line, so only the chosen columns and those of the place are shuffled.
+    """
+    columns = columns or WIDE_EXTRACT_COLUMNS
+    filled = F.lit(True)
+    for c in [*REQUIRED_FACT_COLUMNS, "ship_mode", "discount", *GEOGRAPHY_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS]:
+        if c != "postal_code":
+            filled = filled & F.col(c).isNotNull()
+    needed = {EXTRACT_SOURCES.get(c, c) for c in columns}
+    needed |= {"order_date", "city", "state", "postal_code", "region", "filled"}
+    if "returned" in columns:
+        needed.add("order_id")
+    lines = inputs.order_lines.select(*ORDER_LINE_COLUMNS, filled.alias("filled"))
+    current = latest_versions(lines, columns=sorted(needed)).current
+    in_calendar = date_range_filter(F.col("order_date"), CALENDAR_START, CALENDAR_END)
+    rows = repair_postal_codes(current.where(F.col("filled") & in_calendar), inputs.postal_fixes)
+    rows = lookup_first(rows.where(F.col("postal_code").isNotNull()), inputs.region_managers,
+                        "region", "person", "manager_name", how="inner")
+    if "returned" in columns:
+        returned = returned_order_ids(inputs.returned_orders).withColumn("is_returned", F.lit(True))
+        rows = rows.join(returned, "order_id", "left").withColumn("returned", F.coalesce("is_returned", F.lit(False)))
+    rows = rows.withColumn("year_month", year_month(F.col("order_date")))
+    return rows.select(*[F.col(EXTRACT_SOURCES.get(c, c)).alias(c) for c in columns])
+
+
 # DuckDB statements.  LOADABLE_LINES_CTE gives the repaired current lines that
 # match every dimension, with return status and first manager: the fact's
 # content without its surrogate keys.

@@ -68,23 +68,24 @@ def regional_manager_scorecard(current: DataFrame, region_managers: DataFrame,
                                returned_orders: DataFrame) -> DataFrame:
     """Per manager, over the regions they manage: sales, profit, margin, orders, returned sales.
 
-    Lines are first folded per (region, order) - partial aggregation keeps
-    that small - and only then paired with managers, so a region with many
-    lines is never multiplied by its managers row by row.
+    Lines are folded per (region, order) before anything is joined, so lines
+    without an order id become one row per region.  There are few regions, so
+    orders must not be shuffled on them: the assignments, a handful of rows by
+    their nature, go to the orders instead.  Managers without lines are added
+    at the end.
     """
     managers = distinct_managers(region_managers)
-    lines = _with_returned(current.where(F.col("region").isNotNull()), returned_orders)
-    per_order = lines.groupBy("region", "order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit"),
+    per_order = current.where(F.col("region").isNotNull()).groupBy("region", "order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
+    per_order = _with_returned(per_order, returned_orders)
+    measured = per_order.join(F.broadcast(managers), "region").groupBy("person").agg(
+        F.sum("lines").alias("lines"), F.count_distinct("order_id").alias("orders"),
+        F.sum("sales").alias("sales"), F.sum("profit").alias("profit"),
         F.sum(F.when(F.col("is_returned"), F.col("sales"))).alias("returned_sales"))
-    paired = managers.join(per_order, "region", "left")
-    g = paired.groupBy("person").agg(
-        F.count_distinct("region").alias("regions"),
-        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
-        F.count_distinct("order_id").alias("orders"),
-        F.coalesce(F.sum("sales"), F.lit(0)).alias("sales"),
-        F.coalesce(F.sum("profit"), F.lit(0)).alias("profit"),
-        F.coalesce(F.sum("returned_sales"), F.lit(0)).alias("returned_sales"))
+    measures = ["lines", "orders", "sales", "profit", "returned_sales"]
+    everyone = managers.groupBy("person").agg(F.count("region").alias("regions")).withColumnRenamed("person", "manager")
+    g = everyone.join(measured, F.col("manager").eqNullSafe(F.col("person")), "left").select(
+        F.col("manager").alias("person"), "regions", *[F.coalesce(c, F.lit(0)).alias(c) for c in measures])
     return g.select("person", F.col("regions").cast("bigint"), F.col("lines").cast("bigint"),
                     F.col("orders").cast("bigint"), to_dec(F.col("sales"), 4).alias("sales"),
                     to_dec(F.col("profit"), 4).alias("profit"),

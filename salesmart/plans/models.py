@@ -16,13 +16,14 @@ from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.dates import month_start
+from salesmart.operators.materialise import materialise
 from salesmart.plans.staging import order_return_status
 
 # The forecast fit runs on Python workers; ship this module by value.
@@ -53,12 +54,16 @@ def customer_kmeans_segments(current: DataFrame, k: int = 4, seed: int = 7) -> D
     """Cluster customers on scaled recency, order frequency and spend.
 
     Segment 0 is the cluster with the highest mean spend, then descending,
-    so segment numbers keep their meaning between runs.
+    so segment numbers keep their meaning between runs.  Without customers the
+    result is empty.
     """
-    feats = customer_features(current).select(
+    feats = materialise(customer_features(current).select(
         "customer_id", "recency_days", "orders", "sales",
         F.log1p("recency_days").alias("f_recency"), F.log1p("orders").alias("f_orders"),
-        _signed_log(F.col("sales")).alias("f_sales"))
+        _signed_log(F.col("sales")).alias("f_sales")), "customer-features")
+    if feats.isEmpty():
+        return feats.select("customer_id", F.lit(0).alias("segment"), F.col("recency_days").cast("int"), "orders",
+                            F.col("sales").cast("decimal(38,4)"), F.array("f_sales").alias("scaled_features"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["f_recency", "f_orders", "f_sales"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -152,14 +157,12 @@ def monthly_sales_forecast(current: DataFrame, horizon: int = 12,
 # --- return risk -----------------------------------------------------------------
 
 ORDER_CATEGORICAL = ["ship_mode", "segment", "region"]
-ORDER_NUMERIC = ["lines", "log_sales", "quantity", "mean_discount", "margin", "ship_days",
-                 "share_furnishings", "share_supplies", "share_devices"]
+ORDER_NUMERIC = ["lines", "log_sales", "quantity", "mean_discount", "margin", "ship_days"]
 
 
 def order_features(current: DataFrame, returned_orders: DataFrame) -> DataFrame:
     """One row per order: size, value, discount, margin, shipping and category mix, plus the label."""
     lines = current.where(F.col("order_id").isNotNull())
-    cat = F.col("category")
     g = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).cast("double").alias("lines"),
         F.coalesce(F.sum("sales"), F.lit(0)).cast("double").alias("sales"),
@@ -167,9 +170,7 @@ def order_features(current: DataFrame, returned_orders: DataFrame) -> DataFrame:
         F.coalesce(F.avg("discount"), F.lit(0)).cast("double").alias("mean_discount"),
         F.coalesce(F.sum("profit"), F.lit(0)).cast("double").alias("profit"),
         F.coalesce(F.avg(F.datediff("ship_date", "order_date")), F.lit(0)).cast("double").alias("ship_days"),
-        F.avg(F.when(cat == "Furnishings", 1.0).otherwise(0.0)).alias("share_furnishings"),
-        F.avg(F.when(cat == "Supplies", 1.0).otherwise(0.0)).alias("share_supplies"),
-        F.avg(F.when(cat == "Devices", 1.0).otherwise(0.0)).alias("share_devices"),
+        F.collect_set(F.coalesce("category", F.lit("unknown"))).alias("categories"),
         *[F.coalesce(F.min(c), F.lit("unknown")).alias(c) for c in ORDER_CATEGORICAL])
     g = g.select("*", _signed_log(F.col("sales")).alias("log_sales"),
                  F.when(F.col("sales") != 0, F.col("profit") / F.abs(F.col("sales"))).otherwise(0.0).alias("margin"))
@@ -186,19 +187,26 @@ def return_risk_model(current: DataFrame, returned_orders: DataFrame, reg: float
     """Fit a logistic regression on the training orders and score every order.
 
     Output: one row per order with its return probability, its actual
-    returned flag and whether it was held out of training.
+    returned flag and whether it was held out of training.  Without orders to
+    train on the probability is NULL.
     """
-    feats = order_features(current, returned_orders).withColumn("held_out", _is_test(F.col("order_id")))
+    feats = materialise(order_features(current, returned_orders).withColumn("held_out", _is_test(F.col("order_id"))),
+                        "order-features")
+    training = feats.where(~F.col("held_out"))
+    if training.isEmpty():
+        return feats.select("order_id", F.lit(None).cast("double").alias("return_probability"), "returned", "held_out")
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ORDER_CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in ORDER_CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in ORDER_CATEGORICAL], handleInvalid="keep")
     pipeline = Pipeline(stages=[
         *indexers, encoder,
-        VectorAssembler(inputCols=ORDER_NUMERIC + [f"{c}_oh" for c in ORDER_CATEGORICAL], outputCol="raw"),
+        CountVectorizer(inputCol="categories", outputCol="category_flags", binary=True),
+        VectorAssembler(inputCols=[*ORDER_NUMERIC, "category_flags", *[f"{c}_oh" for c in ORDER_CATEGORICAL]],
+                        outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
     ])
-    model = pipeline.fit(feats.where(~F.col("held_out")))
+    model = pipeline.fit(training)
     scored = model.transform(feats)
     return scored.select("order_id", vector_to_array("probability")[1].alias("return_probability"),
                          "returned", "held_out")

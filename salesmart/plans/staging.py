@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import broadcast_if_small, lookup_first
+from salesmart.operators.joins import lookup_first
 from salesmart.operators.versions import Versions, latest_versions
 from salesmart.schemas import ORDER_LINE_COLUMNS
 
@@ -29,13 +29,14 @@ current_lines AS (
 STAGING_LATEST_VERSIONS_SQL = "WITH " + CURRENT_LINES_CTE + "\nSELECT * FROM current_lines"
 
 
-def staging_versions(order_lines: DataFrame, materialise: bool = False) -> Versions:
+def staging_versions(order_lines: DataFrame, materialise: bool = False, columns: list[str] | None = None) -> Versions:
     """Current lines plus the quarantine of conflicting row ids.
 
-    ``materialise`` writes the decision once to the shared work folder, for
-    jobs that read the current lines several times.
+    ``columns`` names those that the caller needs beside ``row_id``; only they
+    are shuffled.  ``materialise`` writes the decision once to the shared work
+    folder, for jobs that read the current lines several times.
     """
-    return latest_versions(order_lines.select(*ORDER_LINE_COLUMNS), key="row_id", order_col="loaded_at",
+    return latest_versions(order_lines.select(*ORDER_LINE_COLUMNS), columns=columns,
                            materialise_as="current-lines" if materialise else None)
 
 
@@ -70,13 +71,11 @@ FROM (SELECT DISTINCT order_id FROM current_lines WHERE order_id IS NOT NULL) o
 def repair_postal_codes(lines: DataFrame, postal_fixes: DataFrame) -> DataFrame:
     """Fill NULL postal codes from (city, state) rules; other codes are kept.
 
-    Rules are one per (city, state); they are few and fixed, so they are
-    broadcast after a size check.  Matching is exact text, case and spaces
+    Rules are one per (city, state).  Matching is exact text, case and spaces
     included.  The repair is idempotent.
     """
     rules = (postal_fixes.where(F.col("city").isNotNull() & F.col("state").isNotNull())
              .groupBy("city", "state").agg(F.min("postal_code").alias("__fix")))
-    rules = broadcast_if_small(rules)
     cols = [F.coalesce(F.col("postal_code"), F.col("__fix")).alias("postal_code") if c == "postal_code"
             else F.col(c) for c in lines.columns]
     return lines.join(rules, ["city", "state"], "left").select(*cols)

@@ -9,6 +9,7 @@ tables -> published only when the blocking checks pass.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,12 +26,10 @@ from salesmart.schemas import WIDE_EXTRACT_COLUMNS
 from salesmart.sinks.snapshots import new_run_id, publish, run_path, write_new
 from salesmart.sources.tables import InputTables
 
-# Checks that stop publication by default.  Text-length and narrow-range
-# findings describe the declared warehouse types (varchar lengths, numeric(9,4));
-# the stored types are wider
-# (unbounded text, decimal(18,4)), so they are reported, not blocking.
-# Pass ``blocking=GATE_CHECKS`` to make every check blocking.
-DEFAULT_BLOCKING = ("primary_key",)
+# Every failed check stops publication unless the caller names fewer.  Text-length
+# and range findings are about declared types narrower than the stored ones, so a
+# caller may choose to let only broken keys stop it.
+KEY_CHECKS = ("primary_key",)
 
 
 class PublishRefused(RuntimeError):
@@ -48,10 +47,16 @@ class StarBuild:
 
 def build_star(spark: SparkSession, inputs: InputTables, calendar_start: str = dims.CALENDAR_START,
                calendar_end: str = dims.CALENDAR_END, postal_fixes: DataFrame | None = None,
-               materialise: bool = True) -> StarBuild:
-    """Build (lazily, apart from checkpoints) all eight warehouse tables."""
+               materialise: bool = True, audited: Callable[[DataFrame], object] | None = None) -> StarBuild:
+    """Build (lazily, apart from checkpoints) all eight warehouse tables.
+
+    ``audited`` receives the audit of incomplete places before any dimension is built.
+    """
     versions = staging_versions(inputs.order_lines, materialise=materialise)
     current = versions.current
+    null_geography = null_geography_audit(current)
+    if audited:
+        audited(null_geography)
     fixes = postal_fixes if postal_fixes is not None else inputs.postal_fixes
     repaired = repair_postal_codes(current, fixes)
     if materialise:
@@ -67,7 +72,7 @@ def build_star(spark: SparkSession, inputs: InputTables, calendar_start: str = d
         geography_dim=geography, shipping_dim=shipping, customer_dim=customers,
         product_dim=products, discount_dim=discounts,
         order_status_dim=dims.order_status_dim(spark), sales_fact=fact)
-    return StarBuild(current, versions.quarantine, null_geography_audit(current), repaired, star)
+    return StarBuild(current, versions.quarantine, null_geography, repaired, star)
 
 
 @dataclass(frozen=True)
@@ -84,11 +89,11 @@ class RefreshResult:
 def full_refresh(spark: SparkSession, inputs: InputTables, root: str,
                  calendar_start: str = dims.CALENDAR_START, calendar_end: str = dims.CALENDAR_END,
                  postal_fixes: DataFrame | None = None,
-                 blocking: tuple[str, ...] = DEFAULT_BLOCKING) -> RefreshResult:
+                 blocking: tuple[str, ...] = GATE_CHECKS) -> RefreshResult:
     """Rebuild the warehouse into a new run under ``root`` and publish it if the gate allows."""
-    build = build_star(spark, inputs, calendar_start, calendar_end, postal_fixes)
     run_id = new_run_id()
-    write_new(build.null_geography, run_path(root, run_id, "_audit_null_geography"))
+    build = build_star(spark, inputs, calendar_start, calendar_end, postal_fixes,
+                       audited=lambda audit: write_new(audit, run_path(root, run_id, "_audit_null_geography")))
     write_new(build.quarantine, run_path(root, run_id, "_quarantine_versions"))
     written = {}
     for name, df in build.star.tables().items():
@@ -113,7 +118,7 @@ def full_refresh(spark: SparkSession, inputs: InputTables, root: str,
 
 
 def publish_extract(spark: SparkSession, extract: DataFrame, gate: DataFrame, root: str,
-                    blocking: tuple[str, ...] = DEFAULT_BLOCKING) -> DataFrame:
+                    blocking: tuple[str, ...] = GATE_CHECKS) -> DataFrame:
     """Write the extract partitioned by ``year_month`` as a new run, publish it, read it back.
 
     Refuses (raises :class:`PublishRefused`) when a blocking check of the
@@ -134,7 +139,7 @@ def read_extract(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*WIDE_EXTRACT_COLUMNS)
 
 
-__all__ = ["GATE_CHECKS", "DEFAULT_BLOCKING", "PublishRefused", "StarBuild", "build_star",
+__all__ = ["GATE_CHECKS", "KEY_CHECKS", "PublishRefused", "StarBuild", "build_star",
            "full_refresh", "publish_extract", "wide_extract", "read_extract", "sales_fact"]
 
 

@@ -1,14 +1,12 @@
 """Spark session settings and the shared work folder.
 
 Jobs that must cut lineage (surrogate keys, materialised staging) write into
-the folder the cluster names in ``spark.checkpoint.dir``.  The library reads
-that setting from the session and never invents a machine-local folder; a
-caller without a configured folder must pass one to :func:`work_dir`.
+the folder the cluster names in ``spark.checkpoint.dir``, or into Spark's
+warehouse folder where that is not set; both are shared by all executors.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,26 +49,26 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     """Return the session's checkpoint folder, setting one only when none is configured.
 
     Order: the folder already set on the context, then ``spark.checkpoint.dir``,
-    then ``fallback``.  In local mode the one machine is the whole cluster, so a
-    fresh local folder is used as a last resort; on a cluster a missing setting
-    is an error, because a machine-local folder would not survive a lost node.
+    then ``fallback``, then a folder in Spark's warehouse.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or fallback
-    if not target and sc.master.startswith("local"):
-        target = tempfile.mkdtemp(prefix="salesmart-checkpoints-")
-    if not target:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
-    sc.setCheckpointDir(target)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or fallback or _warehouse_folder(spark))
     return sc.getCheckpointDir()
 
 
+def _warehouse_folder(spark: SparkSession) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/salesmart-work"
+
+
 def work_dir(spark: SparkSession, name: str, fallback: str | None = None) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark, fallback).rstrip("/")
     return f"{root}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_root(spark: SparkSession, job: str) -> str:
+    """Where a job publishes its runs: the same folder on every call, so a new run replaces the one before."""
+    shared = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+              or _warehouse_folder(spark))
+    return f"{shared.rstrip('/')}/salesmart/published/{job}"

@@ -18,40 +18,44 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if isinstance(v, Decimal):
-        return float(v)
+def _plain(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
+def _norm(v):
+    """Sort key of a value, whichever number type holds it."""
+    return float(v) if isinstance(v, Decimal) else _plain(v)
+
+
 def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def compare(spark_rows, columns, con, sql, tolerance=0.10001):
-    """Return a list of differences (empty when equal, ignoring row order).
+def _same(got, expected) -> bool:
+    """Sums and counts must be equal; a ratio, which DuckDB divides as doubles, may be one unit off in its last place."""
+    if got == expected:
+        return True
+    if not isinstance(expected, float) or got is None:
+        return False
+    unit = 10.0 ** got.as_tuple().exponent if isinstance(got, Decimal) else 1e-9 * max(1.0, abs(expected))
+    return abs(float(got) - expected) <= unit * 1.0001
+
 
-    Numbers may differ by ``tolerance``: DuckDB divides decimals as doubles,
-    so a rounded ratio can land one unit away in the last place.
-    """
+def compare(spark_rows, columns, con, sql):
+    """Return a list of differences (empty when equal, ignoring row order)."""
     res = con.execute(sql)
     names = [d[0] for d in res.description]
-    expected = sorted([tuple(_norm(x) for x in r) for r in res.fetchall()], key=_key)
-    got = sorted([tuple(_norm(r[c]) for c in names) for r in spark_rows], key=_key)
-    problems = []
     missing = [c for c in names if c not in columns]
     if missing:
-        problems.append(f"missing columns {missing}")
-    if len(got) != len(expected):
-        problems.append(f"row count {len(got)} != {len(expected)}")
+        return [f"missing columns {missing}"]
+    expected = sorted(res.fetchall(), key=lambda r: _key(map(_norm, r)))
+    got = sorted([tuple(r[c] for c in names) for r in spark_rows], key=lambda r: _key(map(_norm, r)))
+    problems = [] if len(got) == len(expected) else [f"row count {len(got)} != {len(expected)}"]
     for a, b in zip(got, expected):
-        for x, y in zip(a, b):
-            same = x == y or (isinstance(x, float) and isinstance(y, float) and abs(x - y) <= tolerance)
-            if not same:
-                problems.append(f"{a} != {b}")
-                break
+        if not all(_same(_plain(x), _plain(y)) for x, y in zip(a, b)):
+            problems.append(f"{a} != {b}")
         if len(problems) > 5:
             break
     return problems

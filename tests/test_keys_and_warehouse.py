@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.keys import with_surrogate_key
 from salesmart.plans.facts import wide_extract
-from salesmart.plans.quality import GATE_CHECKS, quality_gate
-from salesmart.plans.warehouse import PublishRefused, build_star, full_refresh, publish_extract
+from salesmart.plans.quality import quality_gate
+from salesmart.plans.warehouse import KEY_CHECKS, PublishRefused, build_star, full_refresh, publish_extract
 from salesmart.sinks.snapshots import latest_published
 from salesmart.sources.tables import read_inputs
 
@@ -31,8 +31,8 @@ def inputs(spark, data_dir):
 
 def test_full_refresh_is_repeatable(spark, inputs, tmp_path):
     root = str(tmp_path / "wh")
-    first = full_refresh(spark, inputs, root)
-    second = full_refresh(spark, inputs, root)
+    first = full_refresh(spark, inputs, root, blocking=KEY_CHECKS)
+    second = full_refresh(spark, inputs, root, blocking=KEY_CHECKS)
     a = {r.table_name: r.row_count for r in first.row_counts.collect()}
     b = {r.table_name: r.row_count for r in second.row_counts.collect()}
     assert a == b and len(a) == 8 and a["calendar_dim"] == 10959 and a["order_status_dim"] == 2
@@ -52,12 +52,12 @@ def test_gate_blocks_strict_publish(spark, inputs, tmp_path):
     failed = {(r.table_name, r.column_name) for r in gate.where(~F.col("passed")).collect()}
     assert ("sales_fact", "sales_amount") in failed or ("product_dim", "product_name") in failed
     with pytest.raises(PublishRefused):
-        publish_extract(spark, wide_extract(star), gate, str(tmp_path / "strict"), blocking=GATE_CHECKS)
+        publish_extract(spark, wide_extract(star), gate, str(tmp_path / "strict"))
     root = str(tmp_path / "bi")
     extract = wide_extract(star)
-    published = publish_extract(spark, extract, gate, root)
+    published = publish_extract(spark, extract, gate, root, blocking=KEY_CHECKS)
     assert published.exceptAll(extract).count() == 0 and extract.exceptAll(published).count() == 0
-    republished = publish_extract(spark, extract, gate, root)
+    republished = publish_extract(spark, extract, gate, root, blocking=KEY_CHECKS)
     assert republished.count() == extract.count()
 
 
@@ -83,3 +83,21 @@ def test_keys_follow_natural_order_and_repeat(spark, data_dir):
     assert sorted(first) == sorted(again)
     by_key = [t[1:] for t in sorted(first)]
     assert by_key == sorted(by_key)
+
+
+def test_refresh_with_findings_stays_unpublished(spark, inputs, tmp_path):
+    result = full_refresh(spark, inputs, str(tmp_path / "strict"))
+    assert result.gate.where(~F.col("passed")).count() > 0
+    assert not result.published and not (tmp_path / "strict" / "_published").exists()
+
+
+def test_second_call_of_a_job_becomes_the_newest_run(spark, data_dir):
+    from salesmart import jobs
+    from salesmart.session import job_root
+    folder = os.path.join(data_dir, "sf0.001")
+    runs = []
+    for _ in range(2):
+        written = jobs.shipping_dim(spark, folder)
+        runs.append(latest_published(spark, job_root(spark, "shipping")))
+        assert runs[-1] in written.inputFiles()[0]
+    assert runs[0] < runs[1]

@@ -61,3 +61,10 @@ def test_random_against_brute_force(spark):
     got = sorted([tuple(r) for r in v.current.collect()], key=repr)
     assert got == expected
     assert {r.row_id for r in v.quarantine.collect()} == conflicted
+
+
+def test_rows_differing_only_in_which_column_is_null_conflict(spark):
+    rows = [line(1, city="X", state=None), line(1, city=None, state="X"), line(2, loaded_at=None), line(2, sales=5)]
+    versions = latest_versions(spark.createDataFrame(rows, ORDER_LINE_SCHEMA), columns=["sales"])
+    assert [tuple(r) for r in versions.current.collect()] == [(2, 5)]
+    assert [r.row_id for r in versions.quarantine.collect()] == [1, 1]
