@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.materialise import materialise
 from salesmart.operators.versions import decide_versions, split_versions
-from salesmart.plans import approx, dashboard, dimensions, insights, models, quality, reports, staging
+from salesmart.plans import approx, dashboard, dimensions, insights, models, quality, reports, restatements, staging
 from salesmart.plans.delivery import ingest_delivery, merge_and_write
 from salesmart.plans.facts import extract_rows
 from salesmart.plans.facts import wide_extract as flatten
@@ -526,3 +526,26 @@ def return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 def value_anomaly_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of implausible values in the current lines."""
     return quality.value_anomaly_audit(_current(spark, folder))
+
+
+# --- restatements and previews -------------------------------------------------
+
+def late_arrival_by_order_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines first delivered more than 30 days after their order, per order month."""
+    return restatements.late_arrival_by_order_month(read_input(spark, folder, "order_lines"))
+
+
+def restated_month_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly totals as first loaded against those of the current lines."""
+    return restatements.restated_month_report(read_input(spark, folder, "order_lines"))
+
+
+def segment_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each segment's share of the sales, profit and orders of a year."""
+    return insights.segment_share_by_year(
+        _extract(spark, folder, "order_date", "order_id", "segment", "sales_amount", "profit"))
+
+
+def table_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension sorted by product id, with its row count on every row."""
+    return quality.table_preview(product_dim(spark, folder), ["product_id"])

@@ -16,6 +16,7 @@ a large group of exact copies) never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,11 +42,12 @@ def row_digest(columns: list[str]) -> Column:
 
 
 def decide_versions(rows: DataFrame, key: str = "row_id", order_col: str = "loaded_at",
-                    columns: list[str] | None = None) -> DataFrame:
+                    columns: list[str] | None = None, also: Sequence[Column] = ()) -> DataFrame:
     """One row per ``key``: its latest version and ``is_current``, false where the latest versions differ.
 
     ``columns`` are the ones to keep beside the key, by default all; whole
-    rows are compared in any case.
+    rows are compared in any case.  ``also`` adds named aggregates over all
+    versions of a key.
     """
     payload = [c for c in rows.columns if c != key]
     kept = [c for c in payload if columns is None or c in columns]
@@ -53,8 +55,9 @@ def decide_versions(rows: DataFrame, key: str = "row_id", order_col: str = "load
     digest = row_digest(payload).alias("digest")
     newest = F.max(F.struct(loaded.alias("loaded"), digest, *[F.col(c).alias(f"v_{c}") for c in kept]))
     other = F.min(F.struct((-loaded).alias("loaded"), digest))
-    folded = rows.groupBy(key).agg(newest.alias("newest"), other.alias("other"))
+    folded = rows.groupBy(key).agg(newest.alias("newest"), other.alias("other"), *also)
     return folded.select(key, *[F.col("newest")[f"v_{c}"].alias(c) for c in kept],
+                         *folded.columns[3:],
                          (F.col("newest")["digest"] == F.col("other")["digest"]).alias("is_current"))
 
 

@@ -6,10 +6,11 @@ every comparison of text is exact, NULL keys form their own groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import COUNT_WORK, margin_pct, ratio, round_dec, to_dec
+from salesmart.plans.facts import EXTRACT_CTE
 from salesmart.plans.reports import distinct_managers
 from salesmart.plans.staging import CURRENT_LINES_CTE, returned_order_ids
 
@@ -93,7 +94,36 @@ def regional_manager_scorecard(current: DataFrame, region_managers: DataFrame,
                     round_dec(margin_pct(F.col("profit"), F.col("sales")), 1).alias("profit_margin"))
 
 
+def segment_share_by_year(extract: DataFrame) -> DataFrame:
+    """Each segment's sales, profit and orders per year, with its percentage of the year's total.
+
+    An order with lines in two segments counts in both, but once in the year's orders.
+    """
+    totals = extract.withColumn("year", F.year("order_date")).groupingSets(
+        [["year", "segment"], ["year"]], "year", "segment").agg(
+        F.sum("sales_amount").alias("sales"), F.sum("profit").alias("profit"),
+        F.count_distinct("order_id").alias("orders"), F.grouping("segment").alias("is_total"))
+    # A year has one row per segment and one for its total.
+    in_year = Window.partitionBy("year")
+    shares = totals.select("*", *[F.max(F.when(F.col("is_total") == 1, F.col(c))).over(in_year).alias(f"year_{c}")
+                                  for c in ("sales", "profit", "orders")]).where("is_total = 0")
+    return shares.select(
+        "year", "segment", to_dec(F.col("sales"), 4).alias("sales"), to_dec(F.col("profit"), 4).alias("profit"), "orders",
+        *[round_dec(margin_pct(F.col(c), F.col(f"year_{c}")), 1).alias(f"{c}_share") for c in ("sales", "profit")],
+        round_dec(ratio(F.col("orders") * 100, F.col("year_orders"), COUNT_WORK, COUNT_WORK), 1).alias("orders_share"))
+
+
 # DuckDB statements of the same analyses.
+SEGMENT_SHARE_BY_YEAR_SQL = "WITH " + EXTRACT_CTE + """,
+y AS (SELECT year(order_date) AS year, sum(sales_amount) AS s, sum(profit) AS p, count(DISTINCT order_id) AS o
+      FROM extract GROUP BY 1),
+g AS (SELECT year(order_date) AS year, segment, sum(sales_amount) AS sales, sum(profit) AS profit,
+             count(DISTINCT order_id) AS orders FROM extract GROUP BY 1, 2)
+SELECT g.*, round(100.0 * sales / nullif(s, 0), 1) AS sales_share, round(100.0 * profit / nullif(p, 0), 1) AS profit_share,
+       round(100.0 * orders / o, 1) AS orders_share
+FROM g JOIN y USING (year)
+"""
+
 _RETURNED_IDS = """returned_ids AS (
     SELECT DISTINCT order_id FROM returned_orders
     WHERE order_id IS NOT NULL AND lower(trim(returned)) = 'yes'

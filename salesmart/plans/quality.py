@@ -243,7 +243,7 @@ def table_preview(df: DataFrame, order_by: list[str] | None = None, with_count:
     """
     out = df
     if with_count:
-        total = df.agg(F.count(F.lit(1)).alias("total_rows"))
+        total = df.agg(F.count(F.lit(1)).alias("row_count"))
         out = out.crossJoin(F.broadcast(total))
     if order_by:
         out = out.orderBy(*[F.asc_nulls_last(c) for c in order_by])

@@ -66,7 +66,7 @@ def test_preview_and_sql_views(spark, inputs):
     from salesmart.plans.warehouse import register_star_views
     star = build_star(spark, inputs).star
     preview = table_preview(star.shipping_dim, ["ship_mode"]).collect()
-    assert all(r.total_rows == len(preview) for r in preview)
+    assert all(r.row_count == len(preview) for r in preview)
     assert [r.ship_mode for r in preview] == sorted(r.ship_mode for r in preview)
     names = register_star_views(star)
     assert "dw_sales_fact" in names
