@@ -83,3 +83,10 @@ def test_return_risk_separates_held_out_orders(spark):
     neg = test[~test["returned"]]["return_probability"].to_numpy()
     auc = (pos[:, None] > neg[None, :]).mean() + 0.5 * (pos[:, None] == neg[None, :]).mean()
     assert auc > 0.8
+
+
+def test_models_of_no_orders_return_no_rows(spark):
+    lines = spark.createDataFrame([], ORDER_LINE_SCHEMA)
+    returned = spark.createDataFrame([], RETURNED_ORDERS_SCHEMA)
+    assert models.customer_kmeans_segments(lines).collect() == []
+    assert models.return_risk_model(lines, returned).collect() == []
