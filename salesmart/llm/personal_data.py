@@ -2,11 +2,13 @@
 
 Strict patterns find e-mail and IP addresses, card and phone numbers.  Loose
 generators propose further, overlapping spans: every word with a digit,
-every run of digit groups, and mail addresses written with "(at)" and "(dot)".
+every run of digit groups, and mail addresses, also with "(at)" and "(dot)".
 Gradient-boosted trees score these candidates by format and context.  They
-learn from the corpus itself: candidates that overlap a strict match are the
-positive examples, all others the negative ones.  A threshold calibrated on
-held-out candidates then selects what to add to the strict matches.
+learn from the corpus itself: candidates that hold a whole strict match are the
+positive examples, those that touch none the negative ones.  What only the
+strict patterns ask for, such as the "+" of a phone number, is hidden from the
+trees, so data written without it scores alike.  The threshold is the score
+that nearly all held-out positive examples reach, however many candidates pass.
 
 Everything runs as DataFrame expressions and Spark ML; texts are read once.
 """
@@ -34,21 +36,21 @@ KINDS = ["email", "ip", "card", "phone"]
 
 NUMBER = r"(?<![0-9])\(?[0-9][0-9()\x20.-]{5,}[0-9]"
 DIGIT_WORD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
-SPELT_MAIL = (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]++"
-              r"(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]++)++")
+AT, DOT = r"\x20?[(\[]at[)\]]\x20?", r"(?:\x20?[(\[]dot[)\]]\x20?|\x20\.\x20)"
+MAIL = rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@|{AT})[A-Za-z0-9-]++(?:(?:\.|{DOT})[A-Za-z0-9-]++)++"
+COUNTRY_CODE = r"^[0-9]{1,3}[\x20.-]+"
 CUES = r"(?i)(?:phone|tel|call|mobile|fax|card|account|mail|contact|ssn|passport|born)[^A-Za-z]*$"
 
 # Candidates the trees are fitted and calibrated on, and how many of each class they need.
 TRAINING_CANDIDATES = 40_000
 MIN_OF_CLASS = 50
-# Share of the held-out negative candidates that may pass the threshold, which is at least MIN_SCORE.
-FALSE_SHARE = 0.001
-MIN_SCORE = 0.9
+# Share of the held-out positive examples that the threshold keeps.
+KEPT_SHARE = 0.95
 
 
 # Pattern of each kind and a pattern without which a text has no match.
 STRICT = {"email": (EMAIL, "@"), "ip": (IP, r"[0-9]\.[0-9]"), "card": (CARD, "[0-9]"), "phone": (PHONE, r"\+")}
-LOOSE = {"number": (NUMBER, "[0-9]"), "word": (DIGIT_WORD, "[0-9]"), "mail": (SPELT_MAIL, r"[(\[]at[)\]]")}
+LOOSE = {"number": (NUMBER, "[0-9]"), "word": (DIGIT_WORD, "[0-9]"), "mail": (MAIL, r"@|[(\[]at[)\]]")}
 
 
 def is_valid() -> Column:
@@ -60,34 +62,46 @@ def is_valid() -> Column:
             .when(F.col("kind") == "phone", F.length(digits).between(8, 15)).otherwise(False))
 
 
-def _features() -> dict[str, Column]:
-    """Format and context of the candidate in ``found`` and ``before``."""
-    found, before = F.col("found"), F.col("before")
+def _with_features(candidates: DataFrame) -> DataFrame:
+    """Adds ``features``: format and context of the candidate in ``found`` and ``before``."""
+    found, before = F.regexp_replace(F.regexp_replace("found", AT, "@"), DOT, "."), F.col("before")
     count = lambda pattern: F.length(found) - F.length(F.regexp_replace(found, pattern, ""))
-    return {
+    features = {
         "length": F.length(found), "digits": count("[0-9]"), "letters": count("[A-Za-z]"),
         "dots": count(r"\."), "dashes": count("-"), "spaces": count(" "), "brackets": count(r"[()\[\]]"),
-        "at_signs": count("@") + found.rlike(r"[(\[]at[)\]]").cast("int"),
+        "at_signs": count("@"),
         "groups": F.size(F.split(found, "[^0-9]+")), "longest_group": F.array_max(F.transform(
             F.split(found, "[^0-9]+"), lambda g: F.length(g))),
-        "after_plus": before.rlike(r"\+[0-9 ]*$").cast("int"), "after_cue": before.rlike(CUES).cast("int"),
-        "after_equals": before.rlike(r"[=:]\W*$").cast("int"), "after_space": before.rlike(r"(?:^|\s)$").cast("int"),
+        "after_cue": before.rlike(CUES).cast("int"), "after_equals": before.rlike(r"[=:]\W*$").cast("int"),
+        "after_space": before.rlike(r"(?:^|\s)\+?$").cast("int"),
     }
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(
+        candidates.withColumns(features)).drop(*features)
+
+
+def _examples(candidates: DataFrame) -> DataFrame:
+    """(found, before, label, held_out); international phone numbers also serve without their country code."""
+    examples = candidates.where("whole or not known").select("found", "before", F.col("whole").cast("double").alias("label"))
+    national = examples.where((F.col("label") == 1) & F.col("before").endswith("+") & F.col("found").rlike(COUNTRY_CODE))
+    return examples.unionByName(national.withColumn("found", F.regexp_replace("found", COUNTRY_CODE, ""))).withColumn(
+        "held_out", F.pmod(F.xxhash64("found", "before"), F.lit(4)) == 0)
 
 
 def _fit(candidates: DataFrame) -> tuple[GBTClassificationModel, float] | None:
     """Trees and the calibrated threshold; None where examples of a class are lacking."""
-    sample = materialise(candidates.limit(TRAINING_CANDIDATES).select(
-        "features", F.col("known").cast("double").alias("label"),
-        (F.pmod(F.xxhash64("found", "before"), F.lit(4)) == 0).alias("held_out")), "personal-data-training")
+    sample = materialise(_with_features(_examples(candidates.limit(TRAINING_CANDIDATES))), "personal-data-training")
     classes = {(row["held_out"], row["label"]): row["count"] for row in
                sample.groupBy("held_out", "label").count().collect()}
-    if min(classes.get((False, label), 0) for label in (0.0, 1.0)) < MIN_OF_CLASS or not classes.get((True, 0.0)):
+    if min(classes.get((False, label), 0) for label in (0.0, 1.0)) < MIN_OF_CLASS or not classes.get((True, 1.0)):
         return None
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(sample.where("not held_out"))
-    scores = model.transform(sample.where("held_out and label = 0")).select(
-        vector_to_array("probability")[1].alias("score"))
-    return model, max(MIN_SCORE, scores.approxQuantile("score", [1 - FALSE_SHARE], 0.0)[0])
+    return model, _threshold(model, sample.where("held_out and label = 1"))
+
+
+def _threshold(model: GBTClassificationModel, positives: DataFrame) -> float:
+    """The score that ``KEPT_SHARE`` of the positive examples reach."""
+    scores = model.transform(positives).select(vector_to_array("probability")[1].alias("score"))
+    return scores.agg(F.percentile_approx("score", 1 - KEPT_SHARE)).first()[0]
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -103,19 +117,19 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     strict = matches.where(is_valid()).groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("strict"))
     found = rows.join(strict, "row", "left")
 
-    features = _features()
-    known = F.exists("strict", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))
+    touches = F.exists("strict", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))
+    # A run of digits starts after the "+" of a phone number.
+    holds = F.exists("strict", lambda s: (F.col("start") <= s["start"] + 1) & (s["end"] <= F.col("end")))
     candidates = matches.where(F.col("kind").isin(*LOOSE)).join(strict, "row", "left").select(
-        "row", "start", "end", "found", "before", F.coalesce(known, F.lit(False)).alias("known"))
-    candidates = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        candidates.withColumns(features)).select("row", "start", "end", "found", "before", "known", "features")
+        "row", "start", "end", "found", "before", F.coalesce(touches, F.lit(False)).alias("known"),
+        F.coalesce(holds, F.lit(False)).alias("whole"))
     fitted = _fit(candidates)
     if fitted is None:
         return found.select("doc_id", "strict", F.col("strict").alias("spans"))
     model, threshold = fitted
     other = F.struct(F.lit(len(KINDS)).alias("rank"), "start", F.lit("other").alias("kind"), "end")
-    added = (model.transform(candidates.where("not known"))
-             .where(vector_to_array("probability")[1] > threshold)
+    added = (model.transform(_with_features(candidates.where("not known")))
+             .where(vector_to_array("probability")[1] >= threshold)
              .groupBy("row").agg(F.array_sort(F.collect_set(other)).alias("added")))
     return found.join(added, "row", "left").select("doc_id", "strict", F.coalesce(
         F.concat("strict", "added"), "strict", "added").alias("spans"))
