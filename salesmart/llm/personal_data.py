@@ -41,8 +41,8 @@ MAIL = rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@|{AT})[A-Za-z0-9-]++(?:(?:\
 COUNTRY_CODE = r"^[0-9]{1,3}[\x20.-]+"
 CUES = r"(?i)(?:phone|tel|call|mobile|fax|card|account|mail|contact|ssn|passport|born)[^A-Za-z]*$"
 
-# Candidates the trees are fitted and calibrated on, and how many of each class they need.
-TRAINING_CANDIDATES = 40_000
+# About how many different examples of each class the trees are fitted on, and how many they need.
+TRAINING_OF_CLASS = 20_000
 MIN_OF_CLASS = 50
 # Share of the held-out positive examples that the threshold keeps.
 KEPT_SHARE = 0.95
@@ -80,22 +80,33 @@ def _with_features(candidates: DataFrame) -> DataFrame:
 
 
 def _examples(candidates: DataFrame) -> DataFrame:
-    """(found, before, label, held_out); international phone numbers also serve without their country code."""
+    """Different (found, before, label), with a hash that deals them to the uses ``held_out`` and ``draw``.
+
+    International phone numbers also serve without their country code.
+    """
     examples = candidates.where("whole or not known").select("found", "before", F.col("whole").cast("double").alias("label"))
     national = examples.where((F.col("label") == 1) & F.col("before").endswith("+") & F.col("found").rlike(COUNTRY_CODE))
-    return examples.unionByName(national.withColumn("found", F.regexp_replace("found", COUNTRY_CODE, ""))).withColumn(
-        "held_out", F.pmod(F.xxhash64("found", "before"), F.lit(4)) == 0)
+    return examples.unionByName(national.withColumn("found", F.regexp_replace("found", COUNTRY_CODE, ""))).distinct().withColumns({
+        "held_out": F.pmod(F.xxhash64("found", "before"), F.lit(4)) == 0,
+        "draw": F.pmod(F.xxhash64("before", "found"), F.lit(2 ** 30)) / 2 ** 30})
 
 
 def _fit(candidates: DataFrame) -> tuple[GBTClassificationModel, float] | None:
-    """Trees and the calibrated threshold; None where examples of a class are lacking."""
-    sample = materialise(_with_features(_examples(candidates.limit(TRAINING_CANDIDATES))), "personal-data-training")
+    """Trees and the calibrated threshold; None where the whole table lacks examples of a class.
+
+    The trees are fitted on a bounded share of each class, drawn by hash from all
+    rows; the threshold is taken from all held-out positive examples.
+    """
+    examples = materialise(_examples(candidates), "personal-data-examples")
     classes = {(row["held_out"], row["label"]): row["count"] for row in
-               sample.groupBy("held_out", "label").count().collect()}
-    if min(classes.get((False, label), 0) for label in (0.0, 1.0)) < MIN_OF_CLASS or not classes.get((True, 1.0)):
+               examples.groupBy("held_out", "label").count().collect()}
+    negative, positive = (classes.get((False, label), 0) for label in (0.0, 1.0))
+    if min(negative, positive) < MIN_OF_CLASS or not classes.get((True, 1.0)):
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(sample.where("not held_out"))
-    return model, _threshold(model, sample.where("held_out and label = 1"))
+    share = F.when(F.col("label") == 1, TRAINING_OF_CLASS / positive).otherwise(TRAINING_OF_CLASS / negative)
+    sample = materialise(_with_features(examples.where(~F.col("held_out") & (F.col("draw") < share))), "personal-data-training")
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(sample)
+    return model, _threshold(model, _with_features(examples.where("held_out and label = 1")))
 
 
 def _threshold(model: GBTClassificationModel, positives: DataFrame) -> float:
