@@ -5,9 +5,10 @@ hexadecimal strings.  Other credentials come in parts: an identifier (an
 access key or a named user or client), a secret (a long mixed string) and an
 endpoint (a URL or a host with a port).  Each part is common in harmless text,
 so it is reported only when a complementary part stands within ``SCOPE``
-characters.  The parts of a text are linked by an interval join: parts are
-dealt to blocks of that length, joined on equal or neighbouring blocks, and
-kept where the distance holds.
+characters, counted from the end of the earlier part to the start of the later.
+The parts of a text are linked by an interval join: parts are dealt to all
+blocks of that length they reach into, joined on equal or neighbouring blocks,
+and kept where the distance holds.
 
 Everything runs as DataFrame expressions; texts are read once.
 """
@@ -45,18 +46,20 @@ def is_valid() -> Column:
 
 
 def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """The rows of (row, role, start, end) with a part of another role within ``scope`` characters.
+    """The rows of (row, role, start, end) with at most ``scope`` characters between them and a part of another role.
 
-    A part is dealt to the block of its start and looks for partners in that
-    block and both neighbours.  Blocks are first reduced to the least and
-    greatest position of each role, so a block with many parts never forms pairs.
+    A part is dealt to every block it reaches into, so long parts are near to what
+    stands before, within and after them, and looks for partners in these blocks
+    and their neighbours.  The partners of a block are first gathered by role, so a
+    block with many parts never forms pairs.
     """
-    block = F.floor(F.col("start") / scope)
-    partners = parts.groupBy("row", "role", block.alias("at")).agg(F.collect_set("start").alias("starts"))
-    partners = partners.select("row", F.col("role").alias("other"), "starts", F.explode(F.array(
+    dealt = parts.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))))
+    partners = dealt.groupBy("row", "role", F.col("block").alias("at")).agg(
+        F.collect_set(F.struct("start", "end")).alias("places"))
+    partners = partners.select("row", F.col("role").alias("other"), "places", F.explode(F.array(
         F.col("at") - 1, F.col("at"), F.col("at") + 1)).alias("block"))
-    near = F.exists("starts", lambda s: F.abs(s - F.col("start")) <= scope)
-    return (parts.withColumn("block", block).join(partners, ["row", "block"])
+    near = F.exists("places", lambda p: (p["start"] - F.col("end") <= scope) & (F.col("start") - p["end"] <= scope))
+    return (dealt.join(partners, ["row", "block"])
             .where((F.col("role") != F.col("other")) & near).select("row", "role", "start", "end").distinct())
 
 
