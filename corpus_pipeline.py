@@ -41,7 +41,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def similarity_join(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group; documents without words all stay."""
-    groups = similar_groups(docs)
+    groups = similar_groups(docs, count_links=False)
     dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 

@@ -19,6 +19,12 @@ Texts meet in two rounds.  In the first, each text meets only the first and
 the previous of its block, which links most copies of a group.  In the second,
 texts of a block meet whenever the links so far leave them in different
 components.  Candidates that pass the bit sketches are compared exactly.
+
+This finds the components, not every link within them.  To count the links of a
+text, all texts of its component are compared, unless the links found already
+join each with each.  Large components are cut into parts, and every two parts
+are compared on their own, so the work spreads, but it grows with the square of
+the component.
 """
 
 from __future__ import annotations
@@ -43,6 +49,8 @@ SHARED, OF = 75, 100
 SKETCH_WORDS = 16
 # Blocks per shingle of the band's largest text. More make similar texts agree in more blocks, and more keys to shuffle.
 BLOCKS_PER_SHINGLE = 0.6
+# Texts and shingles that a part of a component holds, about, while its links are counted.
+PART_TEXTS, PART_SHINGLES = 500, 500_000
 # The low bits of a block's key hold its band.
 BAND_BITS = 5
 
@@ -241,13 +249,57 @@ def _links(source: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame
         .select("a", "b", "text_a", "text_b").mapInArrow(_verified, "a long, b long"), "similar-links")
 
 
-def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Set size, number of links found and component of every row.
-
-    ``component_id`` is the smallest id reachable by links.  NULL, empty and
-    blank texts have no shingles and stand alone; equal texts share a
-    component; rows sharing an id are each returned.  An empty table gives an
-    empty result; other columns are ignored.
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Class and shingles of each text that has any."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, 500):
+            sets = [s for s in shingle_sets(batch.slice(first, 500).column(0)) if len(s)]
+            yield pa.RecordBatch.from_arrays([pa.array([_class_of(s) for s in sets], pa.int64()),
+                                              pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "shingles"])
+
+
+def _partners(table: pa.Table) -> pa.Table:
+    """Rows similar to each class, other than its own, between two parts of a component or within one."""
+    part, copies = np.asarray(table["part"]), np.asarray(table["copies"])
+    sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+    sizes = np.array([len(s) for s in sets])
+    number = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    numbers = np.split(number, np.cumsum(sizes)[:-1])
+    left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
+    others, starts = np.concatenate([numbers[i] for i in right]), np.r_[0, np.cumsum(sizes[right])[:-1]]
+    found, held = np.zeros(len(sets), np.int64), np.zeros(number.max() + 1, np.int32)
+    for i in left:
+        held[numbers[i]] = 1
+        common = np.add.reduceat(held[others], starts)
+        held[numbers[i]] = 0
+        linked = (OF * common >= SHARED * (sizes[i] + sizes[right] - common)) & (right != i)
+        found[i] += copies[right[linked]].sum()
+        if part[i] != part[right[0]]:
+            found[right[linked]] += copies[i]
+    return pa.table({"class": table["class"], "partners": pa.array(found)})
+
+
+def _count_partners(source: DataFrame, members: DataFrame) -> DataFrame:
+    """(class, partners): how many rows of other classes are similar, from all pairs of each component in ``members``."""
+    wanted = materialise(members.select(F.col("first_id").alias("doc_id")).distinct(), "linked-ids")
+    sets = rows_with_key(source, "doc_id", wanted).join(wanted, "doc_id").select("text").mapInArrow(
+        _sets, "class long, shingles binary").dropDuplicates(["class"])
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    dealt = members.join(sets, "class").withColumn("part", F.pmod(F.xxhash64("class"), "parts")).withColumn("other", other)
+    return dealt.select("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                        "class", "part", "copies", "shingles").groupBy("component", "low", "high").applyInArrow(
+        _partners, "class long, partners long").groupBy("class").agg(F.sum("partners").alias("partners"))
+
+
+def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                   count_links: bool = True) -> DataFrame:
+    """Set size, component and number of links of every row.
+
+    ``component_id`` is the smallest id reachable by links; ``n_links`` counts
+    the other rows whose text is similar or equal, and is left out without
+    ``count_links``.  NULL, empty and blank texts have no shingles and stand
+    alone; equal texts share a component; rows sharing an id are each returned.
+    An empty table gives an empty result; other columns are ignored.
     """
     source = docs.select(docs[id_column].alias("doc_id"), docs[text_column].cast("string").alias("text"))
     key_type = source.schema["doc_id"].dataType.simpleString()
@@ -256,23 +308,34 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = materialise(
         sketched.where("class is not null").groupBy("class").agg(
             F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"), F.max("band").alias("band"),
-            F.first("spare", True).alias("spare"), F.first("bits", True).alias("bits")),
+            F.first("spare", True).alias("spare"), F.first("bits", True).alias("bits"), F.count(F.lit(1)).alias("copies")),
         "classes")
 
     meeting = _meeting_keys(source, classes)
     links = _links(source, classes, _first_pairs(meeting))
     links = links.unionByName(_links(source, classes, _remaining_pairs(meeting, classes, connected_components(links))))
-    found = connected_components(links)
-    found = found.withColumnRenamed("node", "class")
+    found = connected_components(links).withColumnRenamed("node", "class")
     grouped = classes.join(found, "class", "left").select(
-        "class", "first_id", F.coalesce("component", "class").alias("component"))
-    least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    degree = links.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(
-        F.count(F.lit(1)).alias("n_links"))
-    per_class = grouped.join(least, "component").join(degree, "class", "left").select("class", "component_id", "n_links")
-    return sketched.select("doc_id", "n_shingles", "class").join(per_class, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        "class", "first_id", "size", "copies", F.coalesce("component", "class").alias("component"))
+    components = grouped.groupBy("component").agg(
+        F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("members"), F.sum("size").alias("shingles"),
+        F.sum("copies").alias("rows"))
+    rows = sketched.select("doc_id", "n_shingles", "class")
+    component_id = F.coalesce("component_id", "doc_id").alias("component_id")
+    if not count_links:
+        per_class = grouped.join(components, "component").select("class", "component_id")
+        return rows.join(per_class, "class", "left").select("doc_id", "n_shingles", component_id)
+
+    known = links.join(found, links["a"] == found["class"]).groupBy("component").agg(F.count(F.lit(1)).alias("known"))
+    per_class = materialise(grouped.join(components.join(known, "component", "left"), "component").withColumn(
+        "complete", F.coalesce("known", F.lit(0)) * 2 == F.col("members") * (F.col("members") - 1)), "grouped-classes")
+    parts = F.greatest(F.ceil(F.col("members") / PART_TEXTS), F.ceil(F.col("shingles") / PART_SHINGLES)).alias("parts")
+    partners = _count_partners(source, per_class.where("not complete").select(
+        "class", "first_id", "component", "copies", parts))
+    per_class = per_class.join(partners, "class", "left").select("class", "component_id", F.when(
+        F.col("complete"), F.col("rows")).otherwise(F.col("copies") + F.col("partners")).alias("alike"))
+    return rows.join(per_class, "class", "left").select(
+        "doc_id", "n_shingles", component_id, F.coalesce(F.col("alike") - 1, F.lit(0)).alias("n_links"))
 
 
 def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
