@@ -115,10 +115,9 @@ def bit_sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def _class_of(shingles: np.ndarray) -> int:
-    """Number of a set: 24 bits of its least hash, which similar sets often share, and 40 of its total."""
+    """Number of a set: all 64 bits of its total, so different sets hardly ever share one."""
     total = mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
-    least = mix(shingles + np.uint64(1)).min()
-    return int((int(least) >> 41 << 40) | (int(mix(np.array([total]))[0]) >> 24))
+    return int(mix(np.array([total])).view(np.int64)[0])
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
