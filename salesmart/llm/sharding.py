@@ -10,7 +10,7 @@ steps:
 
 * groups above a fixed fraction of a shard are few, however large the corpus:
   the fraction bounds their number.  They are packed together, first.  A group
-  that exceeds a whole shard is divided into parts that fit;
+  that exceeds a whole shard is divided;
 * all others are packed by many tasks at once.  Every task fills the shards in
   proportion to the room that the large groups left, so equal parts add up to
   equal shards.
@@ -34,9 +34,11 @@ from salesmart.session import work_dir
 # A group is large when it takes more than this fraction of a shard in any dimension;
 # so there are at most 3 * LARGE_PER_SHARD large groups per shard.
 LARGE_PER_SHARD = 64
+# A group that exceeds a whole shard is divided into so many parts per shard.
+PARTS_PER_SHARD = 4
 DIMENSIONS = ["bytes", "tokens", "rows"]
 # How much room in each dimension counts.  Bytes decide how long a shard takes to read, so they lead.
-WEIGHTS = np.array([8.0, 1.0, 1.0])
+WEIGHTS = np.array([16.0, 1.0, 1.0])
 
 
 def _pack(items: np.ndarray, room: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -78,7 +80,8 @@ def _shard_of_rows(rows: DataFrame, shards: int) -> DataFrame:
     share = F.greatest(*[F.col(c) / F.lit(float(size)) for c, size in zip(DIMENSIONS, capacity)])
     is_large = share > 1 / LARGE_PER_SHARD
 
-    large = groups.where(is_large).select("content", F.ceil(share).alias("parts"))
+    parts = F.when(share > 1, F.ceil(share * PARTS_PER_SHARD)).otherwise(1)
+    large = groups.where(is_large).select("content", parts.alias("parts"))
     parts = (rows.join(F.broadcast(large), "content").groupBy("content", "parts", _part(F.col("parts")).alias("part"))
              .agg(*_sizes()).orderBy("content", "part").collect())
     room = np.ones((shards, len(DIMENSIONS)))
