@@ -10,6 +10,7 @@ The field is trained by maximum likelihood on composed, labelled pages.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.llm.labelled_pages import make_pages
+from salesmart.llm.labelled_pages import in_article, make_pages
 from salesmart.llm.tables import read_table
 
 TRAINING_PAGES = 400
@@ -30,64 +31,100 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset(["script", "style", "template"])
 # An element of these kinds ends where the next one of its kind starts.
 SELF_ENDING = frozenset("p li td th tr dt dd option".split())
+# Elements that divide a page; what an element holds depends most on the nearest of them.
+PARTS = frozenset("article aside body footer form header main nav section".split())
 NAME_PART = re.compile(r"[a-z]+")
 
 
+@dataclass(frozen=True, eq=False)
+class Element:
+    """An open element and what it passes on to all text below it."""
+
+    tag: str
+    parent: Element | None
+    # Features of the element and of all above it; shared where an element adds nothing.
+    described: frozenset[str]
+    # The nearest tags that are not inline, and that divide a page into parts.
+    leaf: str
+    part: str
+    in_link: bool
+
+
+ROOT = Element("", None, frozenset(), "none", "none", False)
+
+
+def _inside(parent: Element, tag: str, names: str) -> Element:
+    own = {f"in {tag}"} if tag not in ("html", "body") else set()
+    own |= {f"named {part}" for part in NAME_PART.findall(names.lower())}
+    return Element(tag, parent, parent.described if own <= parent.described else parent.described | own,
+                   parent.leaf if tag in INLINE else tag, tag if tag in PARTS else parent.part,
+                   parent.in_link or tag == "a")
+
+
 @dataclass
 class Block:
-    """Text without tags, the elements around it, and how much of it is links."""
+    """Text without tags, the element that holds its start, and how much of it is links."""
 
     text: str
-    above: tuple[tuple[str, str], ...]
+    within: Element
     linked: int
 
 
 class _Blocks(HTMLParser):
+    """Every tag and every piece of text takes constant time, however long a block or deep a page is."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
+        self.top = ROOT
+        self.open: Counter[str] = Counter()
         self.found: list[Block] = []
         self.parts: list[str] = []
-        self.above: tuple[tuple[str, str], ...] = ()
+        self.has_text = False
+        self.within = ROOT
         self.linked = 0
 
     def flush(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.found.append(Block(text, self.above, self.linked))
-        self.parts, self.linked = [], 0
+        if self.has_text:
+            self.found.append(Block(" ".join("".join(self.parts).split()), self.within, self.linked))
+        self.parts, self.linked, self.has_text = [], 0, False
+
+    def close_through(self, element: Element) -> None:
+        while self.top is not element.parent:
+            self.open[self.top.tag] -= 1
+            self.top = self.top.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.flush()
         if tag == "br":
             self.parts.append(" ")
-        if tag in SELF_ENDING:
-            for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] == tag:
-                    del self.open[at:]
-                    break
-                if self.open[at][0] not in INLINE:
-                    break
+        if tag in SELF_ENDING and self.open[tag]:
+            element = self.top
+            while element.tag in INLINE:
+                element = element.parent
+            if element.tag == tag:
+                self.close_through(element)
         if tag not in VOID:
-            names = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
-            self.open.append((tag, names.lower()))
+            self.top = _inside(self.top, tag, " ".join(
+                value for key, value in attrs if key in ("class", "id", "role") and value))
+            self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                break
+        if self.open[tag]:
+            element = self.top
+            while element.tag != tag:
+                element = element.parent
+            self.close_through(element)
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][0] in HIDDEN:
+        if self.top.tag in HIDDEN:
             return
-        if not self.parts or not "".join(self.parts).strip():
-            self.above = tuple(self.open)
+        if not self.has_text and data.strip():
+            self.has_text, self.within = True, self.top
         self.parts.append(data)
-        if any(tag == "a" for tag, _ in self.open):
+        if self.top.in_link:
             self.linked += len(data)
 
 
@@ -103,12 +140,10 @@ def leaf_blocks(html: str) -> list[Block]:
 def features(block: Block) -> list[str]:
     """Names of the features that hold for a block."""
     words = len(block.text.split())
-    names = {f"in {tag}" for tag, _ in block.above if tag not in ("html", "body")}
-    names |= {f"named {part}" for _, name in block.above for part in NAME_PART.findall(name)}
-    own = next((tag for tag, _ in reversed(block.above) if tag not in INLINE), "none")
-    return [*names, f"leaf {own}", f"words {min(words.bit_length(), 7)}",
-            f"links {round(4 * block.linked / len(block.text))}", f"ends {block.text[-1] in '.!?:'}",
-            "copyright" if "©" in block.text else "plain", "bias"]
+    within = block.within
+    return [*within.described, f"leaf {within.leaf}", f"part {within.part}", f"{within.leaf} of {within.part}",
+            f"words {min(words.bit_length(), 7)}", f"links {round(4 * block.linked / len(block.text))}",
+            f"ends {block.text[-1] in '.!?:'}", "copyright" if "©" in block.text else "plain", "bias"]
 
 
 def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
@@ -180,7 +215,7 @@ def trained_field() -> BlockField:
     pages = []
     for html, marks in make_pages(TRAINING_PAGES):
         blocks = leaf_blocks(html)
-        pages.append(([features(b) for b in blocks], [int(not marks.isdisjoint(b.text.split())) for b in blocks]))
+        pages.append(([features(b) for b in blocks], [int(in_article(b.text, marks)) for b in blocks]))
     return BlockField(pages)
 
 

@@ -35,6 +35,14 @@ INSIDE = ["<div class='ad'>{5-20}.</div>", "<aside><p>{5-20}.</p></aside>", "<di
           "<section class='comments'><p>{4-40}.</p></section>", "<footer><p>{2-8}</p></footer>", "<nav><a href='/p'>{1-3}</a></nav>"]
 
 
+MARK = re.compile(r"w[0-9]+x")
+
+
+def in_article(text: str, marks: set[str]) -> bool:
+    """Whether a block of a composed page belongs to its article."""
+    return not marks.isdisjoint(MARK.findall(text))
+
+
 def make_pages(count: int, seed: int = 7) -> list[tuple[str, set[str]]]:
     """Pages and, for each, the first words of the blocks that belong to the article."""
     choice = random.Random(seed)
