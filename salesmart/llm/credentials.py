@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.spans import count_kind, rank_of, scan, written
+from salesmart.llm.spans import beside_known, count_kind, rank_of, scan, written
 from salesmart.llm.tables import read_table
 
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -30,7 +30,9 @@ SCOPE = 300
 # Weak parts: what names an account, what looks random, and where it would be used.
 NAMED = r"(?i:user|username|login|client_id|account_id|key_id)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.@-]{3,}"
 RANDOM = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z]{0,40}[A-Z])(?=[^a-z]{0,40}[a-z])[A-Za-z0-9+/_-]{20,}+"
-ENDPOINT = r"[a-z][a-z0-9+]{1,9}://[^\x20\x09-\x0D\"'<>]+|[a-z0-9-]+(?:\.[a-z0-9-]+){1,6}:[0-9]{2,5}"
+# A host starts where a run of its characters starts, so that a long run is read once.
+ENDPOINT = (r"[a-z][a-z0-9+]{1,9}://[^\x20\x09-\x0D\"'<>]+|"
+            r"(?<![a-z0-9.-])[a-z0-9-]++(?:\.[a-z0-9-]++){1,6}+:[0-9]{2,5}")
 
 
 # Pattern of each kind and a string or pattern without which a text has no match.
@@ -77,13 +79,11 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     # An access key names an account, too.
     parts = matches.where(F.col("kind").isin(*PARTS)).select("row", F.col("kind").alias("role"), "start", "end").unionByName(
         strict.where("kind = 'access'").select("row", F.lit("identifier").alias("role"), "start", "end"))
-    added = linked_parts(parts, scope).withColumnRenamed("role", "kind").groupBy("row").agg(
-        F.collect_set(span).alias("added"))
-    # A part inside a strict span is known already.
-    known = lambda part: F.exists("strict", lambda s: (s["start"] < part["end"]) & (part["start"] < s["end"]))
-    fresh = F.filter("added", lambda part: ~F.coalesce(known(part), F.lit(False)))
+    # A part that touches a strict span is known already.
+    added = (beside_known(linked_parts(parts, scope), strict).where("not touches").withColumnRenamed("role", "kind")
+             .groupBy("row").agg(F.collect_set(span).alias("added")))
     return found.join(added, "row", "left").select("doc_id", "strict", F.array_sort(
-        F.coalesce(F.concat("strict", fresh), "strict", fresh)).alias("spans"))
+        F.coalesce(F.concat("strict", "added"), "strict", "added")).alias("spans"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,28 @@ def scan(docs: DataFrame, id_column: str, text_column: str,
     return found.select("row", "doc_id"), matches
 
 
+def beside_known(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """``candidates`` with ``touches`` and ``holds``: whether they overlap, or contain, a span of ``known`` in their row.
+
+    Both need ``row``, ``start`` and ``end``.  A candidate may start one character
+    after the span it holds.  Spans are compared in order, never each with each, as
+    one text may hold very many.
+    """
+    both = candidates.withColumn("is_known", F.lit(False)).unionByName(
+        known.select("row", "start", "end", F.lit(True).alias("is_known")), allowMissingColumns=True)
+    earlier = Window.partitionBy("row").orderBy(
+        F.when(F.col("is_known"), F.col("start")).otherwise(F.col("end")), "is_known")
+    later = Window.partitionBy("row").orderBy(
+        F.when(F.col("is_known"), F.col("start")).otherwise(F.col("start") - 1).desc(), F.desc("is_known"))
+    known_end = F.when(F.col("is_known"), F.col("end"))
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    return both.select(
+        *candidates.columns, "is_known",
+        F.coalesce(F.max(known_end).over(earlier.rowsBetween(*so_far)) > F.col("start"), F.lit(False)).alias("touches"),
+        F.coalesce(F.min(known_end).over(later.rowsBetween(*so_far)) <= F.col("end"), F.lit(False)).alias("holds"),
+    ).where("not is_known").drop("is_known")
+
+
 def rank_of(kinds: list[str]) -> Column:
     """Position of the column ``kind`` in a list of kinds."""
     return reduce(lambda rest, k: F.when(F.col("kind") == k, kinds.index(k)).otherwise(rest), kinds, F.lit(len(kinds)))
