@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.tables import read_table
 from salesmart.llm.text_arrays import BYTE_VALUES, LOWER, RangeHash, text_groups, word_bounds
 
-# Labelled documents used for training: at most so many of each class, chosen by a hash of their id.
+# Labelled documents used for training: about so many of each class, chosen by a hash of their id.
 MAX_TOXIC, MAX_ORDINARY = 1500, 3000
 # Longer texts are left out of training, so that the sample fits the driver; all texts are scored.
 MAX_TRAINING_CHARS = 60_000
@@ -112,10 +112,14 @@ def _trained(size: int, samples: list[bytes], segment: int) -> bytes:
 
 
 def train(toxic: list[str], ordinary: list[str]) -> ToxicityModel | None:
-    """Fit on labelled texts: two thirds train the dictionaries, one third calibrates; None if a class lacks texts."""
-    if len(toxic) < 3 or len(ordinary) < 3:
+    """Fit on labelled texts: two thirds train the dictionaries, one third calibrates; None if a class has no texts.
+
+    A single text of a class serves both.
+    """
+    if not toxic or not ordinary:
         return None
-    fit_toxic, fit_ordinary = toxic[:len(toxic) * 2 // 3], ordinary[:len(ordinary) * 2 // 3]
+    fit_toxic, fit_ordinary = (texts[:max(1, len(texts) * 2 // 3)] for texts in (toxic, ordinary))
+    rest_toxic, rest_ordinary = toxic[len(fit_toxic):] or toxic, ordinary[len(fit_ordinary):] or ordinary
     usual = _contexts(fit_ordinary)
     least = max(3, len(fit_toxic) // 100)
     telling = {w for w, n in _contexts(fit_toxic).items() if n >= least and usual.get(w, 0) <= 0.02 * n}
@@ -125,8 +129,8 @@ def train(toxic: list[str], ordinary: list[str]) -> ToxicityModel | None:
     contents = (_trained(ORDINARY_BYTES, pieces, 64),
                 _trained(max(256, min(TOXIC_BYTES, sum(map(len, samples)) // 10)), samples, 24))
 
-    texts = toxic[len(fit_toxic):] + ordinary[len(fit_ordinary):]
-    is_toxic = np.arange(len(texts)) < len(toxic) - len(fit_toxic)
+    texts = rest_toxic + rest_ordinary
+    is_toxic = np.arange(len(texts)) < len(rest_toxic)
     seen = np.zeros((2, MAX_LENGTH * MAX_LENGTH))
     windows = [(np.unique(text * MAX_LENGTH ** 2 + window), first) for first, _, text, window in
                WindowLengths(*contents)(pa.array(texts, pa.string()))]
@@ -145,12 +149,21 @@ def train(toxic: list[str], ordinary: list[str]) -> ToxicityModel | None:
     return ToxicityModel(*contents, np.clip(scaled, 0.0, 1.0))
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, label: int, limit: int) -> list[str]:
-    """At most ``limit`` texts of a class, outside the held-out quarter, in the order of a hash of their id."""
-    chosen = labels.where((F.col("toxic") == label) & ~held_out(F.col("doc_id"))).select("doc_id").distinct()
+def training_texts(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[str]]:
+    """Toxic and ordinary texts outside the held-out quarter, about as many as the limits allow.
+
+    The ids are drawn first, by a hash, so only the texts of the sample leave their tasks.
+    """
+    usable = (labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    sizes = dict(usable.groupBy("toxic").count().collect())
+    share = F.when(F.col("toxic") == 1, MAX_TOXIC / sizes.get(1, 1)).otherwise(MAX_ORDINARY / sizes.get(0, 1))
+    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 30)) / 2 ** 30 < share)
+    # Rows that share an id fold within their task.
     rows = (docs.select("doc_id", "text").where(F.length("text").between(1, MAX_TRAINING_CHARS))
-            .join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(limit).collect())
-    return [row["text"] for row in rows]
+            .join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+            .orderBy(F.xxhash64("doc_id")).collect())
+    return [r["text"] for r in rows if r["toxic"] == 1], [r["text"] for r in rows if r["toxic"] == 0]
 
 
 def held_out(doc_id: Column) -> Column:
@@ -166,7 +179,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows are each scored; an empty table gives an empty result.  Without
     labelled texts of both classes every score is 0.
     """
-    model = train(training_texts(docs, labels, 1, MAX_TOXIC), training_texts(docs, labels, 0, MAX_ORDINARY))
+    model = train(*training_texts(docs, labels))
     source = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("text").cast("string"))
     key_type = source.schema["doc_id"].dataType.simpleString()
 
