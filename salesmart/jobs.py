@@ -13,19 +13,22 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators.materialise import materialise
 from salesmart.operators.versions import decide_versions, split_versions
-from salesmart.plans import approx, dashboard, dimensions, insights, models, quality, reports, restatements, staging
+from salesmart.plans import (approx, catalogue, cohorts, dashboard, dimensions, filter_cube, history, insights, models,
+                             quality, reports, restatements, staging)
 from salesmart.plans.delivery import ingest_delivery, merge_and_write
+from salesmart.plans.extract_refresh import refresh_extract
 from salesmart.plans.facts import extract_rows
 from salesmart.plans.facts import wide_extract as flatten
 from salesmart.plans.quality import quality_gate
 from salesmart.plans.warehouse import KEY_CHECKS, build_star, full_refresh, publish_extract
 from salesmart.session import job_root, work_dir
-from salesmart.sinks.snapshots import new_run_id, publish, run_path, write_new
+from salesmart.sinks.snapshots import latest_published, new_run_id, publish, run_path, write_new
 from salesmart.sources.csv_delivery import parse_delivery
-from salesmart.sources.tables import read_input, read_inputs
+from salesmart.sources.tables import InputTables, read_input, read_inputs
 from salesmart.streaming.common import stream_table
 from salesmart.streaming.delivery import DeliveryStreamPaths, delivery_staging, ingest_delivery_stream
 from salesmart.streaming.monitor import (load_monitor_totals, load_monitor_view, return_status_totals,
@@ -231,16 +234,17 @@ def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wide_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """The star flattened into the 24-column dataset dashboards read."""
-    return flatten(_star(spark, folder).star)
+    """The 24-column dataset dashboards read, without building the warehouse."""
+    return _extract(spark, folder)
 
 
 def star_schema_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Full warehouse refresh into a new run; returns each written table's row count.
 
-    The run is published only when every quality check passes; until then readers keep the one before.
+    The run holds the findings of every quality check.  Broken keys keep it unpublished; long texts
+    and large amounts, which the stored types can hold, do not.
     """
-    return full_refresh(spark, _inputs(spark, folder), job_root(spark, "warehouse")).row_counts
+    return full_refresh(spark, _inputs(spark, folder), job_root(spark, "warehouse"), blocking=KEY_CHECKS).row_counts
 
 
 def bi_extract_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,9 +252,31 @@ def bi_extract_publish(spark: SparkSession, folder: str) -> DataFrame:
 
     Broken keys stop the publication; long texts and large amounts, which dashboards can show, do not.
     """
-    star = _star(spark, folder).star
+    extract, gate = _checked_extract(spark, _inputs(spark, folder))
+    return publish_extract(spark, extract, gate, job_root(spark, "bi_extract"), blocking=KEY_CHECKS)
+
+
+def incremental_delivery_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the CSV delivery and rewrite only the months of the extract that it changes; returns those changes.
+
+    ``root`` names the folder of the extract to bring up to date.  Without one, the extract of the
+    tables as they were before the delivery is published to a new folder first.
+    """
+    inputs = _inputs(spark, folder)
+    root = root or work_dir(spark, "incremental-extract")
+    if latest_published(spark, root) is None:
+        refresh_extract(spark, *_checked_extract(spark, inputs), root, blocking=KEY_CHECKS)
+    merged = merge_and_write(spark, _current(spark, folder), parse_delivery(inputs.landing_csv), f"{root}/staging")
+    # One version of each line is left, so any load time will do.
+    inputs = replace(inputs, order_lines=merged.withColumn("loaded_at", F.timestamp_seconds(F.lit(0))))
+    return refresh_extract(spark, *_checked_extract(spark, inputs), root, blocking=KEY_CHECKS)
+
+
+def _checked_extract(spark: SparkSession, inputs: InputTables) -> tuple[DataFrame, DataFrame]:
+    """The extract and the findings of the quality gate on the star it comes from."""
+    star = build_star(spark, inputs).star
     star = replace(star, sales_fact=materialise(star.sales_fact, "sales-fact"))  # read by the gate and the extract
-    return publish_extract(spark, flatten(star), quality_gate(star), job_root(spark, "bi_extract"), blocking=KEY_CHECKS)
+    return flatten(star), quality_gate(star)
 
 
 def warehouse_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,7 +343,8 @@ def layer_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # --- dashboard tables ------------------------------------------------------
 
 def _extract(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return extract_rows(_inputs(spark, folder), list(columns))
+    """The extract's rows with the named columns, or with all."""
+    return extract_rows(_inputs(spark, folder), list(columns) or None)
 
 
 def month_vs_last_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -546,6 +573,40 @@ def segment_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
         _extract(spark, folder, "order_date", "order_id", "segment", "sales_amount", "profit"))
 
 
+def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every order line with the time in which it held, written as a new run."""
+    lines = history.order_line_history(read_input(spark, folder, "order_lines"))
+    return _write_run(spark, "order_line_history", {"order_line_history": lines})["order_line_history"]
+
+
+def reported_profit_triangle(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of each order month as known at the end of every later month."""
+    return history.reported_profit_triangle(read_input(spark, folder, "order_lines"))
+
+
+def dashboard_filter_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly metrics for every combination of the four dashboard filters, written as a new run."""
+    cube = filter_cube.dashboard_filter_cube(materialise(_extract(
+        spark, folder, "order_date", "order_id", "customer_id", "sales_amount", "profit", "quantity",
+        "discount_percent", *filter_cube.FILTERS), "cube-lines"))
+    return _write_run(spark, "filter_cube", {"filter_cube": cube})["filter_cube"]
+
+
+def product_id_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Products told apart within their id, with spellings of one name merged."""
+    return catalogue.product_id_repair(_current(spark, folder, *dimensions.PRODUCT_COLUMNS))
+
+
+def subcategory_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Which subcategories orders hold together more often than by chance."""
+    return catalogue.subcategory_affinity(_current(spark, folder, "order_id", "subcategory"))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers won per month, and how many of them order again in later months."""
+    return cohorts.customer_cohort_retention(_extract(spark, folder, "order_date", "customer_id", "sales_amount"))
+
+
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension sorted by product id, with its row count on every row."""
     return quality.table_preview(product_dim(spark, folder), ["product_id"])

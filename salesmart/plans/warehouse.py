@@ -117,17 +117,23 @@ def full_refresh(spark: SparkSession, inputs: InputTables, root: str,
                          counts, failed == 0)
 
 
+def pass_gate(spark: SparkSession, gate: DataFrame, root: str, run_id: str, blocking: tuple[str, ...]) -> None:
+    """Write the findings of the quality gate into a run; raise :class:`PublishRefused` when a blocking check failed."""
+    path = write_new(gate, run_path(root, run_id, "_quality_gate"))
+    failed = blocking_failures(spark.read.schema(gate.schema).parquet(path), blocking)
+    if failed:
+        raise PublishRefused(f"{failed} blocking quality checks failed; see {path}")
+
+
 def publish_extract(spark: SparkSession, extract: DataFrame, gate: DataFrame, root: str,
                     blocking: tuple[str, ...] = GATE_CHECKS) -> DataFrame:
     """Write the extract partitioned by ``year_month`` as a new run, publish it, read it back.
 
-    Refuses (raises :class:`PublishRefused`) when a blocking check of the
-    quality gate failed; nothing is published then.
+    The findings of the quality gate are written into the run first.  When a
+    blocking check failed, nothing else is, and :class:`PublishRefused` is raised.
     """
-    failed = blocking_failures(gate, blocking)
-    if failed:
-        raise PublishRefused(f"{failed} blocking quality checks failed; extract not published")
     run_id = new_run_id()
+    pass_gate(spark, gate, root, run_id, blocking)
     path = write_new(extract.select(*WIDE_EXTRACT_COLUMNS), run_path(root, run_id, "wide_extract"),
                      partition_by=["year_month"])
     publish(spark, root, run_id)

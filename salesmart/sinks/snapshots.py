@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,7 +53,12 @@ def publish(spark: SparkSession, root: str, run_id: str) -> None:
 
 
 def latest_published(spark: SparkSession, root: str) -> str | None:
-    """The newest published run id under ``root``, or None."""
-    log = spark.read.schema(PUBLICATION_SCHEMA).parquet(f"{root.rstrip('/')}/_published")
+    """The newest published run id under ``root``, or None where nothing was published yet."""
+    try:
+        log = spark.read.schema(PUBLICATION_SCHEMA).parquet(f"{root.rstrip('/')}/_published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     row = log.agg(F.max("run_id").alias("run_id")).first()
     return row["run_id"] if row else None

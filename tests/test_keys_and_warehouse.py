@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,9 @@ def test_gate_blocks_strict_publish(spark, inputs, tmp_path):
     assert ("sales_fact", "sales_amount") in failed or ("product_dim", "product_name") in failed
     with pytest.raises(PublishRefused):
         publish_extract(spark, wide_extract(star), gate, str(tmp_path / "strict"))
+    assert latest_published(spark, str(tmp_path / "strict")) is None
+    recorded = spark.read.parquet(str(tmp_path / "strict" / "runs" / "*" / "_quality_gate"))
+    assert recorded.exceptAll(gate).isEmpty() and not recorded.where("not passed").isEmpty()
     root = str(tmp_path / "bi")
     extract = wide_extract(star)
     published = publish_extract(spark, extract, gate, root, blocking=KEY_CHECKS)
@@ -101,3 +105,20 @@ def test_second_call_of_a_job_becomes_the_newest_run(spark, data_dir):
         runs.append(latest_published(spark, job_root(spark, "shipping")))
         assert runs[-1] in written.inputFiles()[0]
     assert runs[0] < runs[1]
+
+
+def test_refresh_job_publishes_with_accepted_findings(spark, data_dir):
+    from salesmart import jobs
+    from salesmart.session import job_root
+    root = job_root(spark, "warehouse")
+    counts = dict(jobs.star_schema_full_refresh(spark, os.path.join(data_dir, "sf0.001")).collect())
+    run = latest_published(spark, root)
+    assert spark.read.parquet(f"{root}/runs/{run}/sales_fact").count() == counts["sales_fact"]
+    assert not spark.read.parquet(f"{root}/runs/{run}/_quality_gate").where("not passed").isEmpty()
+
+
+def test_duplicate_keys_stop_any_publication(spark, inputs, tmp_path):
+    star = build_star(spark, inputs).star
+    doubled = replace(star, sales_fact=star.sales_fact.unionByName(star.sales_fact.limit(1)))
+    with pytest.raises(PublishRefused):
+        publish_extract(spark, wide_extract(doubled), quality_gate(doubled), str(tmp_path), blocking=KEY_CHECKS)
