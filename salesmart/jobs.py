@@ -11,14 +11,15 @@ ones before it.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.materialise import materialise
 from salesmart.operators.versions import decide_versions, split_versions
-from salesmart.plans import (approx, catalogue, cohorts, dashboard, dimensions, filter_cube, history, insights, models,
-                             quality, reports, restatements, staging)
+from salesmart.plans import (approx, catalogue, cohorts, dashboard, dimensions, filter_cube, history, identities, insights,
+                             models, place_repair, quality, reports, restatements, shifts, staging)
 from salesmart.plans.delivery import ingest_delivery, merge_and_write
 from salesmart.plans.extract_refresh import refresh_extract
 from salesmart.plans.facts import extract_rows
@@ -172,6 +173,24 @@ def manager_profit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.manager_profit(lines, read_input(spark, folder, "region_managers"))
 
 
+def kpi_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all sales reports as tables of one run, from one state of the input; returns their row counts."""
+    lines = materialise(_current(spark, folder), "report-lines")
+    notices, managers = read_input(spark, folder, "returned_orders"), read_input(spark, folder, "region_managers")
+    made = {
+        "profit_yoy_monthly": reports.profit_yoy_monthly(lines), "yearly_kpi_change": reports.yearly_kpi_change(lines),
+        "orders_yoy_monthly": reports.orders_yoy_monthly(lines), "discount_yoy_monthly": reports.discount_yoy_monthly(lines),
+        "customers_yoy_monthly": reports.customers_yoy_monthly(lines),
+        "sales_per_customer_yoy": reports.sales_per_customer_yoy(lines),
+        "returns_by_state": reports.returns_by_state(lines, notices), "profit_by_month": reports.profit_by_month(lines),
+        "category_month_breakdown": reports.category_month_breakdown(lines),
+        "top_product_days": reports.top_product_days(lines), "manager_profit": reports.manager_profit(lines, managers)}
+    written = _write_run(spark, "kpi_reports", made)
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count")
+        for name, df in written.items()])
+
+
 # --- warehouse -------------------------------------------------------------
 
 def _inputs(spark: SparkSession, folder: str):
@@ -607,6 +626,25 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.customer_cohort_retention(_extract(spark, folder, "order_date", "customer_id", "sales_amount"))
 
 
+def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Web shop accounts grouped by the customer they belong to."""
+    return identities.customer_identity_groups(read_input(spark, folder, "customer_accounts"))
+
+
+def place_gap_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with a gap in their place, completed where only one full place fits; written as a new run."""
+    repaired = staging.repair_postal_codes(
+        _current(spark, folder, *place_repair.PLACE), read_input(spark, folder, "postal_fixes"))
+    places = place_repair.place_gap_repair(materialise(repaired, "repaired-places"))
+    return _write_run(spark, "place_gap_repair", {"repaired_places": places})["repaired_places"]
+
+
+def sales_shift_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which the sales of a category in a state moved to another level."""
+    return shifts.sales_shift_detection(materialise(
+        _extract(spark, folder, "order_date", "state", "category", "sales_amount"), "shift-lines"))
+
+
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension sorted by product id, with its row count on every row."""
     return quality.table_preview(product_dim(spark, folder), ["product_id"])

@@ -64,12 +64,23 @@ POSTAL_FIXES_SCHEMA = T.StructType([
     T.StructField("postal_code", T.StringType()),
 ])
 
+CUSTOMER_ACCOUNTS_SCHEMA = T.StructType([
+    T.StructField("account_id", T.LongType()),
+    T.StructField("customer_name", T.StringType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("postal_code", T.StringType()),
+    T.StructField("registered_on", T.DateType()),
+])
+
 INPUT_SCHEMAS = {
     "order_lines": ORDER_LINE_SCHEMA,
     "landing_csv": LANDING_CSV_SCHEMA,
     "returned_orders": RETURNED_ORDERS_SCHEMA,
     "region_managers": REGION_MANAGERS_SCHEMA,
     "postal_fixes": POSTAL_FIXES_SCHEMA,
+    "customer_accounts": CUSTOMER_ACCOUNTS_SCHEMA,
 }
 
 # Declared text lengths of the warehouse columns (characters).

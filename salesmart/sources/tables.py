@@ -51,4 +51,4 @@ class InputTables:
 
 
 def read_inputs(spark: SparkSession, folder: str) -> InputTables:
-    return InputTables(**{name: read_input(spark, folder, name) for name in INPUT_SCHEMAS})
+    return InputTables(**{name: read_input(spark, folder, name) for name in InputTables.__dataclass_fields__})
