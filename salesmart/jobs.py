@@ -35,6 +35,7 @@ from salesmart.streaming.delivery import DeliveryStreamPaths, delivery_staging,
 from salesmart.streaming.monitor import (load_monitor_totals, load_monitor_view, return_status_totals,
                                          return_status_view, run_totals)
 from salesmart.streaming.monthly_profit import monthly_profit_view, run_monthly_profit
+from salesmart.streaming.returned_sales import returned_sales_view, run_returned_sales
 
 
 def _current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -540,6 +541,13 @@ def streaming_return_status(spark: SparkSession, folder: str, root: str | None =
     return return_status_view(spark, f"{root}/log")
 
 
+def streaming_returned_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream order lines and return notices into the returned sales of each state."""
+    root = root or work_dir(spark, "returned_sales_stream")
+    run_returned_sales(stream_table(spark, folder, "order_lines"), stream_table(spark, folder, "returned_orders"), root)
+    return returned_sales_view(spark, root)
+
+
 # --- quarantines -------------------------------------------------------------
 
 def staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:

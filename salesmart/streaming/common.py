@@ -13,6 +13,11 @@ from salesmart.schemas import INPUT_SCHEMAS
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streaming queries started from now on keep their state in RocksDB."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` (a file or a folder of files) as a stream.

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions.dates import utc_day
 from salesmart.plans.staging import is_yes
-from salesmart.streaming.common import append_batches, latest_per_key, run_available
+from salesmart.streaming.common import append_batches, keep_state_on_disk, latest_per_key, run_available
 
 LATE_AFTER_DAYS = 30
 
@@ -50,6 +50,7 @@ def return_status_totals(returned_orders: DataFrame) -> DataFrame:
 
 
 def run_totals(totals: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
+    keep_state_on_disk(totals.sparkSession)
     writer = (totals.writeStream.outputMode("update").foreachBatch(append_batches(log_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer

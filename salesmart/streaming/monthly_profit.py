@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from salesmart.functions.dates import month_start
 from salesmart.plans.staging import CURRENT_LINES_CTE
 from salesmart.schemas import ORDER_LINE_COLUMNS
-from salesmart.streaming.common import run_available
+from salesmart.streaming.common import keep_state_on_disk, run_available
 
 # The state function is shipped to the Python workers by value, so they need
 # not have this package installed.
@@ -170,6 +170,7 @@ def _append_monthly(out: str):
 
 
 def run_monthly_profit(order_lines: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
+    keep_state_on_disk(order_lines.sparkSession)
     writer = (contribution_deltas(order_lines).writeStream.outputMode("append")
               .foreachBatch(_append_monthly(log_path)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer

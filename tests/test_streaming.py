@@ -18,6 +18,7 @@ from salesmart.streaming.delivery import DeliveryStreamPaths, delivery_staging,
 from salesmart.streaming.monitor import (load_monitor_totals, load_monitor_view, return_status_totals,
                                          return_status_view, run_totals)
 from salesmart.streaming.monthly_profit import monthly_profit_view, run_monthly_profit
+from salesmart.streaming.returned_sales import returned_sales_view, run_returned_sales
 from tests.builders import line
 
 
@@ -93,6 +94,26 @@ def test_monitors_survive_restart(spark, data_dir, tmp_path):
     assert status == {r.order_id: r.returned for r in return_status_totals(notices).collect()}
 
 
+def test_returned_sales_in_any_order_of_arrival(spark, tmp_path):
+    """Notices before and after their lines, and a correction that moves a line to another order and state."""
+    t0 = dt.datetime(2021, 1, 1)
+    arrivals = [
+        ([line(1, order_id="A", state="Ohio", sales=10, profit=1, loaded_at=t0),
+          line(2, order_id="B", state="Ohio", sales=20, profit=2, loaded_at=t0)], [("B", " yes "), ("C", "No"), (None, "Yes")]),
+        ([line(1, order_id="C", state="Utah", sales=11, profit=None, loaded_at=t0.replace(month=2)),
+          line(3, order_id=None, state="Ohio", sales=5, profit=5, loaded_at=t0)], [("C", "YES"), ("B", "Yes")]),
+        ([line(1, order_id="A", state="Ohio", sales=10, profit=1, loaded_at=t0)], [("A", "Yes")])]
+    root, seen = str(tmp_path), []
+    for i, (lines, notices) in enumerate(arrivals):
+        spark.createDataFrame(lines, ORDER_LINE_SCHEMA).write.parquet(f"{root}/in/lines/{i}")
+        spark.createDataFrame(notices, RETURNED_ORDERS_SCHEMA).write.parquet(f"{root}/in/notices/{i}")
+        run_returned_sales(stream_path(spark, f"{root}/in/lines/*", ORDER_LINE_SCHEMA),
+                           stream_path(spark, f"{root}/in/notices/*", RETURNED_ORDERS_SCHEMA), f"{root}/out")
+        seen.append({r[0]: tuple(map(int, r[1:])) for r in returned_sales_view(spark, f"{root}/out").collect()})
+    both = {"Ohio": (1, 20, 2), "Utah": (1, 11, 0)}
+    assert seen == [{"Ohio": (1, 20, 2)}, both, both]
+
+
 def test_load_day_is_utc_in_any_session_zone(spark):
     import datetime as dt2
     from salesmart.functions.dates import utc_day
