@@ -21,6 +21,7 @@ from salesmart.operators.versions import decide_versions, split_versions
 from salesmart.plans import (approx, catalogue, cohorts, dashboard, dimensions, filter_cube, history, identities, insights,
                              models, place_repair, quality, reports, restatements, shifts, staging)
 from salesmart.plans.delivery import ingest_delivery, merge_and_write
+from salesmart.plans.delta_load import load_delta
 from salesmart.plans.extract_refresh import refresh_extract
 from salesmart.plans.facts import extract_rows
 from salesmart.plans.facts import wide_extract as flatten
@@ -286,12 +287,31 @@ def incremental_delivery_refresh(spark: SparkSession, folder: str, root: str | N
     root = root or work_dir(spark, "incremental-extract")
     if latest_published(spark, root) is None:
         refresh_extract(spark, *_checked_extract(spark, inputs), root, blocking=KEY_CHECKS)
-    merged = merge_and_write(spark, _current(spark, folder), parse_delivery(inputs.landing_csv), f"{root}/staging")
-    # One version of each line is left, so any load time will do.
-    inputs = replace(inputs, order_lines=merged.withColumn("loaded_at", F.timestamp_seconds(F.lit(0))))
+    inputs = _with_delivery(spark, inputs, f"{root}/staging")
     return refresh_extract(spark, *_checked_extract(spark, inputs), root, blocking=KEY_CHECKS)
 
 
+def star_schema_delta_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the CSV delivery into the star schema, keeping all dimension keys; returns each table's changes.
+
+    ``root`` names the folder of the warehouse to bring up to date.  Without one, the warehouse of the
+    tables as they were before the delivery is built in a new folder first.
+    """
+    inputs = _inputs(spark, folder)
+    root = root or work_dir(spark, "delta-warehouse")
+    if latest_published(spark, root) is None:
+        full_refresh(spark, inputs, root, blocking=KEY_CHECKS)
+    return load_delta(spark, _with_delivery(spark, inputs, f"{root}/staging"), root, blocking=KEY_CHECKS)
+
+
+def _with_delivery(spark: SparkSession, inputs: InputTables, root: str) -> InputTables:
+    """The inputs with the CSV delivery merged into the order lines; staging and quarantine are written to ``root``."""
+    current = staging.staging_versions(inputs.order_lines).current
+    merged = merge_and_write(spark, current, parse_delivery(inputs.landing_csv), root)
+    # One version of each line is left, so any load time will do.
+    return replace(inputs, order_lines=merged.withColumn("loaded_at", F.timestamp_seconds(F.lit(0))))
+
+
 def _checked_extract(spark: SparkSession, inputs: InputTables) -> tuple[DataFrame, DataFrame]:
     """The extract and the findings of the quality gate on the star it comes from."""
     star = build_star(spark, inputs).star
@@ -357,7 +377,8 @@ def yearly_totals_iso(spark: SparkSession, folder: str) -> DataFrame:
 def layer_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, sales and profit of staging, fact and extract side by side."""
     build = _star(spark, folder)
-    return quality.layer_totals(build.current, build.star.sales_fact, flatten(build.star))
+    star = replace(build.star, sales_fact=materialise(build.star.sales_fact, "sales-fact"))
+    return quality.layer_totals(build.current, star.sales_fact, flatten(star))
 
 
 # --- dashboard tables ------------------------------------------------------

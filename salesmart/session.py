@@ -1,8 +1,8 @@
 """Spark session settings and the shared work folder.
 
 Jobs that must cut lineage (surrogate keys, materialised staging) write into
-the folder the cluster names in ``spark.checkpoint.dir``, or into Spark's
-warehouse folder where that is not set; both are shared by all executors.
+the folder the cluster names in ``spark.checkpoint.dir``.  Only a local session
+may leave that unset; Spark's warehouse folder then takes its place.
 """
 
 from __future__ import annotations
@@ -58,6 +58,10 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
 
 def _warehouse_folder(spark: SparkSession) -> str:
+    """Spark's warehouse; by default it lies on the driver's own disk, which serves only a local session."""
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/salesmart-work"
 
 

@@ -122,3 +122,20 @@ def test_duplicate_keys_stop_any_publication(spark, inputs, tmp_path):
     doubled = replace(star, sales_fact=star.sales_fact.unionByName(star.sales_fact.limit(1)))
     with pytest.raises(PublishRefused):
         publish_extract(spark, wide_extract(doubled), quality_gate(doubled), str(tmp_path), blocking=KEY_CHECKS)
+
+
+def test_delta_load_keeps_keys_and_repeats_without_changes(spark, data_dir, tmp_path):
+    from salesmart import jobs
+    from salesmart.plans.delta_load import published_star
+    folder, root = os.path.join(data_dir, "sf0.001"), str(tmp_path)
+    full_refresh(spark, read_inputs(spark, folder), root, blocking=KEY_CHECKS)
+    before = published_star(spark, root)
+    first = {r["table_name"]: r for r in jobs.star_schema_delta_load(spark, folder, root).collect()}
+    after = published_star(spark, root)
+    assert first["sales_fact"]["rows_added"] > 0 and first["customer_dim"]["rows_removed"] == 0
+    for name, table in before.tables().items():
+        if name != "sales_fact":
+            assert table.exceptAll(getattr(after, name)).isEmpty()
+    assert after.sales_fact.join(after.product_dim, "prod_id").count() == first["sales_fact"]["rows_after"]
+    again = jobs.star_schema_delta_load(spark, folder, root).collect()
+    assert all(r["rows_added"] == r["rows_changed"] == r["rows_removed"] == 0 for r in again)
