@@ -25,6 +25,9 @@ WINDOW = 13
 # Everything but letters, digits and characters beyond ASCII separates words.
 BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Documents are searched in pieces of so many words, so that a found tile never carries a whole long text.
+# Every tile length from 1 to 7 divides it.
+PIECE = 420
 # Words of benchmark text whose windows are broadcast at a time.
 BLOCK_WORDS = 500_000
 
@@ -60,12 +63,25 @@ def benchmark_windows(items: DataFrame, id_column: str = "item_id", text_column:
             lambda at: _joined(F.col("words"), at, F.col("size")))).alias("window")).distinct()
 
 
+def _pieces(words: Column) -> Column:
+    """Pieces of a text: ``words`` from number ``first`` on, of which ``own`` after the first ``margin`` are the piece's own.
+
+    The others lie within a window of them, on either side.
+    """
+    def piece(k: Column) -> Column:
+        first = F.greatest(k * PIECE - (WINDOW - 1), F.lit(0))
+        return F.struct(first.alias("first"), (k * PIECE - first).alias("margin"),
+                        F.least(F.size(words) - k * PIECE, F.lit(PIECE)).alias("own"),
+                        F.slice(words, first + 1, PIECE + 2 * (WINDOW - 1)).alias("words"))
+    return F.transform(_positions(F.ceil(F.size(words) / PIECE).cast("int")), piece)
+
+
 def _tiles(length: int) -> Column:
-    """Consecutive tiles of ``length`` words that cut up the column ``words``."""
-    words = F.col("words")
-    return F.transform(_positions(F.floor(F.size(words) / length).cast("int")), lambda k: F.struct(
-        F.lit(length).alias("tile"), (k * length).alias("at"),
-        _tile_hash(_joined(words, k * length, length)).alias("hash")))
+    """Consecutive tiles of ``length`` words that cut up a piece's own words."""
+    at = lambda k: F.col("margin") + k * length
+    return F.transform(_positions(F.floor(F.col("own") / length).cast("int")), lambda k: F.struct(
+        F.lit(length).alias("tile"), at(k).alias("at"),
+        _tile_hash(_joined(F.col("words"), at(k), length)).alias("hash")))
 
 
 def _windows_around(size: int) -> Column:
@@ -87,11 +103,13 @@ def _hits_of_block(docs: DataFrame, windows: DataFrame) -> DataFrame:
     tiles = windows.select(F.explode(F.transform(
         _positions(F.col("size") - tile + 1), lambda at: _tile_hash(_joined(window_words, at, tile)))).alias("hash"))
 
-    found = (docs.select("doc_id", "words", F.explode(F.concat(*map(_tiles, tile_sizes))).alias("t"))
-             .select("doc_id", "words", "t.tile", "t.at", "t.hash")
+    pieces = docs.select("doc_id", F.inline(_pieces(F.col("words"))))
+    found = (pieces.select("doc_id", "first", "words", F.explode(F.concat(*map(_tiles, tile_sizes))).alias("t"))
+             .select("doc_id", "first", "words", "t.tile", "t.at", "t.hash")
              .join(F.broadcast(tiles.distinct()), "hash", "left_semi"))
     around = F.flatten(F.array_compact(F.array(*map(_windows_around, sizes))))
-    candidates = found.select("doc_id", F.explode(around).alias("w")).select("doc_id", "w.*")
+    candidates = found.select("doc_id", "first", F.explode(around).alias("w")).select(
+        "doc_id", (F.col("first") + F.col("w.start")).alias("start"), "w.size", "w.window")
     by_window = windows.groupBy("size", "window").agg(F.collect_set("item_id").alias("items"))
     return candidates.join(F.broadcast(by_window), ["size", "window"]).select("doc_id", "start", "size", "items")
 
