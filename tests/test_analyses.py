@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesmart import jobs
 from salesmart.plans.identities import customer_identity_groups
 from salesmart.plans.shifts import level_parts, sales_shift_detection
+from tests.builders import write_inputs
 
 
 def naive_parts(values, start=0):
@@ -71,3 +72,10 @@ def test_history_agrees_with_the_current_lines(spark, data_dir):
     present = jobs.order_line_history(spark, folder).where("valid_to is null").drop("valid_from", "valid_to")
     current = jobs.staging_latest_versions(spark, folder).drop("loaded_at")
     assert present.exceptAll(current).isEmpty() and current.exceptAll(present).isEmpty()
+
+
+def test_analyses_of_empty_tables(spark, tmp_path):
+    folder = write_inputs(spark, str(tmp_path))
+    for job in (jobs.order_line_history, jobs.reported_profit_triangle, jobs.dashboard_filter_cube, jobs.product_id_repair,
+                jobs.subcategory_affinity, jobs.customer_cohort_retention, jobs.sales_shift_detection, jobs.place_gap_repair):
+        assert job(spark, folder).isEmpty()
