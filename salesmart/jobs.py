@@ -11,12 +11,13 @@ ones before it.
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.materialise import materialise
+from salesmart.operators.together import run_together
 from salesmart.operators.versions import decide_versions, split_versions
 from salesmart.plans import (approx, catalogue, cohorts, dashboard, dimensions, filter_cube, history, identities, insights,
                              models, place_repair, quality, reports, restatements, shifts, staging)
@@ -62,9 +63,9 @@ class _Run:
 def _write_run(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write a job's tables as one new run, publish it, read them back."""
     run = _Run(spark, job)
-    written = {name: run.write(name, df) for name, df in tables.items()}
+    written = run_together(spark, [partial(run.write, name, df) for name, df in tables.items()])
     run.publish()
-    return written
+    return dict(zip(tables, written))
 
 
 # --- staging ---------------------------------------------------------------

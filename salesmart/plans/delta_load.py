@@ -8,13 +8,15 @@ built on the extended dimensions, so a line that did not change keeps its row.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.keys import with_surrogate_key
 from salesmart.operators.materialise import materialise
+from salesmart.operators.together import run_together
 from salesmart.operators.versions import row_digest
 from salesmart.plans import dimensions as dims
 from salesmart.plans.delivery import MERGED_LINES_CTE
@@ -64,10 +66,13 @@ def load_delta(spark: SparkSession, inputs: InputTables, root: str, blocking: tu
     def write(name: str, df: DataFrame) -> DataFrame:
         return spark.read.schema(df.schema).parquet(write_new(df, run_path(root, run_id, name)))
 
-    wanted = {"geography_dim": dims.geography_dim(lines, inputs.region_managers), "shipping_dim": dims.shipping_dim(lines),
-              "customer_dim": dims.customer_dim(lines), "product_dim": dims.product_dim(lines),
-              "discount_dim": dims.discount_dim(lines)}
-    tables = {name: write(name, extend_dimension(getattr(before, name), df)) for name, df in wanted.items()}
+    def extend(build: Callable[..., DataFrame], *sources: DataFrame) -> DataFrame:
+        return write(build.__name__, extend_dimension(getattr(before, build.__name__), build(*sources)))
+
+    builds = [(dims.geography_dim, lines, inputs.region_managers), (dims.shipping_dim, lines), (dims.customer_dim, lines),
+              (dims.product_dim, lines), (dims.discount_dim, lines)]
+    extended = run_together(spark, [partial(extend, *build) for build in builds])
+    tables = {build.__name__: df for (build, *_), df in zip(builds, extended)}
     tables["sales_fact"] = write("sales_fact", sales_fact(lines, inputs.returned_orders, *tables.values()))
     for name in ("calendar_dim", "order_status_dim"):
         tables[name] = write(name, getattr(before, name))

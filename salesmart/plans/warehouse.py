@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.materialise import materialise as materialise_df
+from salesmart.operators.together import run_together
 from salesmart.plans import dimensions as dims
 from salesmart.plans.facts import Star, sales_fact, wide_extract
 from salesmart.plans.quality import (GATE_CHECKS, blocking_failures, null_geography_audit, quality_gate,
                                      row_reconciliation)
 from salesmart.plans.staging import repair_postal_codes, staging_versions
 from salesmart.schemas import WIDE_EXTRACT_COLUMNS
-from salesmart.sinks.snapshots import new_run_id, publish, run_path, write_new
+from salesmart.sinks.snapshots import new_run_id, publish, run_path, write_new, write_tables
 from salesmart.sources.tables import InputTables
 
 # Every failed check stops publication unless the caller names fewer.  Text-length
@@ -61,11 +62,13 @@ def build_star(spark: SparkSession, inputs: InputTables, calendar_start: str = d
     repaired = repair_postal_codes(current, fixes)
     if materialise:
         repaired = materialise_df(repaired, "repaired-staging")
-    geography = dims.geography_dim(repaired, inputs.region_managers)
-    shipping = dims.shipping_dim(repaired)
-    customers = dims.customer_dim(repaired)
-    products = dims.product_dim(repaired)
-    discounts = dims.discount_dim(repaired)
+    geography, shipping, customers, products, discounts = run_together(spark, [
+        lambda: dims.geography_dim(repaired, inputs.region_managers),
+        lambda: dims.shipping_dim(repaired),
+        lambda: dims.customer_dim(repaired),
+        lambda: dims.product_dim(repaired),
+        lambda: dims.discount_dim(repaired),
+    ])
     fact = sales_fact(repaired, inputs.returned_orders, geography, shipping, customers, products, discounts)
     star = Star(
         calendar_dim=dims.calendar_dim(spark, calendar_start, calendar_end),
@@ -94,16 +97,10 @@ def full_refresh(spark: SparkSession, inputs: InputTables, root: str,
     run_id = new_run_id()
     build = build_star(spark, inputs, calendar_start, calendar_end, postal_fixes,
                        audited=lambda audit: write_new(audit, run_path(root, run_id, "_audit_null_geography")))
-    write_new(build.quarantine, run_path(root, run_id, "_quarantine_versions"))
-    written = {}
-    for name, df in build.star.tables().items():
-        path = write_new(df, run_path(root, run_id, name))
-        written[name] = spark.read.parquet(path)
-    star = Star(**written)
-    gate = quality_gate(star)
-    write_new(gate, run_path(root, run_id, "_quality_gate"))
-    reconciliation = row_reconciliation(build.current, star.sales_fact)
-    write_new(reconciliation, run_path(root, run_id, "_row_reconciliation"))
+    write_tables(spark, root, run_id, {"_quarantine_versions": build.quarantine, **build.star.tables()})
+    star = Star(**{name: spark.read.parquet(run_path(root, run_id, name)) for name in build.star.tables()})
+    write_tables(spark, root, run_id, {"_quality_gate": quality_gate(star),
+                                       "_row_reconciliation": row_reconciliation(build.current, star.sales_fact)})
     gate = spark.read.parquet(run_path(root, run_id, "_quality_gate"))
     failed = blocking_failures(gate, blocking)
     if failed == 0:

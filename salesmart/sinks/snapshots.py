@@ -13,12 +13,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.operators.together import run_together
+
 PUBLICATION_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("published_at", T.TimestampType()),
@@ -45,6 +48,11 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     return path
 
 
+def write_tables(spark: SparkSession, root: str, run_id: str, tables: dict[str, DataFrame]) -> None:
+    """Write tables that do not depend on each other into a run, side by side."""
+    run_together(spark, [partial(write_new, df, run_path(root, run_id, name)) for name, df in tables.items()])
+
+
 def publish(spark: SparkSession, root: str, run_id: str) -> None:
     """Append ``run_id`` to the publication log, making it the current run."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

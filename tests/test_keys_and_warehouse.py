@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.keys import with_surrogate_key
+from salesmart.operators.together import run_together
 from salesmart.plans.facts import wide_extract
 from salesmart.plans.quality import quality_gate
 from salesmart.plans.warehouse import KEY_CHECKS, PublishRefused, build_star, full_refresh, publish_extract
@@ -25,6 +26,25 @@ def test_keys_are_one_to_n_and_stable(spark):
     assert again == {r.v: r.k for r in rows}
 
 
+def test_keys_skip_empty_partitions_and_follow_the_order(spark):
+    df = spark.range(0, 900, 1, 12).where("id % 900 < 70 or id > 500").select(
+        F.when(F.col("id") != 7, -F.col("id")).alias("v"), F.lit("x").alias("w"))
+    for order in (None, ["v"]):
+        keyed = with_surrogate_key(df, "k", order)
+        assert keyed.columns == ["k", "v", "w"]
+        assert sorted(r.k for r in keyed.collect()) == list(range(1, df.count() + 1))
+    in_order = [r.v for r in keyed.orderBy("k").collect()]
+    assert in_order[0] is None and in_order[1:] == sorted(in_order[1:])
+    assert with_surrogate_key(df.where("v > 0"), "k", ["v"]).collect() == []
+
+
+def test_jobs_side_by_side_keep_their_order_and_report_failures(spark):
+    assert run_together(spark, [lambda n=n: spark.range(n).count() for n in (5, 0, 3)]) == [5, 0, 3]
+    assert run_together(spark, []) == []
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, [lambda: spark.range(2).count(), lambda: 1 // 0])
+
+
 @pytest.fixture(scope="module")
 def inputs(spark, data_dir):
     return read_inputs(spark, os.path.join(data_dir, "sf0.001"))
