@@ -75,8 +75,10 @@ def repeated_hashes(hashes: DataFrame) -> BloomFilter:
     found = hashes.repartition("segment").mapInArrow(_twice_segments, "segment int, content binary")
     size = TWICE_BITS // 8 // SEGMENTS
     whole = BloomFilter(TWICE_BITS)
-    for segment, content in found.toLocalIterator():
-        whole.content[segment * size:(segment + 1) * size] |= np.frombuffer(content, np.uint8)
+    # One job for all partitions. Each segment comes from one of them, so no more than the filter's size arrives.
+    for batch in found.toArrow().to_batches():
+        for segment, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+            whole.content[segment * size:(segment + 1) * size] |= np.frombuffer(content.as_buffer(), np.uint8)
     return whole
 
 
