@@ -2,196 +2,42 @@
 
 A line's contribution must follow its *current* version: a correction with a
 later load time replaces the earlier contribution, and a line whose latest
-versions disagree contributes nothing.  That needs per-line state, so the
-stream is grouped by ``row_id`` into ``applyInPandasWithState``.  The state
-of one line is fixed-size: latest load time, a SHA-256 digest of the row at
-that time, a conflict flag and the line's current contribution.  For every
-change the function emits a retraction of the old contribution and the new
-one; each micro-batch sums these deltas per month and appends them to a log.
-The view sums the log, so late lines - even months late - always count.
-
-Amounts travel as unscaled integers (value x 10^4) and are summed as
-decimals, so totals stay exact.
+versions disagree contributes nothing.  So lines are folded to their newest
+version per ``row_id`` in Spark's state store.  Each micro-batch appends the
+lines that it changed to a log, and the view sums the newest entry of each
+line per month.  No watermark is used, so late lines - even months late -
+always count.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesmart.functions.dates import month_start
+from salesmart.functions.numbers import to_dec
+from salesmart.operators.versions import decide_versions
 from salesmart.plans.staging import CURRENT_LINES_CTE
-from salesmart.schemas import ORDER_LINE_COLUMNS
-from salesmart.streaming.common import keep_state_on_disk, run_available
-
-# The state function is shipped to the Python workers by value, so they need
-# not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SCALE = 10_000
-
-LINE_STATE = T.StructType([
-    T.StructField("ts", T.LongType()),
-    T.StructField("conflict", T.BooleanType()),
-    T.StructField("digest", T.StringType()),
-    T.StructField("month", T.StringType()),
-    T.StructField("profit_u", T.LongType()),
-    T.StructField("sales_u", T.LongType()),
-])
-
-DELTA_SCHEMA = T.StructType([
-    T.StructField("order_month", T.DateType()),
-    T.StructField("d_profit", T.LongType()),
-    T.StructField("d_sales", T.LongType()),
-    T.StructField("d_lines", T.LongType()),
-    T.StructField("d_profit_n", T.LongType()),
-    T.StructField("d_sales_n", T.LongType()),
-])
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("order_month", T.DateType()),
-    T.StructField("profit_u", T.DecimalType(38, 0)),
-    T.StructField("sales_u", T.DecimalType(38, 0)),
-    T.StructField("lines", T.LongType()),
-    T.StructField("profit_n", T.LongType()),
-    T.StructField("sales_n", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
-
-def line_versions(order_lines: DataFrame) -> DataFrame:
-    """Project each delivered version to what the state function needs (JVM side)."""
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in ORDER_LINE_COLUMNS])), 256)
-    def unscaled(c: str):
-        return (F.col(c) * SCALE).cast("long")
-    return order_lines.select(
-        "row_id", F.unix_micros("loaded_at").alias("ts"), digest.alias("digest"),
-        F.date_format(month_start(F.col("order_date")), "yyyy-MM-dd").alias("month"),
-        unscaled("profit").alias("profit_u"), unscaled("sales").alias("sales_u"))
-
-
-def _contribution(month, profit_u, sales_u, sign: int) -> dict | None:
-    if month is None:
-        return None
-    return {"order_month": dt.date.fromisoformat(month),
-            "d_profit": sign * (0 if profit_u is None else int(profit_u)),
-            "d_sales": sign * (0 if sales_u is None else int(sales_u)),
-            "d_lines": sign,
-            "d_profit_n": sign * (0 if profit_u is None else 1),
-            "d_sales_n": sign * (0 if sales_u is None else 1)}
-
-
-def _plain(v, cast):
-    """numpy/pandas scalar to a plain Python value (NULL stays None)."""
-    if v is None or v is pd.NA or (isinstance(v, float) and v != v):
-        return None
-    return cast(v)
-
-
-_DELTA_COLUMNS = [f.name for f in DELTA_SCHEMA.fields]
-
-
-def _fold_chunk(pdf: pd.DataFrame, top: list) -> None:
-    """Fold one chunk of versions into ``top`` = [ts, up to two digests, first row at ts].
-
-    Memory stays constant however many versions a line brings: only the
-    latest load time, at most two distinct digests (enough to know whether
-    the latest rows disagree) and one representative row are kept.
-    """
-    ts = pdf["ts"].to_numpy()
-    m = int(ts.max())
-    at = pdf[ts == m]
-    if top[0] is None or m > top[0]:
-        top[0], top[1], top[2] = m, [], None
-    elif m < top[0]:
-        return
-    for d in at["digest"].unique()[:2]:
-        if d not in top[1] and len(top[1]) < 2:
-            top[1].append(d)
-    if top[2] is None:
-        r = at.iloc[0]
-        top[2] = (r["digest"], _plain(r["month"], str), _plain(r["profit_u"], int), _plain(r["sales_u"], int))
-
-
-def track_current_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State update for one line: fold a micro-batch of versions, emit contribution deltas."""
-    top = [None, [], None]
-    for pdf in batches:
-        _fold_chunk(pdf, top)
-    top_ts, digests, first = top
-    old = tuple(state.get) if state.exists else None
-    if old is not None and top_ts < old[0]:
-        return
-    if old is None or top_ts > old[0]:
-        if len(digests) > 1:
-            chosen = (top_ts, True, None, None, None, None)
-        else:
-            chosen = (top_ts, False, *first)
-    elif old[1] or len(set(digests) | {old[2]}) > 1:
-        chosen = (top_ts, True, None, None, None, None)
-    else:
-        chosen = old
-    if chosen == old:
-        return
-    state.update(chosen)
-    before = None if old is None or old[1] else _contribution(old[3], old[4], old[5], -1)
-    after = None if chosen[1] else _contribution(chosen[3], chosen[4], chosen[5], +1)
-    deltas = [d for d in (before, after) if d is not None]
-    if deltas:
-        yield pd.DataFrame({c: [d[c] for d in deltas] for c in _DELTA_COLUMNS})
-
-
-def contribution_deltas(order_lines: DataFrame) -> DataFrame:
-    """Stream of per-month contribution deltas from a stream of line versions."""
-    return (line_versions(order_lines).groupBy("row_id")
-            .applyInPandasWithState(track_current_version, DELTA_SCHEMA, LINE_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
-
+from salesmart.streaming.common import latest_per_key
+from salesmart.streaming.monitor import run_totals
 
-def _append_monthly(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        def dec(c: str):
-            return F.sum(F.col(c).cast("decimal(38,0)"))
-        (batch.groupBy("order_month")
-         .agg(dec("d_profit").alias("profit_u"), dec("d_sales").alias("sales_u"),
-              F.sum("d_lines").alias("lines"), F.sum("d_profit_n").alias("profit_n"),
-              F.sum("d_sales_n").alias("sales_n"))
-         .withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("append").parquet(out))
-    return write
+LINE_LOG_SCHEMA = ("row_id long, order_date date, sales decimal(18,4), profit decimal(18,4), "
+                   "is_current boolean, batch_id long")
 
 
 def run_monthly_profit(order_lines: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
-    keep_state_on_disk(order_lines.sparkSession)
-    writer = (contribution_deltas(order_lines).writeStream.outputMode("append")
-              .foreachBatch(_append_monthly(log_path)).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        run_available(query)
-    return query
+    """Fold the waiting line versions into the state and log the lines that changed."""
+    return run_totals(decide_versions(order_lines, columns=["order_date", "sales", "profit"]), log_path, checkpoint,
+                      available_now)
 
 
 def monthly_profit_view(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current monthly totals: the sum of all committed deltas (a retried batch counts once)."""
-    log = spark.read.schema(LOG_SCHEMA).parquet(log_path).dropDuplicates(["order_month", "batch_id"])
-    g = log.groupBy("order_month").agg(
-        F.sum("profit_u").alias("p"), F.sum("sales_u").alias("s"), F.sum("lines").alias("lines"),
-        F.sum("profit_n").alias("pn"), F.sum("sales_n").alias("sn"))
-    scale = F.lit(SCALE).cast("decimal(38,0)")
-    return g.where(F.col("lines") > 0).select(
-        "order_month",
-        F.when(F.col("pn") > 0, F.col("p") / scale).cast("decimal(38,4)").alias("profit"),
-        F.when(F.col("sn") > 0, F.col("s") / scale).cast("decimal(38,4)").alias("sales"),
-        F.col("lines").cast("bigint").alias("lines"))
+    """Monthly totals over the current lines, as of the last micro-batch (a retried batch counts once)."""
+    lines = latest_per_key(spark.read.schema(LINE_LOG_SCHEMA).parquet(log_path), ["row_id"])
+    return lines.where(F.col("is_current") & F.col("order_date").isNotNull()).groupBy(
+        month_start(F.col("order_date")).alias("order_month")).agg(
+        to_dec(F.sum("profit"), 4).alias("profit"), to_dec(F.sum("sales"), 4).alias("sales"),
+        F.count(F.lit(1)).alias("lines"))
 
 
 # DuckDB statement of the totals the stream converges to.

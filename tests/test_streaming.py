@@ -73,6 +73,15 @@ def test_monthly_profit_follows_corrections(spark, tmp_path):
     assert got[dt.date(2020, 1, 1)] == (None, Decimal("20.0000"), 1)
 
 
+def test_monthly_profit_runs_no_python_per_line(spark, tmp_path, capsys):
+    spark.createDataFrame([line(1), line(2)], ORDER_LINE_SCHEMA).write.parquet(str(tmp_path / "lines" / "a"))
+    query = run_monthly_profit(stream_path(spark, str(tmp_path / "lines" / "*"), ORDER_LINE_SCHEMA),
+                               str(tmp_path / "log"), str(tmp_path / "ck"))
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_monitors_survive_restart(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.001")
     lines = read_input(spark, folder, "order_lines")
