@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from salesmart.operators import versions as versions_module
 from salesmart.operators.versions import latest_versions
 from salesmart.schemas import ORDER_LINE_SCHEMA
 from tests.builders import line
@@ -68,3 +69,24 @@ def test_rows_differing_only_in_which_column_is_null_conflict(spark):
     versions = latest_versions(spark.createDataFrame(rows, ORDER_LINE_SCHEMA), columns=["sales"])
     assert [tuple(r) for r in versions.current.collect()] == [(2, 5)]
     assert [r.row_id for r in versions.quarantine.collect()] == [1, 1]
+
+
+def test_lines_delivered_once_stay_where_they_were_read(spark, tmp_path):
+    rows = [line(i) for i in range(1, 50)] + [line(3, sales=2, loaded_at=T0.replace(year=2022)), line(4, sales=7)]
+    spark.createDataFrame(rows, ORDER_LINE_SCHEMA).write.parquet(str(tmp_path / "lines"))
+    versions = latest_versions(spark.read.parquet(str(tmp_path / "lines")))
+    for found, count in ((versions.current, 48), (versions.quarantine, 2)):
+        assert found.count() == count
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_more_repeated_keys_than_an_executor_holds(spark, monkeypatch):
+    rows = [line(1), line(2), line(2, sales=5), line(3), line(3), line(None, sales=1), line(None, sales=1), line(4, sales=None)]
+    df = spark.createDataFrame(rows, ORDER_LINE_SCHEMA)
+    results = []
+    for held in (versions_module.HELD_KEYS, 0):
+        monkeypatch.setattr(versions_module, "HELD_KEYS", held)
+        found = latest_versions(df, columns=["sales"])
+        results.append([sorted(map(tuple, part.collect()), key=repr) for part in (found.current, found.quarantine)])
+    assert results[0] == results[1]
+    assert [r[0] for r in results[0][0]] == [1, 3, 4, None] and [r[0] for r in results[0][1]] == [2, 2]
