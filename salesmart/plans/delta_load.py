@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.keys import with_surrogate_key
-from salesmart.operators.materialise import materialise
 from salesmart.operators.together import run_together
 from salesmart.operators.versions import row_digest
 from salesmart.plans import dimensions as dims
@@ -59,8 +58,7 @@ def table_changes(table: str, before: DataFrame, after: DataFrame, match: list[s
 def load_delta(spark: SparkSession, inputs: InputTables, root: str, blocking: tuple[str, ...] = GATE_CHECKS) -> DataFrame:
     """Publish the star of ``inputs`` under ``root``, keeping the keys published there; returns each table's changes."""
     before = published_star(spark, root)
-    lines = materialise(repair_postal_codes(staging_versions(inputs.order_lines).current, inputs.postal_fixes),
-                        "repaired-staging")
+    lines = repair_postal_codes(staging_versions(inputs.order_lines).current, inputs.postal_fixes)
     run_id = new_run_id()
 
     def write(name: str, df: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from salesmart.plans.quality import quality_gate
 from salesmart.plans.warehouse import KEY_CHECKS, PublishRefused, build_star, full_refresh, publish_extract
 from salesmart.sinks.snapshots import latest_published
 from salesmart.sources.tables import read_inputs
+from tests.builders import line, write_inputs
 
 
 def test_keys_are_one_to_n_and_stable(spark):
@@ -159,3 +160,16 @@ def test_delta_load_keeps_keys_and_repeats_without_changes(spark, data_dir, tmp_
     assert after.sales_fact.join(after.product_dim, "prod_id").count() == first["sales_fact"]["rows_after"]
     again = jobs.star_schema_delta_load(spark, folder, root).collect()
     assert all(r["rows_added"] == r["rows_changed"] == r["rows_removed"] == 0 for r in again)
+
+
+def test_lines_meet_customers_without_product_texts(spark, tmp_path):
+    """Where customers are too many to broadcast, the lines shuffled to them carry keys for all other texts."""
+    folder = write_inputs(spark, str(tmp_path), order_lines=[line(1), line(2)], region_managers=[("Ann Example", "East")])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = build_star(spark, read_inputs(spark, folder)).star.sales_fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = [below for above, below in zip(plan.splitlines(), plan.splitlines()[1:])
+                if "Exchange hashpartitioning(customer_id" in above]
+    assert shuffled and not any("product_name" in below for below in shuffled)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from salesmart import jobs
+from salesmart.operators.versions import decide_versions
 from salesmart.plans.staging import staging_versions
 from salesmart.sources.tables import read_input
 
@@ -16,7 +17,7 @@ def _plan(df) -> str:
 def test_current_lines_shuffle_once(spark, data_dir):
     cur = staging_versions(read_input(spark, os.path.join(data_dir, "sf0.001"), "order_lines")).current
     plan = _plan(cur)
-    assert plan.count("Exchange hashpartitioning(row_id") == 1
+    assert plan.count("Exchange hashpartitioning(row_id") == 0
     assert "SinglePartition" not in plan
 
 
@@ -66,7 +67,12 @@ def test_dashboard_rows_equal_the_flattened_warehouse(spark, data_dir):
 
 
 def test_current_lines_shuffle_only_needed_columns(spark, data_dir):
-    optimized = jobs.profit_by_year(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    folder = os.path.join(data_dir, "sf0.001")
+    plan = _plan(jobs.profit_by_year(spark, folder))
+    assert "hashpartitioning(row_id" not in plan
+    assert "ReadSchema: struct<row_id:bigint,order_date:date,profit:decimal(18,4)>" in plan
+    compared = decide_versions(read_input(spark, folder, "order_lines"), columns=["order_date", "profit"])
+    optimized = compared._jdf.queryExecution().optimizedPlan().toString()
     newest = next(line for line in optimized.splitlines() if "AS newest" in line)
     kept = newest[newest.index("max(struct("):newest.index("AS newest")]
     assert "v_order_date" in kept and "v_profit" in kept and kept.count(", v_") == 2
