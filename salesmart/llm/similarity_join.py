@@ -159,19 +159,21 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by key and class, those whose key several classes have."""
-    key, number, paired = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    """From rows sorted by key, those whose key several classes have, each once."""
+    # The classes of the last key stay, since more may follow; the first ``given`` rows were returned before.
+    key, number, given = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
     for batch in batches:
         key, number = (np.r_[held, np.asarray(batch.column(i))] for i, held in enumerate((key, number)))
+        order = np.lexsort((number, key))
+        key, number = key[order], number[order]
         new = np.r_[True, (key[1:] != key[:-1]) | (number[1:] != number[:-1])][:len(key)]
-        key, number = key[new], number[new]
-        follows = np.r_[paired, key[1:] == key[:-1]][:len(key)]
-        kept = np.flatnonzero(follows[:-1] | follows[1:]) if len(key) else follows
+        key, number, order = key[new], number[new], order[new]
+        follows = np.r_[False, key[1:] == key[:-1], False]
+        kept = np.flatnonzero((follows[:-1] | follows[1:])[:len(key)] & (order >= given))
         yield pa.RecordBatch.from_arrays([pa.array(key[kept]), pa.array(number[kept])], ["key", "class"])
-        # Whether the last row has company may show only in the next batch.
-        key, number, paired = key[-1:], number[-1:], bool(len(key)) and bool(follows[-1])
-    if paired:
-        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(number)], ["key", "class"])
+        last = key == key[-1:]
+        key, number = key[last], number[last]
+        given = len(key) if len(key) > 1 else 0
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +195,7 @@ def _may_link(a: str, b: str) -> Column:
 def _meeting_keys(source: DataFrame, classes: DataFrame) -> DataFrame:
     """(key, class): the blocks on which each class has to meet others, without those that no other class has."""
     shared = materialise(source.select("text").mapInArrow(_keys, "key long, class long").repartition("key")
-                         .sortWithinPartitions("key", "class").mapInArrow(_shared, "key long, class long"), "shared-blocks")
+                         .sortWithinPartitions("key").mapInArrow(_shared, "key long, class long"), "shared-blocks")
     holders = shared.groupBy("key").agg(F.count(F.lit(1)).alias("holders"))
     band = F.col("key").bitwiseAND(2 ** BAND_BITS - 1)
     by_frequency = Window.partitionBy("class", band).orderBy(F.desc("holders"), F.desc("key"))
@@ -258,20 +260,30 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _partners(table: pa.Table) -> pa.Table:
-    """Rows similar to each class, other than its own, between two parts of a component or within one."""
+    """Rows similar to each class, other than its own, between two parts of a component or within one.
+
+    Sets of one component are mostly alike, so each is held as its difference from the first set, unless that is no
+    shorter.  Two sets then differ in what only one of the two differences has, and a shingle in a single difference
+    cannot be in both.
+    """
     part, copies = np.asarray(table["part"]), np.asarray(table["copies"])
     sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
     sizes = np.array([len(s) for s in sets])
-    number = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    numbers = np.split(number, np.cumsum(sizes)[:-1])
+    changes = [np.setxor1d(s, sets[0], assume_unique=True) for s in sets]
+    if sum(map(len, changes)) > sizes.sum():
+        changes = sets
+    changed = np.array([len(c) for c in changes])
+    _, number, holders = np.unique(np.concatenate(changes), return_inverse=True, return_counts=True)
+    # The number after the last stands for none; it ends each set, so that no set is empty.
+    numbers = [np.r_[n[holders[n] > 1], len(holders)] for n in np.split(number, np.cumsum(changed)[:-1])]
     left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
-    others, starts = np.concatenate([numbers[i] for i in right]), np.r_[0, np.cumsum(sizes[right])[:-1]]
-    found, held = np.zeros(len(sets), np.int64), np.zeros(number.max() + 1, np.int32)
+    others, starts = np.concatenate([numbers[i] for i in right]), np.r_[0, np.cumsum([len(numbers[i]) for i in right])[:-1]]
+    found, held = np.zeros(len(sets), np.int64), np.zeros(len(holders) + 1, np.int32)
     for i in left:
-        held[numbers[i]] = 1
-        common = np.add.reduceat(held[others], starts)
+        held[numbers[i][:-1]] = 1
+        unshared = changed[i] + changed[right] - 2 * np.add.reduceat(held[others], starts)
         held[numbers[i]] = 0
-        linked = (OF * common >= SHARED * (sizes[i] + sizes[right] - common)) & (right != i)
+        linked = (unshared * (OF + SHARED) <= (sizes[i] + sizes[right]) * (OF - SHARED)) & (right != i)
         found[i] += copies[right[linked]].sum()
         if part[i] != part[right[0]]:
             found[right[linked]] += copies[i]
