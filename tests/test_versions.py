@@ -90,3 +90,12 @@ def test_more_repeated_keys_than_an_executor_holds(spark, monkeypatch):
         results.append([sorted(map(tuple, part.collect()), key=repr) for part in (found.current, found.quarantine)])
     assert results[0] == results[1]
     assert [r[0] for r in results[0][0]] == [1, 3, 4, None] and [r[0] for r in results[0][1]] == [2, 2]
+
+
+def test_a_larger_table_has_its_keys_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(versions_module, "COUNTED_ROWS", 10)
+    rows = spark.createDataFrame([(i % 70,) for i in range(95)] + [(None,)] * 5, "row_id long")
+    again = versions_module.repeated_keys(rows, "row_id")
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert ", 11), REPARTITION_BY_NUM" in plan and plan.count("Exchange") == 1
+    assert sorted(r["row_id"] for r in again.collect()) == list(range(25))
