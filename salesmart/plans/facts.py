@@ -3,8 +3,8 @@
 The fact replaces each loadable current line's descriptive columns with the
 keys of the dimension rows it matches on *all* their natural columns.  Lines
 with a missing measure, date or natural column find no match and are left
-out; the row reconciliation reports how many.  Dimensions are read from
-Parquet, so Spark broadcasts the small ones and shuffles for the others.
+out; the row reconciliation reports how many.  Lines are shuffled only to
+dimensions too large for every executor to hold, and then without their texts.
 
 Dashboards need the extract's rows but none of the surrogate keys;
 :func:`extract_rows` gives them straight from the delivered lines.
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_key, date_range_filter, key_to_date, year_month
-from salesmart.operators.joins import lookup_first
+from salesmart.operators.joins import held, lookup_first, number_rows
+from salesmart.operators.materialise import materialise
 from salesmart.operators.versions import latest_versions
 from salesmart.plans.dimensions import (CALENDAR_END, CALENDAR_START, CUSTOMER_COLUMNS, GEOGRAPHY_COLUMNS,
                                         PRODUCT_COLUMNS)
@@ -63,15 +64,14 @@ def sales_fact(repaired: DataFrame, returned_orders: DataFrame, geography: DataF
     for c in REQUIRED_FACT_COLUMNS:
         cond = cond & F.col(c).isNotNull()
     lines = repaired.where(cond)
-    returned = returned_order_ids(returned_orders).withColumn("__returned", F.lit(True))
-    # The largest dimension comes last, when the lines that may have to be shuffled to it hold keys for all other texts.
-    joined = (lines
+    returned = materialise(returned_order_ids(returned_orders), "returned-orders").withColumn("__returned", F.lit(True))
+    # The largest tables come last, when the lines that may have to be shuffled to them hold keys for all other texts.
+    placed = (lines
               .join(shipping, "ship_mode")
               .join(discounts.select("discount_id", F.col("discount_percent").alias("discount")), "discount")
-              .join(place_keys(geography), GEOGRAPHY_COLUMNS)
-              .join(products, PRODUCT_COLUMNS)
-              .join(customers, CUSTOMER_COLUMNS)
-              .join(returned, "order_id", "left"))
+              .join(place_keys(geography), GEOGRAPHY_COLUMNS))
+    described = number_rows(number_rows(placed, products, PRODUCT_COLUMNS, "prod_id"), customers, CUSTOMER_COLUMNS, "cust_id")
+    joined = described.join(held(returned), "order_id", "left")
     return joined.select(
         "row_id", "order_id",
         date_key(F.col("order_date")).alias("order_date_id"),

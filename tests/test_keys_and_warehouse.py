@@ -162,14 +162,29 @@ def test_delta_load_keeps_keys_and_repeats_without_changes(spark, data_dir, tmp_
     assert all(r["rows_added"] == r["rows_changed"] == r["rows_removed"] == 0 for r in again)
 
 
-def test_lines_meet_customers_without_product_texts(spark, tmp_path):
+def test_lines_meet_customers_without_product_texts(spark, tmp_path, monkeypatch):
     """Where customers are too many to broadcast, the lines shuffled to them carry keys for all other texts."""
     folder = write_inputs(spark, str(tmp_path), order_lines=[line(1), line(2)], region_managers=[("Ann Example", "East")])
+    monkeypatch.setattr("salesmart.operators.joins.HELD_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = build_star(spark, read_inputs(spark, folder)).star.sales_fact._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     shuffled = [below for above, below in zip(plan.splitlines(), plan.splitlines()[1:])
-                if "Exchange hashpartitioning(customer_id" in above]
+                if "Exchange hashpartitioning(digest" in above and "xxhash64(customer_id" in below]
     assert shuffled and not any("product_name" in below for below in shuffled)
+
+
+def test_lines_stay_in_place_where_tables_can_be_held(spark, tmp_path):
+    """Lines are shuffled neither to customers and products nor to returned orders, whatever Spark would broadcast."""
+    folder = write_inputs(spark, str(tmp_path), order_lines=[line(1), line(2)], region_managers=[("Ann Example", "East")])
+    star = build_star(spark, read_inputs(spark, folder)).star
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    try:
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (star.sales_fact,)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for plan in plans:
+        assert not any(f"Exchange hashpartitioning({key}" in plan
+                       for key in ("digest", "customer_id", "cust_id", "product_id", "prod_id", "order_id"))
