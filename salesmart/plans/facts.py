@@ -91,12 +91,13 @@ def wide_extract(star: Star) -> DataFrame:
     """
     # Calendar and status have a fixed number of rows, whatever the data.
     calendar = F.broadcast(star.calendar_dim.select(F.col("date_id").alias("order_date_id"), "year_month"))
-    joined = (star.sales_fact.join(calendar, "order_date_id")
+    # The largest dimension comes first: fact rows that may have to be shuffled to it hold no texts yet.
+    joined = (star.sales_fact.join(held(star.customer_dim), "cust_id")
+              .join(held(star.product_dim), "prod_id")
+              .join(calendar, "order_date_id")
               .join(F.broadcast(star.order_status_dim), "status_id")
               .join(star.shipping_dim, "ship_id")
               .join(star.geography_dim, "geo_id")
-              .join(star.product_dim, "prod_id")
-              .join(star.customer_dim, "cust_id")
               .join(star.discount_dim.select("discount_id", "discount_percent"), "discount_id"))
     return joined.select(
         "row_id", "order_id",

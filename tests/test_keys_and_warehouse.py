@@ -182,7 +182,7 @@ def test_lines_stay_in_place_where_tables_can_be_held(spark, tmp_path):
     star = build_star(spark, read_inputs(spark, folder)).star
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
     try:
-        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (star.sales_fact,)]
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (star.sales_fact, wide_extract(star))]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     for plan in plans:
