@@ -135,26 +135,26 @@ GATE_CHECKS = ("primary_key", "max_length", "numeric_range")
 
 
 def quality_gate(star: Star) -> DataFrame:
-    """One row per check of the built star: key uniqueness, text lengths, numeric ranges."""
+    """One row per check of the built star: key uniqueness, text lengths, numeric ranges.
+
+    All checks of a table are counted per key, then summed, so that each table is computed once.
+    """
     parts = []
     for table, df in star.tables().items():
         first = df.columns[0]
-        dupes = (df.groupBy(first).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
-                 .agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("violations")))
-        parts.append(dupes.select(F.lit(table).alias("table_name"), F.lit(first).alias("column_name"),
-                                  F.lit("primary_key").alias("check_name"), "violations"))
-        checks = [(c, "max_length", F.count_if(F.length(c) > TEXT_LIMITS[c]))
-                  for c in GATE_LENGTH_COLUMNS.get(table, [])]
-        checks += [(c, "numeric_range", F.count_if(F.abs(c) >= NARROW_AMOUNT_LIMIT))
-                   for c in GATE_RANGE_COLUMNS.get(table, [])]
-        if checks:
-            wide = df.agg(*[expr.alias(f"{kind}:{c}") for c, kind, expr in checks])
-            long_form = wide.unpivot([], [f"`{kind}:{c}`" for c, kind, _ in checks], "__check", "violations")
-            parts.append(long_form.select(
-                F.lit(table).alias("table_name"),
-                F.split_part(F.col("__check"), F.lit(":"), F.lit(2)).alias("column_name"),
-                F.split_part(F.col("__check"), F.lit(":"), F.lit(1)).alias("check_name"),
-                "violations"))
+        checks = {f"max_length:{c}": F.count_if(F.length(c) > TEXT_LIMITS[c]) for c in GATE_LENGTH_COLUMNS.get(table, [])}
+        checks |= {f"numeric_range:{c}": F.count_if(F.abs(c) >= NARROW_AMOUNT_LIMIT)
+                   for c in GATE_RANGE_COLUMNS.get(table, [])}
+        per_key = df.groupBy(first).agg(F.count(F.lit(1)).alias("__n"), *[n.alias(name) for name, n in checks.items()])
+        violations = {f"primary_key:{first}": F.when(F.col("__n") > 1, F.col("__n"))} | {
+            name: F.col(f"`{name}`") for name in checks}
+        wide = per_key.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in violations.items()])
+        long_form = wide.unpivot([], [f"`{name}`" for name in violations], "__check", "violations")
+        parts.append(long_form.select(
+            F.lit(table).alias("table_name"),
+            F.split_part(F.col("__check"), F.lit(":"), F.lit(2)).alias("column_name"),
+            F.split_part(F.col("__check"), F.lit(":"), F.lit(1)).alias("check_name"),
+            "violations"))
     gate = reduce(DataFrame.unionByName, parts)
     return gate.select("table_name", "column_name", "check_name",
                        F.col("violations").cast("bigint").alias("violations"),

@@ -188,3 +188,14 @@ def test_lines_stay_in_place_where_tables_can_be_held(spark, tmp_path):
     for plan in plans:
         assert not any(f"Exchange hashpartitioning({key}" in plan
                        for key in ("digest", "customer_id", "cust_id", "product_id", "prod_id", "order_id"))
+
+
+def test_gate_computes_each_table_once(spark, tmp_path):
+    folder = write_inputs(spark, str(tmp_path), order_lines=[line(1), line(2)], region_managers=[("Ann Example", "East")])
+    star = build_star(spark, read_inputs(spark, folder)).star
+    twice = spark.range(7).select((F.col("id") % 6).alias("row_id"), F.lit(200000).alias("sales_amount"),
+                                  F.lit(1).alias("profit"))
+    gate = quality_gate(replace(star, sales_fact=twice))
+    assert gate._jdf.queryExecution().executedPlan().toString().count("Range (0, 7") == 1
+    found = {(r.column_name, r.check_name): r.violations for r in gate.where("table_name = 'sales_fact'").collect()}
+    assert found == {("row_id", "primary_key"): 2, ("sales_amount", "numeric_range"): 7, ("profit", "numeric_range"): 0}
