@@ -47,3 +47,11 @@ def test_jobs_read_catalog_tables(spark, data_dir):
     from_catalog = jobs.profit_by_year(spark, "sales_inputs")
     from_folder = jobs.profit_by_year(spark, folder)
     assert _same(from_catalog, from_folder)
+
+
+def test_merge_shuffles_only_ids_of_current_lines(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    current = staging_versions(read_input(spark, folder, "order_lines")).current
+    merged = merge_delivery(current, parse_delivery(read_input(spark, folder, "landing_csv")).valid)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight, false" in plan and "SortMergeJoin" not in plan
